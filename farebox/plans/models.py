@@ -21,8 +21,19 @@ from farebox.sources.raw import RawTables
 
 
 class Models:
-    def __init__(self, spark: SparkSession, raw_dir: str | None = None, raw: dict[str, DataFrame] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        raw_dir: str | None = None,
+        raw: dict[str, DataFrame] | None = None,
+        keep=None,
+    ):
+        """``keep``, when given, is applied to every model as it is built
+        (for example ``persist``) so that models read by several later steps
+        are computed once."""
         self.spark = configure(spark)
+        self._keep = keep
+        self.kept: list[DataFrame] = []
         if raw is None:
             if raw_dir is None:
                 raise ValueError("give raw_dir or raw tables")
@@ -32,65 +43,78 @@ class Models:
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
 
+    def _hold(self, df: DataFrame) -> DataFrame:
+        if self._keep is None:
+            return df
+        kept = self._keep(df)
+        self.kept.append(kept)
+        return kept
+
+    def release(self) -> None:
+        """Unpersist every model kept by ``keep``."""
+        for df in self.kept:
+            df.unpersist()
+        self.kept.clear()
+
     @cached_property
     def stg_cities(self) -> DataFrame:
-        return stg.stg_cities(self.raw["cities_raw"])
+        return self._hold(stg.stg_cities(self.raw["cities_raw"]))
 
     @cached_property
     def stg_drivers(self) -> DataFrame:
-        return stg.stg_drivers(self.raw["drivers_raw"])
+        return self._hold(stg.stg_drivers(self.raw["drivers_raw"]))
 
     @cached_property
     def stg_driver_status_events(self) -> DataFrame:
-        return stg.stg_driver_status_events(self.raw["driver_status_events_raw"])
+        return self._hold(stg.stg_driver_status_events(self.raw["driver_status_events_raw"]))
 
     @cached_property
     def stg_riders(self) -> DataFrame:
-        return stg.stg_riders(self.raw["riders_raw"])
+        return self._hold(stg.stg_riders(self.raw["riders_raw"]))
 
     @cached_property
     def stg_trips(self) -> DataFrame:
-        return stg.stg_trips(self.raw["trips_raw"])
+        return self._hold(stg.stg_trips(self.raw["trips_raw"]))
 
     @cached_property
     def stg_payments(self) -> DataFrame:
-        return stg.stg_payments(self.raw["payments_raw"])
+        return self._hold(stg.stg_payments(self.raw["payments_raw"]))
 
     @cached_property
     def int_payments(self) -> DataFrame:
-        return inter.int_payments(self.stg_payments)
+        return self._hold(inter.int_payments(self.stg_payments))
 
     @cached_property
     def int_trips(self) -> DataFrame:
-        return inter.int_trips(self.stg_trips, self.int_payments)
+        return self._hold(inter.int_trips(self.stg_trips, self.int_payments))
 
     @cached_property
     def int_drivers(self) -> DataFrame:
-        return inter.int_drivers(self.stg_drivers, self.int_trips)
+        return self._hold(inter.int_drivers(self.stg_drivers, self.int_trips))
 
     @cached_property
     def int_riders(self) -> DataFrame:
-        return inter.int_riders(self.stg_riders, self.int_trips)
+        return self._hold(inter.int_riders(self.stg_riders, self.int_trips))
 
     @cached_property
     def dim_city(self) -> DataFrame:
-        return marts.dim_city(self.stg_cities)
+        return self._hold(marts.dim_city(self.stg_cities))
 
     @cached_property
     def dim_driver(self) -> DataFrame:
-        return marts.dim_driver(self.int_drivers)
+        return self._hold(marts.dim_driver(self.int_drivers))
 
     @cached_property
     def dim_rider(self) -> DataFrame:
-        return marts.dim_rider(self.int_riders)
+        return self._hold(marts.dim_rider(self.int_riders))
 
     @cached_property
     def dim_date(self) -> DataFrame:
-        return marts.dim_date(self.spark)
+        return self._hold(marts.dim_date(self.spark))
 
     @cached_property
     def fct_trips(self) -> DataFrame:
-        return marts.fct_trips(self.int_trips)
+        return self._hold(marts.fct_trips(self.int_trips))
 
 
 STAGING_MODELS = [

@@ -212,6 +212,9 @@ def with_models(body: str, *models: str) -> str:
     if not order:
         return body
     ctes = ",\n".join(f"{n} AS ({_MODEL_BODIES[n][0]})" for n in order)
+    stripped = body.lstrip()
+    if stripped[:5].upper() == "WITH ":
+        return f"WITH {ctes},\n{stripped[5:]}"
     return f"WITH {ctes}\n{body}"
 
 

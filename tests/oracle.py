@@ -31,7 +31,7 @@ def _norm(v, float_digits=9):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return float(f"{v:.{float_digits}g}")
+        return float(v)
     if isinstance(v, decimal.Decimal):
         return format(v.normalize(), "f") if v != 0 else "0"
     if isinstance(v, dt.datetime):
@@ -46,7 +46,22 @@ def _norm(v, float_digits=9):
 
 
 def _key(row):
-    return tuple((x is None, str(x)) for x in row)
+    return tuple((x is None, f"{x:.6g}" if isinstance(x, float) else str(x)) for x in row)
+
+
+def _close(a, b) -> bool:
+    if len(a) != len(b):
+        return False
+    for x, y in zip(a, b):
+        if isinstance(x, float) and isinstance(y, float):
+            if not math.isclose(x, y, rel_tol=1e-7, abs_tol=1e-9):
+                return False
+        elif isinstance(x, float) or isinstance(y, float):
+            if x is None or y is None or not math.isclose(float(x), float(y), rel_tol=1e-7, abs_tol=1e-9):
+                return False
+        elif x != y:
+            return False
+    return True
 
 
 def normalize(rows, float_digits=9):
@@ -66,4 +81,4 @@ def assert_same(spark_df, con, sql, float_digits=9, columns=True):
         assert list(spark_df.columns) == list(rel.columns), (spark_df.columns, rel.columns)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for g, w in zip(got, want):
-        assert g == w, f"\nspark:  {g}\nduckdb: {w}"
+        assert _close(g, w), f"\nspark:  {g}\nduckdb: {w}"

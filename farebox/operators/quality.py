@@ -101,56 +101,55 @@ def _single_table_counts(df: DataFrame, table: str, checks: list[Check]) -> Data
 def _key_counts(tables: dict[str, DataFrame], checks: list[tuple[int, Check]]) -> DataFrame:
     """unique and relationships checks together, in one shuffle of keys.
 
-    Every check contributes tagged key rows: the checked column for unique
-    (role u) and for relationships the child column (role c) and the
-    parent's distinct keys (role p). One grouped count on (check, key) then
-    answers all of them: a unique failure is a key with two or more u rows,
-    a relationships failure is each c row whose key has no p row. Partial
-    aggregation before the shuffle collapses hot keys, so a key holding a
-    large share of a table costs one row per map task.
+    Every distinct (table, column) that a check reads is scanned once and
+    its non-NULL values are tagged with a source number. One group-by on the
+    key value then counts, per key, the rows of every source. A unique
+    failure is a key whose source count is two or more; a relationships
+    failure is every child row whose key has a zero count in the parent
+    source. Keys of different id spaces may share a group; each check reads
+    only its own sources' counts, so that is harmless. Partial aggregation
+    before the shuffle collapses hot keys to one row per map task.
     """
     integral = {"LongType", "IntegerType", "ShortType", "ByteType"}
-    types = set()
+    sources: dict[tuple[str, str], int] = {}
     for _, c in checks:
-        types.add(type(tables[c.table].schema[c.column].dataType).__name__)
+        sources.setdefault((c.table, c.column), len(sources))
         if c.parent:
-            types.add(type(tables[c.parent].schema[c.field].dataType).__name__)
+            sources.setdefault((c.parent, c.field), len(sources))
+    types = {type(tables[t].schema[col].dataType).__name__ for t, col in sources}
     key_type = "long" if types <= integral else "string"
-
-    def tagged(df: DataFrame, column: str, check_id: int, role: str) -> DataFrame:
-        return df.where(F.col(column).isNotNull()).select(
-            F.lit(check_id).alias("check_id"),
-            F.col(column).cast(key_type).alias("key"),
-            F.lit(role).alias("role"),
+    parts = [
+        tables[t].where(F.col(col).isNotNull()).select(
+            F.lit(i).alias("src"), F.col(col).cast(key_type).alias("key")
         )
-
-    parts = []
-    for i, c in checks:
+        for (t, col), i in sources.items()
+    ]
+    per_key = union_all(parts).groupBy("key").agg(
+        *[F.count_if(F.col("src") == i).alias(f"s{i}") for i in sources.values()]
+    )
+    results = []
+    for _, c in checks:
+        own = F.col(f"s{sources[(c.table, c.column)]}")
         if c.kind == "unique":
-            parts.append(tagged(tables[c.table], c.column, i, "u"))
+            results.append(F.count_if(own > 1))
         else:
-            parts.append(tagged(tables[c.table], c.column, i, "c"))
-            parts.append(tagged(tables[c.parent], c.field, i, "p"))
-    keys = union_all(parts)
-    per_key = keys.groupBy("check_id", "key").agg(
-        F.count_if(F.col("role") == "u").alias("u"),
-        F.count_if(F.col("role") == "c").alias("c"),
-        F.max(F.col("role") == "p").alias("has_parent"),
-    )
-    per_check = per_key.groupBy("check_id").agg(
-        F.count_if(F.col("u") > 1).alias("dupes"),
-        F.sum(F.when(~F.col("has_parent"), F.col("c")).otherwise(0)).alias("orphans"),
-    )
-    spec = per_check.sparkSession.createDataFrame(
-        [(i, c.table, c.column, c.kind) for i, c in checks],
-        "check_id int, table_name string, column_name string, check_name string",
-    )
-    joined = spec.join(per_check, "check_id", "left")
-    failures = F.when(F.col("check_name") == "unique", F.col("dupes")).otherwise(F.col("orphans"))
-    return joined.select(
-        "table_name", "column_name", "check_name",
-        F.coalesce(failures, F.lit(0)).cast("long").alias("failures"),
-    )
+            parent = F.col(f"s{sources[(c.parent, c.field)]}")
+            results.append(F.coalesce(F.sum(F.when(parent == 0, own)), F.lit(0)))
+    row = per_key.agg(*[r.cast("long").alias(f"c{j}") for j, r in enumerate(results)])
+    stacked = F.explode(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(c.table).alias("table_name"),
+                    F.lit(c.column).alias("column_name"),
+                    F.lit(c.kind).alias("check_name"),
+                    F.col(f"c{j}").alias("failures"),
+                )
+                for j, (_, c) in enumerate(checks)
+            ]
+        )
+    ).alias("r")
+    return row.select(stacked).select("r.*")
 
 
 def failure_counts(tables: dict[str, DataFrame], checks: Sequence[Check]) -> DataFrame:

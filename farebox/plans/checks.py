@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farebox.operators.quality import Check, failure_counts, freshness
 from farebox.plans.models import Models
-from farebox.session import checkpoint_root
+from farebox.session import materialize
 from farebox.sources.raw import LOAD_TIME, RAW_TABLES, RawTables
 
 # Allowed values after staging (exact, case-sensitive).
@@ -124,8 +124,8 @@ def run_check_suite(spark: SparkSession, raw_dir: str) -> DataFrame:
     Models are persisted (memory, spilling to disk) while the checks run, so
     the checks scan each model once instead of rebuilding staging for every
     check; persisted blocks keep their lineage, so a lost executor only
-    recomputes its share. The 85-row report is checkpointed to the shared
-    folder before the models are released.
+    recomputes its share. The 85-row report is stored in the shared
+    checkpoint folder before the models are released.
     """
     models = Models(spark, raw_dir, keep=lambda df: df.persist(StorageLevel.MEMORY_AND_DISK))
     try:
@@ -133,8 +133,7 @@ def run_check_suite(spark: SparkSession, raw_dir: str) -> DataFrame:
             name: (models.raw[name] if name in RAW_TABLES else models.table(name))
             for name in CHECKED_TABLES
         }
-        checkpoint_root(spark)
-        return check_suite(tables).checkpoint(eager=True)
+        return materialize(check_suite(tables))
     finally:
         models.release()
 

@@ -13,7 +13,7 @@ from farebox.functions.time import month_index, month_key, utc_date
 from farebox.operators.ranking import global_position, top_k
 from farebox.plans.models import Models
 from farebox.plans.revenue import COMPLETED, ZERO, _zsum
-from farebox.session import checkpoint_root
+from farebox.session import materialize
 
 
 def top_riders_by_value(dim_rider: DataFrame, k: int = 100) -> DataFrame:
@@ -95,8 +95,7 @@ def rider_rfm_segments(fct: DataFrame, as_of: dt.date = DEFAULT_RFM_AS_OF) -> Da
     )
     # One row per rider, read four times below: store it once in the shared
     # checkpoint folder instead of rebuilding the fact for every read.
-    checkpoint_root(base.sparkSession)
-    base = base.checkpoint(eager=True)
+    base = materialize(base)
     rid = F.col("rider_id").asc()
     r = global_position(base.select("rider_id", "recency_days"), [F.col("recency_days").desc(), rid], "p").select("rider_id", F.col("p").alias("pr"))
     f = global_position(base.select("rider_id", "frequency"), [F.col("frequency").asc(), rid], "p").select("rider_id", F.col("p").alias("pf"))

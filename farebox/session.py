@@ -55,3 +55,19 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
+
+
+def materialize(df):
+    """Store ``df`` in the shared checkpoint folder and return the stored copy.
+
+    The rows are computed once: they are cached while the checkpoint job
+    writes them (a checkpoint of an uncached frame would compute it twice),
+    then the cache is dropped. The returned frame has no lineage, so a lost
+    executor re-reads the files instead of recomputing the plan.
+    """
+    checkpoint_root(df.sparkSession)
+    cached = df.persist()
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()

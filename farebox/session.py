@@ -71,3 +71,27 @@ def materialize(df):
         return cached.checkpoint(eager=True)
     finally:
         cached.unpersist()
+
+
+_SHIPPED_KEY = "farebox.python.shipped"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers of the session.
+
+    Jobs with pandas functions (stateful streaming, grouped maps) run this
+    package's code in Python workers. Deployments normally install the
+    package on every node or pass it with ``--py-files``; for sessions that
+    did neither, a zip of the package is added to the session once.
+    """
+    if spark.conf.get(_SHIPPED_KEY, "false") == "true":
+        return
+    import shutil
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="farebox-pyfiles-")
+    archive = shutil.make_archive(
+        os.path.join(staging, "farebox"), "zip", root_dir=os.path.dirname(pkg_dir), base_dir="farebox"
+    )
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set(_SHIPPED_KEY, "true")

@@ -48,7 +48,10 @@ DRIVER_VERSION_TIE_BREAK = ["city_id", "vehicle_id", "driver_status", "rating",
 
 
 def driver_versions(drivers_raw: DataFrame) -> DataFrame:
-    """One cleaned row per (driver, updated_at): the latest extraction wins."""
+    """One cleaned row per (driver, updated_at): the latest extraction wins.
+
+    ``extracted_at`` is kept so that versions can be merged again later.
+    """
     v = latest_per_key(
         drivers_raw.where(F.col("driver_id").isNotNull() & F.col("updated_at").isNotNull()),
         ["driver_id", "updated_at"],
@@ -62,13 +65,15 @@ def driver_versions(drivers_raw: DataFrame) -> DataFrame:
         trim_ws("vehicle_id").alias("vehicle_id"),
         lower_trim("driver_status").alias("driver_status"),
         F.col("rating").cast(EXACT).alias("rating"),
+        F.col(LOAD_TIME).cast("timestamp").alias("extracted_at"),
     )
 
 
 def scd2_from_versions(versions: DataFrame) -> DataFrame:
     """Type-2 periods: consecutive versions with equal tracked attributes
     (NULL equal to NULL) merge into the first; each period runs until the
-    next period starts."""
+    next period starts. A driver has a handful of versions, so the
+    per-driver window is small."""
     w = Window.partitionBy("driver_id").orderBy("updated_at")
     same = None
     for c in TRACKED:
@@ -91,24 +96,19 @@ def driver_scd2_history(drivers_raw: DataFrame) -> DataFrame:
     return scd2_from_versions(driver_versions(drivers_raw))
 
 
-def merge_scd2(history: DataFrame, new_raw: DataFrame) -> DataFrame:
-    """Merge newly extracted driver rows into an existing history.
+def merge_driver_versions(versions: DataFrame, new_raw: DataFrame) -> DataFrame:
+    """Merge newly extracted driver rows into the stored version table.
 
-    Drivers without new rows keep their periods untouched. For touched
-    drivers the stored periods (each the first version of its run) and the
-    new versions are combined, a version at an already stored
-    ``valid_from`` is replaced by the newly extracted one, and the periods
-    are rebuilt, which closes the previous current row when attributes
-    change.
+    The history's periods are derived from this table with
+    ``scd2_from_versions``: a new latest version closes the previous current
+    period, and a late version is placed by its ``updated_at`` (it may split
+    a period), because every version is kept, not only the first of each
+    run. A version at an already stored (driver, updated_at) is replaced
+    when it was extracted later. Drivers without new rows are untouched.
     """
-    new_versions = driver_versions(new_raw)
-    touched = new_versions.select("driver_id").distinct()
-    untouched = history.join(touched, "driver_id", "left_anti")
-    old_versions = history.join(touched, "driver_id", "left_semi").select(
-        "driver_id", F.col("valid_from").alias("updated_at"), *TRACKED
-    ).join(new_versions.select("driver_id", "updated_at"), ["driver_id", "updated_at"], "left_anti")
-    rebuilt = scd2_from_versions(old_versions.unionByName(new_versions))
-    return untouched.unionByName(rebuilt)
+    incoming = driver_versions(new_raw)
+    both = versions.unionByName(incoming)
+    return latest_per_key(both, ["driver_id", "updated_at"], ["extracted_at"], tie_break=TRACKED)
 
 
 def run_trip_changelog(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -76,6 +76,34 @@ class RawTables:
         return {name: self[name] for name in RAW_TABLES}
 
 
+def read_source_table(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    key: str,
+    lower: int,
+    upper: int,
+    partitions: int,
+    properties: dict[str, str] | None = None,
+) -> DataFrame:
+    """Extract one operational table over JDBC, split into ``partitions``
+    parallel range reads on the integer ``key`` between ``lower`` and
+    ``upper`` (rows outside the range go to the first and last reads, so
+    nothing is lost). The result is an extract to pass to ``land``."""
+    reader = (
+        spark.read.format("jdbc")
+        .option("url", url)
+        .option("dbtable", table)
+        .option("partitionColumn", key)
+        .option("lowerBound", str(lower))
+        .option("upperBound", str(upper))
+        .option("numPartitions", str(partitions))
+    )
+    for k, v in (properties or {}).items():
+        reader = reader.option(k, v)
+    return reader.load()
+
+
 def land(raw: DataFrame | None, extract: DataFrame, extracted_at) -> DataFrame:
     """Stamp an extract with its extraction time and append it to a raw table.
 

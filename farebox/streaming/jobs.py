@@ -54,11 +54,24 @@ def event_changes(stream: DataFrame) -> DataFrame:
     )
 
 
-def _start(changes: DataFrame, handle, checkpoint: str, trigger_once: bool = False) -> StreamingQuery:
+def _start(changes: DataFrame, handle, checkpoint: str, state_partitions: int | None = None) -> StreamingQuery:
+    """Start a foreachBatch query.
+
+    The number of state partitions of a stateful query is fixed when it
+    first starts (it is stored in the checkpoint); ``state_partitions`` sets
+    it for this query only, leaving the session's setting as it was.
+    """
+    spark = changes.sparkSession
     writer = changes.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(handle)
-    if trigger_once:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    if state_partitions is None:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)
 
 
 def _winners_sink(sink: str):
@@ -77,8 +90,8 @@ def _current(log: DataFrame, key: str, order, tie) -> DataFrame:
 
 # Staged payments -------------------------------------------------------------
 
-def start_stg_payments(stream: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
-    return _start(payment_changes(stream), _winners_sink(sink), checkpoint)
+def start_stg_payments(stream: DataFrame, sink: str, checkpoint: str, state_partitions: int | None = None) -> StreamingQuery:
+    return _start(payment_changes(stream), _winners_sink(sink), checkpoint, state_partitions)
 
 
 def read_stg_payments(spark: SparkSession, sink: str, raw_schema: T.StructType) -> DataFrame:
@@ -119,11 +132,11 @@ def signed_payment_contributions(changes: DataFrame) -> DataFrame:
     )
 
 
-def start_trip_payment_totals(stream: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
+def start_trip_payment_totals(stream: DataFrame, sink: str, checkpoint: str, state_partitions: int | None = None) -> StreamingQuery:
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(signed_payment_contributions(batch), sink, batch_id)
 
-    return _start(payment_changes(stream), handle, checkpoint)
+    return _start(payment_changes(stream), handle, checkpoint, state_partitions)
 
 
 def read_trip_payment_totals(spark: SparkSession, sink: str) -> DataFrame:
@@ -173,11 +186,11 @@ def signed_hourly_trips(changes: DataFrame) -> DataFrame:
     )
 
 
-def start_city_hourly_trips(stream: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
+def start_city_hourly_trips(stream: DataFrame, sink: str, checkpoint: str, state_partitions: int | None = None) -> StreamingQuery:
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(signed_hourly_trips(batch), sink, batch_id)
 
-    return _start(trip_changes(stream), handle, checkpoint)
+    return _start(trip_changes(stream), handle, checkpoint, state_partitions)
 
 
 def read_city_hourly_trips(spark: SparkSession, sink: str) -> DataFrame:
@@ -192,9 +205,9 @@ def read_city_hourly_trips(spark: SparkSession, sink: str) -> DataFrame:
 
 # Driver status events: current status and sessions ---------------------------
 
-def start_status_events(stream: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
+def start_status_events(stream: DataFrame, sink: str, checkpoint: str, state_partitions: int | None = None) -> StreamingQuery:
     """Maintain the staged status events (winning copy per event id)."""
-    return _start(event_changes(stream), _winners_sink(sink), checkpoint)
+    return _start(event_changes(stream), _winners_sink(sink), checkpoint, state_partitions)
 
 
 def read_staged_events(spark: SparkSession, sink: str, raw_schema: T.StructType) -> DataFrame:
@@ -226,7 +239,7 @@ _ALERT_SCHEMA = T.StructType([
 ])
 
 
-def start_double_charge_alerts(stream: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
+def start_double_charge_alerts(stream: DataFrame, sink: str, checkpoint: str, state_partitions: int | None = None) -> StreamingQuery:
     """Alert a trip at the first extraction time at which its staged
     payments hold two or more successes; alerts are never withdrawn.
 
@@ -272,7 +285,7 @@ def start_double_charge_alerts(stream: DataFrame, sink: str, checkpoint: str) ->
         )
         write_batch(alerts, alerts_root, batch_id)
 
-    return _start(payment_changes(stream), handle, checkpoint)
+    return _start(payment_changes(stream), handle, checkpoint, state_partitions)
 
 
 def read_double_charge_alerts(spark: SparkSession, sink: str) -> DataFrame:
@@ -300,7 +313,9 @@ def extraction_times(streams: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def start_freshness_gaps(times: DataFrame, sink: str, checkpoint: str, gap_seconds: int = GAP_SECONDS) -> StreamingQuery:
+def start_freshness_gaps(
+    times: DataFrame, sink: str, checkpoint: str, gap_seconds: int = GAP_SECONDS, state_partitions: int | None = None
+) -> StreamingQuery:
     """Every gap of more than ``gap_seconds`` between consecutive distinct
     extraction times of a table. The source delivers each table in order of
     extraction time; the last time seen per table is carried between
@@ -327,7 +342,7 @@ def start_freshness_gaps(times: DataFrame, sink: str, checkpoint: str, gap_secon
         )
         write_batch(points.groupBy("table_name").agg(F.max("t").alias("last_loaded_at")), last_root, batch_id)
 
-    return times.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(handle).start()
+    return _start(times, handle, checkpoint, state_partitions)
 
 
 def read_freshness_gaps(spark: SparkSession, sink: str) -> DataFrame:

@@ -9,10 +9,12 @@ identical marts.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.operators.sets import union_all
+from farebox.plans import intermediate as inter
+from farebox.plans import marts
 from farebox.plans.models import INTERMEDIATE_MODELS, MART_MODELS, STAGING_MODELS, Models
 from farebox.session import scratch_path
 from farebox.sources.catalog import publish_table, publish_view, resolve_namespace, table_path
@@ -27,10 +29,12 @@ def build_marts(
 ) -> DataFrame:
     """Build every model and write the marts under ``target/<namespace>``.
 
-    The enriched trips feed the fact and both lifetime totals, so they are
-    persisted (memory, spilling to disk) for the duration of the build.
-    Persisted blocks keep their lineage, so a lost executor recomputes its
-    share instead of failing the build.
+    The fact is written first. The lifetime totals behind ``dim_driver`` and
+    ``dim_rider`` need only the driver or rider id, status and net revenue
+    of every enriched trip, and the written fact holds exactly those rows,
+    so they are computed from the stored fact (three columns read from
+    Parquet) instead of rebuilding or caching the enriched trips. That also
+    cuts the lineage: a lost executor re-reads files.
 
     Returns one row per mart: ``mart_name`` and ``row_count`` as written.
     """
@@ -38,18 +42,21 @@ def build_marts(
     ns = resolve_namespace(namespace, DEFAULT_NAMESPACES["marts"])
     for name in STAGING_MODELS + INTERMEDIATE_MODELS:
         publish_view(models.table(name), name)
-    enriched = models.int_trips.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        paths = {name: publish_table(models.table(name), name, target, ns) for name in MART_MODELS}
-    finally:
-        enriched.unpersist()
-    counts = None
-    for name in MART_MODELS:
-        part = spark.read.parquet(paths[name]).agg(F.count(F.lit(1)).alias("row_count")).select(
+    paths = {"fct_trips": publish_table(models.fct_trips, "fct_trips", target, ns)}
+    stored_fact = spark.read.parquet(paths["fct_trips"])
+    drivers = inter.int_drivers(models.stg_drivers, stored_fact)
+    riders = inter.int_riders(models.stg_riders, stored_fact)
+    paths["dim_city"] = publish_table(models.dim_city, "dim_city", target, ns)
+    paths["dim_driver"] = publish_table(marts.dim_driver(drivers), "dim_driver", target, ns)
+    paths["dim_rider"] = publish_table(marts.dim_rider(riders), "dim_rider", target, ns)
+    paths["dim_date"] = publish_table(models.dim_date, "dim_date", target, ns)
+    counts = [
+        spark.read.parquet(paths[name]).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("mart_name"), F.col("row_count").cast("long")
         )
-        counts = part if counts is None else counts.unionByName(part)
-    return counts
+        for name in MART_MODELS
+    ]
+    return union_all(counts)
 
 
 def mart_path(target: str, name: str, namespace: str | None = None) -> str:

@@ -17,7 +17,6 @@ from farebox.operators.quality import accepted_values, not_null, relationships,
 from farebox.operators.sets import union_all
 from farebox.plans.checks import ACCEPTED, KEYED_TABLES, NOT_NULL, RELATIONSHIPS
 from farebox.plans.intermediate import EXTREME_SURGE, trip_duration_minutes
-from farebox.plans.marts import date_spine as date_spine_op
 from farebox.plans.models import Models
 from farebox.plans.staging import TRIP_ORDER, conform_trips
 from farebox.session import scratch_path

@@ -16,7 +16,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.functions.money import EXACT
 from farebox.functions.time import minutes_between, seconds_between, utc_date
 from farebox.operators.ordered import asof_lookup, previous_in_order, running_count
 from farebox.operators.ranking import top_k_per_group

@@ -58,19 +58,18 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df):
-    """Store ``df`` in the shared checkpoint folder and return the stored copy.
+    """Store ``df`` as Parquet in the shared checkpoint folder and return a
+    frame that reads the stored copy.
 
-    The rows are computed once: they are cached while the checkpoint job
-    writes them (a checkpoint of an uncached frame would compute it twice),
-    then the cache is dropped. The returned frame has no lineage, so a lost
-    executor re-reads the files instead of recomputing the plan.
+    The rows are computed once; every later read scans the columnar copy
+    (with column pruning) instead of recomputing the plan, and the lineage
+    is cut, so a lost executor re-reads files. The folder is new for each
+    call and belongs to this run.
     """
-    checkpoint_root(df.sparkSession)
-    cached = df.persist()
-    try:
-        return cached.checkpoint(eager=True)
-    finally:
-        cached.unpersist()
+    spark = df.sparkSession
+    path = scratch_path(spark, "stored")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 _SHIPPED_KEY = "farebox.python.shipped"

@@ -22,3 +22,18 @@ def attach(left: DataFrame, right: DataFrame, key: str, defaults: dict[str, Colu
             for c in measures
         ],
     )
+
+
+def with_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
+    """Attach the columns of ``totals``, a global aggregate (exactly one
+    row), to every row of ``df``.
+
+    The one-row side is broadcast and matched on a constant, so each task
+    reads it once and no row is paired with more than that single row.
+    """
+    one = "__farebox_one"
+    return (
+        df.withColumn(one, F.lit(1))
+        .join(F.broadcast(totals.withColumn(one, F.lit(1))), one)
+        .drop(one)
+    )

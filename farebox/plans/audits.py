@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from farebox.functions.money import EXACT, exact_sum, net_revenue
 from farebox.functions.time import seconds_between
+from farebox.operators.joins import with_totals
 from farebox.operators.quality import relationships
 from farebox.operators.sets import union_all
 from farebox.plans.checks import ACCEPTED
@@ -148,7 +149,7 @@ def staging_row_accounting(raw: dict[str, DataFrame]) -> DataFrame:
         )
         distinct_rows = df.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
         parts.append(
-            counts.crossJoin(distinct_rows).select(
+            with_totals(counts, distinct_rows).select(
                 F.lit(name).alias("table_name"),
                 "raw_rows",
                 "null_key_rows",
@@ -228,7 +229,7 @@ def mart_reconciliation(models: Models) -> DataFrame:
         ),
     ]
     parts = [
-        e.crossJoin(a.withColumnRenamed("v", "a")).select(
+        with_totals(e, a.withColumnRenamed("v", "a")).select(
             F.lit(name).alias("check_name"),
             F.col("v").alias("expected"),
             F.col("a").alias("actual"),

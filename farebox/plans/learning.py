@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.functions.time import day_of_week, hour_of_day
+from farebox.operators.joins import with_totals
 from farebox.operators.ordered import running_count
 from farebox.plans.models import Models
 
@@ -178,7 +179,7 @@ def trip_duration_prediction(int_trips: DataFrame) -> DataFrame:
         LinearRegression(maxIter=50, regParam=0.0001, loss="huber"), "label",
     )
     minutes = F.least(F.greatest(F.expm1(F.col("prediction")), F.lit(0.0)), F.col("cap"))
-    return scored.crossJoin(F.broadcast(cap)).select("trip_id", minutes.alias("predicted_minutes"))
+    return with_totals(scored, cap).select("trip_id", minutes.alias("predicted_minutes"))
 
 
 # Payment failure ----------------------------------------------------------------

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from farebox.functions.money import EXACT
 from farebox.functions.time import month_index, month_key, utc_date
+from farebox.operators.joins import with_totals
 from farebox.operators.ranking import global_position, top_k
 from farebox.plans.models import Models
 from farebox.plans.revenue import COMPLETED, ZERO, _zsum
@@ -101,7 +102,7 @@ def rider_rfm_segments(fct: DataFrame, as_of: dt.date = DEFAULT_RFM_AS_OF) -> Da
     f = global_position(base.select("rider_id", "frequency"), [F.col("frequency").asc(), rid], "p").select("rider_id", F.col("p").alias("pf"))
     m = global_position(base.select("rider_id", "monetary"), [F.col("monetary").asc(), rid], "p").select("rider_id", F.col("p").alias("pm"))
     total = base.agg(F.count(F.lit(1)).alias("n"))
-    j = base.join(r, "rider_id").join(f, "rider_id").join(m, "rider_id").crossJoin(F.broadcast(total))
+    j = with_totals(base.join(r, "rider_id").join(f, "rider_id").join(m, "rider_id"), total)
 
     def score(p):
         return (1 + F.floor(5 * (F.col(p) - 1) / F.col("n"))).cast("int")

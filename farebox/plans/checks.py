@@ -10,11 +10,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from farebox.operators.quality import Check, failure_counts, freshness
-from farebox.plans.models import Models
+from farebox.plans.models import INTERMEDIATE_MODELS, STAGING_MODELS, Models
 from farebox.session import materialize
 from farebox.sources.raw import LOAD_TIME, RAW_TABLES, RawTables
 
@@ -121,21 +120,19 @@ def check_suite(tables: dict[str, DataFrame]) -> DataFrame:
 def run_check_suite(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Build every model once, run the 85 checks in one job, return the report.
 
-    Models are persisted (memory, spilling to disk) while the checks run, so
-    the checks scan each model once instead of rebuilding staging for every
-    check; persisted blocks keep their lineage, so a lost executor only
-    recomputes its share. The 85-row report is stored in the shared
-    checkpoint folder before the models are released.
+    Staging and intermediate models are stored as Parquet in the shared
+    checkpoint folder as they are built, each from its stored parents; the
+    marts are projections of them. The checks then scan stored columnar
+    files (reading only the columns each check needs) instead of
+    rebuilding staging for every check, and a lost executor re-reads files.
+    The 85-row report is stored the same way.
     """
-    models = Models(spark, raw_dir, keep=lambda df: df.persist(StorageLevel.MEMORY_AND_DISK))
-    try:
-        tables = {
-            name: (models.raw[name] if name in RAW_TABLES else models.table(name))
-            for name in CHECKED_TABLES
-        }
-        return materialize(check_suite(tables))
-    finally:
-        models.release()
+    models = Models(spark, raw_dir, keep=materialize, keep_only=STAGING_MODELS + INTERMEDIATE_MODELS)
+    tables = {
+        name: (models.raw[name] if name in RAW_TABLES else models.table(name))
+        for name in CHECKED_TABLES
+    }
+    return materialize(check_suite(tables))
 
 
 DEFAULT_FRESHNESS_AS_OF = dt.datetime(2026, 7, 1, 2, 0, 0)

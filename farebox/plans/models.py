@@ -27,12 +27,16 @@ class Models:
         raw_dir: str | None = None,
         raw: dict[str, DataFrame] | None = None,
         keep=None,
+        keep_only=None,
     ):
         """``keep``, when given, is applied to every model as it is built
-        (for example ``persist``) so that models read by several later steps
-        are computed once."""
+        (for example ``persist``, or storing it with
+        ``farebox.session.materialize``) so that models read by several
+        later steps are computed once; ``keep_only`` limits it to the named
+        models."""
         self.spark = configure(spark)
         self._keep = keep
+        self._keep_only = set(keep_only) if keep_only is not None else None
         self.kept: list[DataFrame] = []
         if raw is None:
             if raw_dir is None:
@@ -43,8 +47,8 @@ class Models:
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
 
-    def _hold(self, df: DataFrame) -> DataFrame:
-        if self._keep is None:
+    def _hold(self, name: str, df: DataFrame) -> DataFrame:
+        if self._keep is None or (self._keep_only is not None and name not in self._keep_only):
             return df
         kept = self._keep(df)
         self.kept.append(kept)
@@ -58,63 +62,63 @@ class Models:
 
     @cached_property
     def stg_cities(self) -> DataFrame:
-        return self._hold(stg.stg_cities(self.raw["cities_raw"]))
+        return self._hold("stg_cities", stg.stg_cities(self.raw["cities_raw"]))
 
     @cached_property
     def stg_drivers(self) -> DataFrame:
-        return self._hold(stg.stg_drivers(self.raw["drivers_raw"]))
+        return self._hold("stg_drivers", stg.stg_drivers(self.raw["drivers_raw"]))
 
     @cached_property
     def stg_driver_status_events(self) -> DataFrame:
-        return self._hold(stg.stg_driver_status_events(self.raw["driver_status_events_raw"]))
+        return self._hold("stg_driver_status_events", stg.stg_driver_status_events(self.raw["driver_status_events_raw"]))
 
     @cached_property
     def stg_riders(self) -> DataFrame:
-        return self._hold(stg.stg_riders(self.raw["riders_raw"]))
+        return self._hold("stg_riders", stg.stg_riders(self.raw["riders_raw"]))
 
     @cached_property
     def stg_trips(self) -> DataFrame:
-        return self._hold(stg.stg_trips(self.raw["trips_raw"]))
+        return self._hold("stg_trips", stg.stg_trips(self.raw["trips_raw"]))
 
     @cached_property
     def stg_payments(self) -> DataFrame:
-        return self._hold(stg.stg_payments(self.raw["payments_raw"]))
+        return self._hold("stg_payments", stg.stg_payments(self.raw["payments_raw"]))
 
     @cached_property
     def int_payments(self) -> DataFrame:
-        return self._hold(inter.int_payments(self.stg_payments))
+        return self._hold("int_payments", inter.int_payments(self.stg_payments))
 
     @cached_property
     def int_trips(self) -> DataFrame:
-        return self._hold(inter.int_trips(self.stg_trips, self.int_payments))
+        return self._hold("int_trips", inter.int_trips(self.stg_trips, self.int_payments))
 
     @cached_property
     def int_drivers(self) -> DataFrame:
-        return self._hold(inter.int_drivers(self.stg_drivers, self.int_trips))
+        return self._hold("int_drivers", inter.int_drivers(self.stg_drivers, self.int_trips))
 
     @cached_property
     def int_riders(self) -> DataFrame:
-        return self._hold(inter.int_riders(self.stg_riders, self.int_trips))
+        return self._hold("int_riders", inter.int_riders(self.stg_riders, self.int_trips))
 
     @cached_property
     def dim_city(self) -> DataFrame:
-        return self._hold(marts.dim_city(self.stg_cities))
+        return self._hold("dim_city", marts.dim_city(self.stg_cities))
 
     @cached_property
     def dim_driver(self) -> DataFrame:
-        return self._hold(marts.dim_driver(self.int_drivers))
+        return self._hold("dim_driver", marts.dim_driver(self.int_drivers))
 
     @cached_property
     def dim_rider(self) -> DataFrame:
-        return self._hold(marts.dim_rider(self.int_riders))
+        return self._hold("dim_rider", marts.dim_rider(self.int_riders))
 
     @cached_property
     def dim_date(self) -> DataFrame:
-        return self._hold(marts.dim_date(self.spark))
+        return self._hold("dim_date", marts.dim_date(self.spark))
 
     @cached_property
     def fct_trips(self) -> DataFrame:
-        return self._hold(marts.fct_trips(self.int_trips))
+        return self._hold("fct_trips", marts.fct_trips(self.int_trips))
 
 
 STAGING_MODELS = [

@@ -72,7 +72,7 @@ def materialize(df):
     return spark.read.parquet(path)
 
 
-_SHIPPED_KEY = "farebox.python.shipped"
+_SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -83,7 +83,8 @@ def ship_package(spark: SparkSession) -> None:
     package on every node or pass it with ``--py-files``; for sessions that
     did neither, a zip of the package is added to the session once.
     """
-    if spark.conf.get(_SHIPPED_KEY, "false") == "true":
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
         return
     import shutil
 
@@ -93,4 +94,4 @@ def ship_package(spark: SparkSession) -> None:
         os.path.join(staging, "farebox"), "zip", root_dir=os.path.dirname(pkg_dir), base_dir="farebox"
     )
     spark.sparkContext.addPyFile(archive)
-    spark.conf.set(_SHIPPED_KEY, "true")
+    _SHIPPED.add(app)

@@ -15,6 +15,7 @@ from farebox.operators.ranking import global_position
 
 
 def _events(spark, n=400, drivers=4, seed=1):
+    # Made-up status events for the test: driver 0 is hot, some times repeat.
     rnd = random.Random(seed)
     base = dt.datetime(2025, 3, 1)
     rows = []

@@ -68,34 +68,43 @@ class Check:
     field: str | None = None
 
 
-def _pass_fail(failures: Column) -> Column:
-    return F.when(failures == 0, F.lit("pass")).otherwise(F.lit("fail"))
+def _q(name: str) -> str:
+    """Quote an identifier for a SQL expression."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _lit(value) -> str:
+    """A SQL literal for a string or a number."""
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return repr(value)
+
+
+def _stack(checks: list[Check], cols: list[str]) -> str:
+    """One row per check out of a one-row frame of failure counts."""
+    rows = ", ".join(
+        f"{_lit(c.table)}, {_lit(c.column)}, {_lit(c.kind)}, CAST({col} AS BIGINT)"
+        for c, col in zip(checks, cols)
+    )
+    return f"stack({len(checks)}, {rows}) AS (table_name, column_name, check_name, failures)"
+
+
+# The suite builds its aggregates from SQL expression text: one call per
+# expression list instead of several driver-to-JVM calls per column
+# function, which dominates planning time for dozens of checks.
 
 
 def _single_table_counts(df: DataFrame, table: str, checks: list[Check]) -> DataFrame:
     """not_null and accepted_values checks of one table in one aggregate."""
     exprs = []
     for i, c in enumerate(checks):
+        col = _q(c.column)
         if c.kind == "not_null":
-            exprs.append(F.count_if(F.col(c.column).isNull()).alias(f"c{i}"))
+            exprs.append(f"count_if({col} IS NULL) AS c{i}")
         else:
-            outside = F.when(~F.col(c.column).isin(list(c.values)), F.col(c.column))
-            exprs.append(F.count_distinct(outside).alias(f"c{i}"))
-    row = df.agg(*exprs)
-    stacked = F.explode(
-        F.array(
-            *[
-                F.struct(
-                    F.lit(c.table).alias("table_name"),
-                    F.lit(c.column).alias("column_name"),
-                    F.lit(c.kind).alias("check_name"),
-                    F.col(f"c{i}").cast("long").alias("failures"),
-                )
-                for i, c in enumerate(checks)
-            ]
-        )
-    ).alias("r")
-    return row.select(stacked).select("r.*")
+            allowed = ", ".join(_lit(v) for v in c.values)
+            exprs.append(f"count(DISTINCT CASE WHEN NOT ({col} IN ({allowed})) THEN {col} END) AS c{i}")
+    return df.selectExpr(*exprs).selectExpr(_stack(checks, [f"c{i}" for i in range(len(checks))]))
 
 
 def _key_counts(tables: dict[str, DataFrame], checks: list[tuple[int, Check]]) -> DataFrame:
@@ -117,39 +126,23 @@ def _key_counts(tables: dict[str, DataFrame], checks: list[tuple[int, Check]]) -
         if c.parent:
             sources.setdefault((c.parent, c.field), len(sources))
     types = {type(tables[t].schema[col].dataType).__name__ for t, col in sources}
-    key_type = "long" if types <= integral else "string"
+    key_type = "BIGINT" if types <= integral else "STRING"
     parts = [
-        tables[t].where(F.col(col).isNotNull()).select(
-            F.lit(i).alias("src"), F.col(col).cast(key_type).alias("key")
-        )
+        tables[t].selectExpr(f"{i} AS src", f"CAST({_q(col)} AS {key_type}) AS key").where("key IS NOT NULL")
         for (t, col), i in sources.items()
     ]
     per_key = union_all(parts).groupBy("key").agg(
-        *[F.count_if(F.col("src") == i).alias(f"s{i}") for i in sources.values()]
+        *[F.expr(f"count_if(src = {i}) AS s{i}") for i in sources.values()]
     )
     results = []
-    for _, c in checks:
-        own = F.col(f"s{sources[(c.table, c.column)]}")
+    for j, (_, c) in enumerate(checks):
+        own = f"s{sources[(c.table, c.column)]}"
         if c.kind == "unique":
-            results.append(F.count_if(own > 1))
+            results.append(f"count_if({own} > 1) AS c{j}")
         else:
-            parent = F.col(f"s{sources[(c.parent, c.field)]}")
-            results.append(F.coalesce(F.sum(F.when(parent == 0, own)), F.lit(0)))
-    row = per_key.agg(*[r.cast("long").alias(f"c{j}") for j, r in enumerate(results)])
-    stacked = F.explode(
-        F.array(
-            *[
-                F.struct(
-                    F.lit(c.table).alias("table_name"),
-                    F.lit(c.column).alias("column_name"),
-                    F.lit(c.kind).alias("check_name"),
-                    F.col(f"c{j}").alias("failures"),
-                )
-                for j, (_, c) in enumerate(checks)
-            ]
-        )
-    ).alias("r")
-    return row.select(stacked).select("r.*")
+            parent = f"s{sources[(c.parent, c.field)]}"
+            results.append(f"coalesce(sum(CASE WHEN {parent} = 0 THEN {own} END), 0) AS c{j}")
+    return per_key.selectExpr(*results).selectExpr(_stack([c for _, c in checks], [f"c{j}" for j in range(len(checks))]))
 
 
 def failure_counts(tables: dict[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
@@ -172,7 +165,10 @@ def failure_counts(tables: dict[str, DataFrame], checks: Sequence[Check]) -> Dat
         parts.append(_single_table_counts(tables[table], table, cs))
     if keyed:
         parts.append(_key_counts(tables, keyed))
-    return union_all(parts).withColumn("status", _pass_fail(F.col("failures")))
+    return union_all(parts).selectExpr(
+        "table_name", "column_name", "check_name", "failures",
+        "CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status",
+    )
 
 
 # Freshness --------------------------------------------------------------------

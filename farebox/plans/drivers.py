@@ -225,6 +225,52 @@ def trip_driver_status_at_request(stg_trips: DataFrame, stg_events: DataFrame) -
     )
 
 
+def driver_supply_demand_gap(fct: DataFrame, stg_events: DataFrame, dim_driver: DataFrame) -> DataFrame:
+    """Requests against available drivers per city and UTC hour.
+
+    Demand is the fact's trips by city and hour of request. Supply is the
+    drivers showing a non-offline status in the hour, counted in their home
+    city from the driver dimension. Events are first reduced to distinct
+    (driver, hour) pairs, partially aggregated, so a driver who re-sends its
+    state every few minutes adds one row per hour to the join, not one per
+    event. One row per (city, hour) with demand or supply;
+    ``requests_per_driver`` is NULL when no driver was available.
+    """
+    hour = F.date_trunc("hour", "event_timestamp")
+    present = (
+        usable_events(stg_events)
+        .where(F.col("driver_status") != OFFLINE)
+        .groupBy("driver_id", hour.alias("hour_start"))
+        .agg(F.count(F.lit(1)).alias("events"))
+    )
+    supply = (
+        present.join(dim_driver.select("driver_id", "city_id"), "driver_id")
+        .where(F.col("city_id").isNotNull())
+        .groupBy("city_id", "hour_start")
+        .agg(F.count(F.lit(1)).alias("active_drivers"))
+    )
+    demand = (
+        fct.where(F.col("requested_at").isNotNull() & F.col("city_id").isNotNull())
+        .groupBy("city_id", F.date_trunc("hour", "requested_at").alias("hour_start"))
+        .agg(F.count(F.lit(1)).alias("requests"), F.count_if(COMPLETED()).alias("completed_trips"))
+    )
+    j = demand.join(supply, ["city_id", "hour_start"], "full")
+    requests = F.coalesce(F.col("requests"), F.lit(0).cast("long"))
+    drivers = F.coalesce(F.col("active_drivers"), F.lit(0).cast("long"))
+    return j.select(
+        "city_id", "hour_start",
+        requests.alias("requests"),
+        F.coalesce(F.col("completed_trips"), F.lit(0).cast("long")).alias("completed_trips"),
+        drivers.alias("active_drivers"),
+        F.when(drivers > 0, requests / drivers).alias("requests_per_driver"),
+    )
+
+
+def run_driver_supply_demand_gap(spark: SparkSession, raw_dir: str) -> DataFrame:
+    m = Models(spark, raw_dir)
+    return driver_supply_demand_gap(m.fct_trips, m.stg_driver_status_events, m.dim_driver)
+
+
 def run_driver_daily_earnings(spark: SparkSession, raw_dir: str) -> DataFrame:
     return driver_daily_earnings(Models(spark, raw_dir).fct_trips)
 

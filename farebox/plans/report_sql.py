@@ -456,3 +456,21 @@ SELECT driver_id, updated_at AS valid_from, lead(updated_at) OVER (PARTITION BY
        city_id, vehicle_id, driver_status, rating
 FROM p
 """
+
+DRIVER_SUPPLY_DEMAND_GAP_SQL = with_models(f"""
+WITH present AS (
+  SELECT DISTINCT driver_id, date_trunc('hour', event_timestamp {_U}) {_U} AS hour_start
+  FROM {_EVENTS} WHERE driver_status <> 'offline'),
+supply AS (
+  SELECT d.city_id, p.hour_start, CAST(count(*) AS BIGINT) AS active_drivers
+  FROM present p JOIN dim_driver d ON p.driver_id = d.driver_id WHERE d.city_id IS NOT NULL GROUP BY 1, 2),
+demand AS (
+  SELECT city_id, date_trunc('hour', requested_at {_U}) {_U} AS hour_start, CAST(count(*) AS BIGINT) AS requests,
+         CAST(count(*) FILTER (WHERE trip_status = 'completed') AS BIGINT) AS completed_trips
+  FROM fct_trips WHERE requested_at IS NOT NULL AND city_id IS NOT NULL GROUP BY 1, 2)
+SELECT coalesce(a.city_id, b.city_id) AS city_id, coalesce(a.hour_start, b.hour_start) AS hour_start,
+       coalesce(a.requests, 0) AS requests, coalesce(a.completed_trips, 0) AS completed_trips,
+       coalesce(b.active_drivers, 0) AS active_drivers,
+       CASE WHEN coalesce(b.active_drivers, 0) > 0 THEN coalesce(a.requests, 0) / b.active_drivers END AS requests_per_driver
+FROM demand a FULL JOIN supply b ON a.city_id = b.city_id AND a.hour_start = b.hour_start
+""", "fct_trips", "stg_driver_status_events", "dim_driver")

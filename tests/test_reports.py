@@ -44,6 +44,7 @@ CASES = {
     "driver_daily_online_minutes": (drivers.run_driver_daily_online_minutes, ref.DRIVER_DAILY_ONLINE_MINUTES_SQL),
     "driver_utilization": (drivers.run_driver_utilization, ref.DRIVER_UTILIZATION_SQL),
     "trip_driver_status_at_request": (drivers.run_trip_driver_status_at_request, ref.TRIP_DRIVER_STATUS_AT_REQUEST_SQL),
+    "driver_supply_demand_gap": (drivers.run_driver_supply_demand_gap, ref.DRIVER_SUPPLY_DEMAND_GAP_SQL),
     "trip_changelog": (history.run_trip_changelog, ref.TRIP_CHANGELOG_SQL),
     "driver_scd2_history": (history.run_driver_scd2_history, ref.DRIVER_SCD2_HISTORY_SQL),
 }

@@ -131,3 +131,25 @@ def test_sessions_do_not_depend_on_bucket_size(spark, sf001, bucket):
     finally:
         ordered._bucket = original
     assert base == other
+
+
+def test_union_all_and_with_totals(spark):
+    from farebox.operators.joins import with_totals
+    from farebox.operators.sets import union_all
+
+    parts = [spark.createDataFrame([(i, f"r{i}")], "n long, s string") for i in range(7)]
+    both = union_all(parts)
+    assert sorted(r.n for r in both.collect()) == list(range(7))
+    total = both.agg(F.sum("n").alias("total"))
+    rows = with_totals(both, total).collect()
+    assert len(rows) == 7 and {r.total for r in rows} == {21}
+    assert with_totals(both.limit(0), total).count() == 0
+
+
+def test_attach_fills_defaults_and_keeps_left_rows(spark):
+    from farebox.operators.joins import attach
+
+    left = spark.createDataFrame([(1,), (2,), (None,)], "k long")
+    right = spark.createDataFrame([(1, 5), (None, 9)], "k long, v long")
+    got = sorted((r.k is None, r.k, r.v) for r in attach(left, right, "k", {"v": F.lit(0).cast("long")}).collect())
+    assert got == [(False, 1, 5), (False, 2, 0), (True, None, 0)]

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farebox.session import materialize
+
 
 def top_k_per_group(
     df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int, rank_col: str = "rank"
@@ -35,28 +37,23 @@ def global_position(df: DataFrame, order: Sequence[Column], out: str = "position
     """1-based position of every row in a total order over the whole frame.
 
     A window ordered without a partition would pull every row into one task.
-    Instead the rows are range-partitioned and sorted on the order, each
-    partition's row count is taken (one small row per partition), and a
-    row's position is the count of all earlier partitions plus its place
-    within its own partition. ``order`` must be a strict total order (end it
-    with a unique column) for positions to be reproducible.
+    Instead the rows are range-partitioned and sorted on the order and stored
+    once, each with its partition and its place there. The partition sizes
+    (one small row per partition) are then read from that stored copy, so
+    offsets and places always describe the same split of the rows. ``order``
+    must be a strict total order (end it with a unique column) for positions
+    to be reproducible.
     """
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    tagged = ranged.withColumn("__pid", F.spark_partition_id()).withColumn(
-        "__mid", F.monotonically_increasing_id()
-    )
     # monotonically_increasing_id = partition index << 33 + row index in partition.
-    tagged = tagged.withColumn("__row", F.col("__mid") - F.shiftleft(F.col("__pid").cast("long"), 33))
-    sizes = tagged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
-    offsets = sizes.select(
-        "__pid",
-        F.coalesce(
-            F.sum("__n").over(Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("__off"),
-    )
+    placed = materialize(ranged.withColumn("__place", F.monotonically_increasing_id()))
+    part, row = F.shiftright("__place", 33), F.col("__place").bitwiseAND((1 << 33) - 1)
+    sizes = placed.groupBy(part.alias("__part")).agg(F.count(F.lit(1)).alias("__n"))
+    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("__part", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__before"))
     return (
-        tagged.join(F.broadcast(offsets), "__pid")
-        .withColumn(out, (F.col("__off") + F.col("__row") + 1).cast("long"))
-        .drop("__pid", "__mid", "__row", "__off")
+        placed.withColumn("__part", part)
+        .join(F.broadcast(offsets), "__part")
+        .withColumn(out, (F.col("__before") + row + 1).cast("long"))
+        .drop("__place", "__part", "__before")
     )

@@ -25,7 +25,7 @@ MARGIN = 4.5
 _ODD = (np.random.default_rng(7).integers(0, 2**63, HASHES, dtype=np.uint64) << np.uint64(1)) | np.uint64(1)
 
 
-def _mixed(x: np.ndarray) -> np.ndarray:
+def mixed(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return x ^ (x >> np.uint64(31))
@@ -56,7 +56,7 @@ def shingle_set(text: str | None, size: int, known: WordHashes) -> np.ndarray:
         return hashes
     runs = np.full(len(words) - size + 1, size, np.uint64)
     for k in range(size):
-        runs = _mixed(runs + hashes[k : len(words) - size + 1 + k])
+        runs = mixed(runs + hashes[k : len(words) - size + 1 + k])
     return np.unique(runs)
 
 
@@ -65,7 +65,7 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     least = np.full(HASHES, 2**64 - 1, np.uint64)
     for at in range(0, len(shingles), 1024):
         least = np.minimum(least, (shingles[at : at + 1024, None] * _ODD).min(axis=0))
-    return (_mixed(least) >> np.uint64(48)).astype(">u2")
+    return (mixed(least) >> np.uint64(48)).astype(">u2")
 
 
 def _sketch(size: int):

@@ -199,8 +199,9 @@ def near_copies(
     group but never name it, unless it has no other.
 
     Returns a row per input row: id, ``n_shingles``, ``component_id`` (the
-    smallest id of the group), ``kept`` (whether the row has that id) and
-    ``text_hash``, which tells rows that share an id apart.
+    smallest id of the group), ``kept`` (whether the row has that id),
+    ``text_hash``, which tells rows that share an id apart, and ``group``, the
+    group's number, NULL without words.
     """
     keyed = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("body"))
     kind = docs.schema[id_col].dataType.simpleString()
@@ -258,10 +259,10 @@ def near_copies(
     second = confirmed(open_pairs.where(apart))
     groups = components(first.union(second).where("linked"))
     named = classes.join(groups, "node", "left").select(
-        "set_key", "least_id", F.coalesce("component", "node").alias("component")
+        "set_key", "least_id", F.coalesce("component", "node").alias("group")
     )
-    names = named.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    by_set = materialize(named.join(names, "component").select("set_key", "component_id"))
+    names = named.groupBy("group").agg(F.min("least_id").alias("component_id"))
+    by_set = materialize(named.join(names, "group").select("set_key", "component_id", "group"))
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("id"))
     return (
         sketches.select("id", "text_hash", "n_shingles", "set_key")
@@ -273,10 +274,24 @@ def near_copies(
             "component_id",
             F.col("id").eqNullSafe(F.col("component_id")).alias("kept"),
             "text_hash",
+            "group",
         )
     )
 
 
+def without_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5) -> DataFrame:
+    """The rows of ``docs`` with one document of each near-duplicate group, the
+    one with the smallest id. Documents without words all stay. Rows that
+    repeat both id and text are one document."""
+    found = near_copies(docs, id_col, text_col, words)
+    rows = found.select(F.struct(F.col(id_col).isNull().alias("none"), F.col(id_col).alias("id"), "text_hash").alias("row"), "group")
+    first = rows.where("group is not null").groupBy("group").agg(F.min("row").alias("row")).select("row.id", "row.text_hash")
+    blank = rows.where("group is null").select("row.id", "row.text_hash").distinct()
+    stay = materialize(first.union(blank)).toDF("__id", "__text_hash")
+    same = docs[id_col].eqNullSafe(stay["__id"]) & (F.xxhash64(docs[text_col]) == stay["__text_hash"])
+    return docs.join(stay, same).dropDuplicates(["__id", "__text_hash"]).drop("__id", "__text_hash")
+
+
 def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of all documents on two-word shingles."""
     ship_package(configure(spark))

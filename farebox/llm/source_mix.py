@@ -78,9 +78,9 @@ def mix_sources(
     the same mix.
 
     Returns the rows of ``docs`` with ``source_size``, ``target`` and
-    ``copies``. These names must be free in ``docs``.
+    ``copies``, which replace columns of these names.
     """
-    sized = docs.withColumns(
+    sized = docs.drop("source_size", "target", "copies").withColumns(
         {"__source": F.col(source_col), "__size": F.coalesce(F.col(size_col), F.lit(0)).cast("long")}
     )
     by = [F.col("__source").asc_nulls_last(), F.col("__size").desc(), *(F.col(c).asc_nulls_last() for c in order)]
@@ -104,6 +104,19 @@ def mix_sources(
     )
 
 
+def mixed_documents(docs: DataFrame, text_col: str = "text", source_col: str = "source", id_col: str = "doc_id") -> DataFrame:
+    """The mix itself: rows of ``docs``, each as often as it is taken, sized by words."""
+    sized = docs.select(
+        F.struct("*").alias("row"),
+        F.col(source_col).alias("source"),
+        F.col(id_col).alias("id"),
+        F.xxhash64(text_col).alias("text_hash"),
+        word_count(F.col(text_col)).alias("size"),
+    )
+    mix = mix_sources(sized, order=("id", "text_hash")).where("copies > 0")
+    return mix.select("row", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("n")).select("row.*")
+
+
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a mix of all documents takes from each, with its source's target."""
     docs = configure(spark).read.parquet(f"{folder}/documents.parquet")

@@ -119,25 +119,31 @@ def term_counts(text: str | None, terms: dict[str, int]) -> dict[int, int]:
     return Counter(terms[w] for w in LETTERS.findall((text or "").lower()) if w in terms)
 
 
-def toxicity_score(docs: DataFrame, examples: DataFrame, text_col: str = "text", sample: int = 8000) -> Column:
+def toxicity_score(
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample: int = 8000
+) -> Column:
     """A column that scores the whole text in ``text_col`` of ``docs``.
 
-    ``examples`` has ``id``, ``text`` and ``toxic`` (0 or 1). At most
-    ``sample`` of them, picked by a hash of their id and text, choose the
-    terms and fill the index; this bounds what the driver and each task hold.
+    ``labels`` has the ids of some documents and ``toxic`` (0 or 1). At most
+    ``sample`` of these documents, picked by a hash of their id, choose the
+    terms and fill the index; this bounds what the driver and each task hold,
+    and only their texts are fetched. Of rows that share an id, one is taken.
     The terms' document frequencies count all of ``docs``.
 
     A score is the cosine-weighted share of toxic examples among the nearest
     15, from 0 to 1. Texts without a known term, empty and NULL texts get the
     share of toxic examples of that kind. NULL labels are left out; without
-    usable examples every text gets 0.5. The column is a struct of ``score``
+    usable labels every text gets 0.5. The column is a struct of ``score``
     and ``evidence``, the ids of the three nearest examples as text.
     """
     spark = docs.sparkSession
-    usable = examples.where("toxic in (0, 1)").select("id", F.coalesce("text", F.lit("")).alias("text"), "toxic")
-    rows = usable.orderBy(F.xxhash64("id", "text"), "id", "toxic").limit(sample).collect()
-    texts, labels = [r.text for r in rows], [int(r.toxic) for r in rows]
-    terms = {w: n for n, w in enumerate(choose_terms(texts, labels))}
+    usable = labels.where("toxic in (0, 1)").select(F.col(id_col).alias("id"), "toxic").distinct()
+    some = usable.orderBy(F.xxhash64("id"), "id", "toxic").limit(sample)
+    texts_of = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
+    examples = texts_of.join(F.broadcast(some), "id").groupBy("id", "toxic").agg(F.min("text").alias("text"))
+    rows = sorted(examples.collect())
+    texts, answers = [r.text for r in rows], [int(r.toxic) for r in rows]
+    terms = {w: n for n, w in enumerate(choose_terms(texts, answers))}
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: Counter = Counter()
@@ -152,7 +158,7 @@ def toxicity_score(docs: DataFrame, examples: DataFrame, text_col: str = "text",
     counted = docs.select(text_col).mapInArrow(frequencies, "term long, n long").groupBy("term").agg(F.sum("n"))
     n_docs = dict(counted.collect()) if terms else {}
     idf = np.array([np.log(1 + n_docs.get(-1, 0) / (1 + n_docs.get(n, 0))) for n in range(len(terms))])
-    index = ExampleIndex([term_counts(t, terms) for t in texts], labels, [str(r.id) for r in rows], idf)
+    index = ExampleIndex([term_counts(t, terms) for t in texts], answers, [str(r.id) for r in rows], idf)
     shared = spark.sparkContext.broadcast((terms, index))
 
     @F.pandas_udf("score double, evidence array<string>")
@@ -163,15 +169,9 @@ def toxicity_score(docs: DataFrame, examples: DataFrame, text_col: str = "text",
     return score(docs[text_col])
 
 
-def labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Labelled documents as examples."""
-    known = labels.where("toxic is not null").select("doc_id", "toxic").distinct()
-    return docs.select("doc_id", "text").join(known, "doc_id").select(F.col("doc_id").alias("id"), "text", "toxic")
-
-
 def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
     """The rows of ``docs`` that score below ``threshold``, with their columns."""
-    scored = docs.withColumn("__toxicity", toxicity_score(docs, labelled(docs, labels)))
+    scored = docs.withColumn("__toxicity", toxicity_score(docs, labels))
     return scored.where(F.col("__toxicity.score") < threshold).drop("__toxicity")
 
 
@@ -181,7 +181,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out)
-    scored = docs.select("doc_id", toxicity_score(docs, labelled(docs, labels)).alias("toxicity"))
+    scored = docs.select("doc_id", toxicity_score(docs, labels).alias("toxicity"))
     return scored.select(
         "doc_id",
         F.coalesce(held_out, F.lit(False)).alias("held_out"),

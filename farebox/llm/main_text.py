@@ -165,5 +165,6 @@ def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of all pages. The training layouts borrow sentences from 200 pages."""
     ship_package(configure(spark))
     pages = spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url", "html")
-    some = pages.where("html is not null").orderBy(F.xxhash64("page_id", "html")).limit(200).collect()
-    return main_text(pages, trained_labeller([r.html for r in some]))
+    chosen = pages.select("page_id").distinct().orderBy(F.xxhash64("page_id")).limit(200)
+    some = pages.join(F.broadcast(chosen), "page_id").groupBy("page_id").agg(F.min("html").alias("html")).collect()
+    return main_text(pages, trained_labeller([r.html for r in sorted(some)]))

@@ -6,6 +6,7 @@ import os
 import struct
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -173,6 +174,12 @@ class WordIds(dict):
         return [b"".join(map(here.__getitem__, words)) for words in split]
 
 
+@lru_cache(maxsize=1)
+def word_ids(tokenizer_file: str) -> WordIds:
+    """One encoder a Python worker, so that a task finds the words of earlier tasks."""
+    return WordIds(tokenizer_file)
+
+
 def write_ids(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int = 2) -> DataFrame:
     """Encode every whole text, append ``end_id`` and write the ids to files in
     ``folder``, in ascending order of ``doc_id``.
@@ -190,7 +197,7 @@ def write_ids(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int = 2
     end = struct.pack("<I", end_id)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, words, writer = TaskContext.get().partitionId(), WordIds(tokenizer_file), None
+        part, words, writer = TaskContext.get().partitionId(), word_ids(tokenizer_file), None
         for batch in (b.slice(at, 256) for b in batches for at in range(0, len(b), 256)):
             if writer is None:
                 system, path = located(name := new_name(folder, part, ".ids"))

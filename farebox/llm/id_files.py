@@ -145,7 +145,8 @@ class WordIds(dict):
         return found
 
     def _ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        # The fast form leaves out where in the text each token lies.
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
 
     def _learn(self, words: set[bytes]) -> None:
         if len(self) + len(words) > self.remember:

@@ -8,6 +8,8 @@ daylight-saving shift.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +18,25 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def epoch_micros(moment: dt.datetime | int) -> int:
+    """Microseconds since 1970 in UTC. A datetime without a zone is UTC, whatever
+    the machine's own zone is; a number is taken as it is."""
+    if isinstance(moment, int):
+        return moment
+    if moment.tzinfo is None:
+        moment = moment.replace(tzinfo=dt.timezone.utc)
+    return (moment - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1)
+
+
+def utc_instant(moment: dt.datetime | int | str | Column) -> Column:
+    """``moment`` as a timestamp column, read as by ``epoch_micros``; text and columns are cast."""
+    if isinstance(moment, Column):
+        return moment.cast("timestamp")
+    if isinstance(moment, str):
+        return F.lit(moment).cast("timestamp")
+    return F.timestamp_micros(F.lit(epoch_micros(moment)))
+
+
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """``end - start`` in fractional seconds; NULL if either is NULL."""
     return (F.unix_micros(_col(end)) - F.unix_micros(_col(start))) / F.lit(1_000_000.0)

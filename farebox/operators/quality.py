@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farebox.functions.time import utc_instant
 from farebox.operators.sets import union_all
 
 
@@ -185,7 +186,7 @@ def freshness(
     An age exactly on a limit does not cross it; an empty source is an
     error. One aggregate per source, all in a single union.
     """
-    as_of_col = F.lit(as_of).cast("timestamp")
+    as_of_col = utc_instant(as_of)
     parts = []
     for name, df in sources.items():
         parts.append(

@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.functions.time import minutes_between, seconds_between, utc_date
+from farebox.functions.time import minutes_between, seconds_between, utc_date, utc_instant
 from farebox.operators.ordered import asof_lookup, previous_in_order, running_count
 from farebox.operators.ranking import top_k_per_group
 from farebox.plans.models import Models
@@ -59,7 +59,7 @@ DEFAULT_AS_OF = dt.datetime(2026, 7, 1, 0, 0, 0)
 
 def driver_churn_candidates(dim_driver: DataFrame, fct: DataFrame, as_of=DEFAULT_AS_OF, idle_days: int = 30) -> DataFrame:
     """Active drivers with no completed trip in the last ``idle_days`` days, or none ever."""
-    as_of_col = F.lit(as_of).cast("timestamp")
+    as_of_col = utc_instant(as_of)
     last = fct.where(COMPLETED() & F.col("driver_id").isNotNull()).groupBy("driver_id").agg(
         F.max("requested_at").alias("last_trip_at")
     )

@@ -21,6 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.functions.time import epoch_micros, utc_instant
 from farebox.operators.dedup import latest_per_key
 from farebox.plans.intermediate import enrich_trips, int_payments
 from farebox.plans.marts import fct_trips
@@ -43,8 +44,8 @@ class VersionedState:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def last_commit(self) -> tuple[int, str | None]:
-        """(version, last merged extraction time as ISO text); (0, None) if none."""
+    def last_commit(self) -> tuple[int, int | None]:
+        """(version, last merged extraction time in epoch microseconds); (0, None) if none."""
         fs, p = _fs(self.spark, f"{self.root}/{_COMMITS}")
         if not fs.exists(p):
             return 0, None
@@ -54,7 +55,7 @@ class VersionedState:
             if name.startswith("v="):
                 v, _, upto = name[2:].partition("_upto=")
                 if int(v) > best[0]:
-                    best = (int(v), upto.replace("_", ":"))
+                    best = (int(v), int(upto))
         return best
 
     def path(self, table: str, version: int) -> str:
@@ -68,8 +69,8 @@ class VersionedState:
     def write(self, table: str, version: int, df: DataFrame) -> None:
         df.write.mode("overwrite").parquet(self.path(table, version))
 
-    def commit(self, version: int, upto: str) -> None:
-        fs, p = _fs(self.spark, f"{self.root}/{_COMMITS}/v={version:08d}_upto={upto.replace(':', '_')}")
+    def commit(self, version: int, upto: int) -> None:
+        fs, p = _fs(self.spark, f"{self.root}/{_COMMITS}/v={version:08d}_upto={upto}")
         fs.mkdirs(p)
 
 
@@ -77,22 +78,18 @@ def _rest(table: str, order) -> list[str]:
     return [c for c in RAW_TABLES[table][1:] if c not in order]
 
 
-def _pending(last: str | None, batch_ends: Sequence, per_merge: int) -> list[tuple]:
+def _pending(last: int | None, batch_ends: Sequence, per_merge: int) -> list[tuple]:
     ends = sorted(batch_ends)
     if last is not None:
-        ends = [e for e in ends if _iso(e) > last]
+        ends = [e for e in ends if epoch_micros(e) > last]
     groups = [ends[i : i + per_merge] for i in range(0, len(ends), per_merge)]
     return [(g[-1],) for g in groups]
 
 
-def _iso(ts) -> str:
-    return ts.strftime("%Y-%m-%dT%H:%M:%S.%f") if hasattr(ts, "strftime") else str(ts)
-
-
-def _batch(raw: DataFrame, after: str | None, upto) -> DataFrame:
-    cond = F.col(LOAD_TIME) <= F.lit(upto)
+def _batch(raw: DataFrame, after: int | None, upto) -> DataFrame:
+    cond = F.col(LOAD_TIME) <= utc_instant(upto)
     if after is not None:
-        cond = cond & (F.col(LOAD_TIME) > F.to_timestamp(F.lit(after)))
+        cond = cond & (F.col(LOAD_TIME) > utc_instant(after))
     return raw.where(cond)
 
 
@@ -111,7 +108,7 @@ def upsert_stg_trips_batches(
         merged = latest_per_key(current.unionByName(_batch(trips_raw, last, upto)), "trip_id", TRIP_ORDER, tie)
         version += 1
         state.write("winners", version, merged.where(F.col("trip_id").isNotNull()))
-        last = _iso(upto)
+        last = epoch_micros(upto)
         state.commit(version, last)
     return conform_trips(state.read("winners", version, trips_raw.schema))
 
@@ -164,7 +161,7 @@ def incremental_fct_trips(
             fact_schema = rebuilt.schema
         old_fact = state.read("fact", version - 1, fact_schema)
         state.write("fact", version, old_fact.join(touched, "trip_id", "left_anti").unionByName(rebuilt))
-        last = _iso(upto)
+        last = epoch_micros(upto)
         state.commit(version, last)
     if version == 0:
         empty = fct_trips(enrich_trips(conform_trips(trips_raw.limit(0)), int_payments(conform_payments(payments_raw.limit(0)))))

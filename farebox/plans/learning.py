@@ -18,7 +18,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.functions.time import day_of_week, hour_of_day
+from farebox.functions.time import day_of_week, hour_of_day, utc_instant
 from farebox.operators.joins import with_totals
 from farebox.operators.ordered import running_count
 from farebox.plans.models import Models
@@ -29,8 +29,8 @@ CUTOVER = dt.datetime(2026, 4, 1)
 
 def _split(df: DataFrame, ts: str, since=SINCE, cutover=CUTOVER) -> tuple[DataFrame, DataFrame]:
     t = F.col(ts)
-    scoped = df.where(t.isNotNull() & (t >= F.lit(since)))
-    return scoped.where(t < F.lit(cutover)), scoped.where(t >= F.lit(cutover))
+    scoped = df.where(t.isNotNull() & (t >= utc_instant(since)))
+    return scoped.where(t < utc_instant(cutover)), scoped.where(t >= utc_instant(cutover))
 
 
 def _categorical(cols: list[str]) -> tuple[list, list[str]]:

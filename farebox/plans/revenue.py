@@ -28,6 +28,7 @@ from farebox.functions.time import (
     month_key,
     seconds_between,
     utc_date,
+    utc_instant,
 )
 from farebox.plans.models import Models
 from farebox.session import scratch_path
@@ -309,7 +310,7 @@ DEFAULT_AS_OF = dt.datetime(2026, 7, 1, 0, 0, 0)
 
 def stuck_trips(stg_trips: DataFrame, as_of=DEFAULT_AS_OF, open_hours: float = 24) -> DataFrame:
     """Staged trips still open more than ``open_hours`` after their request."""
-    as_of_col = F.lit(as_of).cast("timestamp")
+    as_of_col = utc_instant(as_of)
     hours = seconds_between(F.col("requested_at"), as_of_col) / 3600.0
     return (
         stg_trips.where(F.col("trip_status").isin(OPEN_STATUSES) & F.col("requested_at").isNotNull())

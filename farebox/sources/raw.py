@@ -14,6 +14,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.functions.time import utc_instant
+
 LOAD_TIME = "_airbyte_extracted_at"
 
 # Columns each raw table must carry (besides the load time), key first.
@@ -113,7 +115,7 @@ def land(raw: DataFrame | None, extract: DataFrame, extracted_at) -> DataFrame:
     Returns the raw table after landing. Writing it is the caller's choice;
     ``land_into`` appends to a Parquet folder.
     """
-    stamp = F.lit(extracted_at).cast("timestamp")
+    stamp = utc_instant(extracted_at)
     if raw is None:
         return extract.withColumn(LOAD_TIME, stamp)
     cols = [c for c in raw.columns if c != LOAD_TIME]

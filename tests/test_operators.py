@@ -153,3 +153,13 @@ def test_attach_fills_defaults_and_keeps_left_rows(spark):
     right = spark.createDataFrame([(1, 5), (None, 9)], "k long, v long")
     got = sorted((r.k is None, r.k, r.v) for r in attach(left, right, "k", {"v": F.lit(0).cast("long")}).collect())
     assert got == [(False, 1, 5), (False, 2, 0), (True, None, 0)]
+
+
+def test_global_position_without_reused_shuffles(spark):
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        df = spark.range(300_000).withColumn("v", F.xxhash64("id"))
+        p = global_position(df, [F.col("v").asc(), F.col("id").asc()], "p")
+        assert tuple(p.agg(F.countDistinct("p"), F.min("p"), F.max("p")).first()) == (300_000, 1, 300_000)
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")

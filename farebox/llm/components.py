@@ -9,34 +9,39 @@ from farebox.session import materialize
 
 
 def components(edges: DataFrame) -> DataFrame:
-    """The smallest node reachable from each node of ``edges`` (``a``, ``b``).
+    """One node per connected group of ``edges`` (``a``, ``b``), the same for all its nodes.
 
-    In every round a node takes the smallest label among its neighbours and
-    then that label's own label, so labels travel twice as far each time and
-    the rounds grow with the logarithm of a component's width. Labels are
-    stored after each round in the shared folder. Minima are combined before
-    the shuffle, so a node with very many links doesn't gather them anywhere.
+    In every round each node joins the first of its neighbours and itself in a
+    shuffled order, and the edges are redrawn between the nodes joined. Edges
+    that come to lie within a node are done with, so a round works on what is
+    left of the graph, which shrinks by a constant factor; a node with very many
+    links and its neighbours are one node after two rounds. First neighbours are
+    combined before the shuffle, so no node gathers its links anywhere.
 
-    Returns ``node`` and ``component``, for nodes with at least one edge.
+    Returns ``node`` and ``component``, for nodes with at least one edge to
+    another node. Every round is stored in the shared folder.
     """
-    both = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both = materialize(both)
-    labels = materialize(both.groupBy(F.col("a").alias("node")).agg(F.least("a", F.min("b")).alias("component")))
-    while True:
-        heard = (
-            both.join(labels, F.col("b") == F.col("node"))
-            .groupBy("a")
-            .agg(F.min("component").alias("heard"))
+    edges = materialize(edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a <> b").distinct())
+    rounds: list[DataFrame] = []
+    while not edges.isEmpty():
+        ends = edges.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("e"))
+        first = F.min(F.struct(F.xxhash64("e.b").alias("place"), F.col("e.b").alias("node")))
+        own = F.struct(F.xxhash64("node").alias("place"), F.col("node"))
+        joined = materialize(
+            ends.groupBy(F.col("e.a").alias("node")).agg(first.alias("first"))
+            .select("node", F.least("first", own)["node"].alias("component"))
         )
-        nearer = labels.join(heard, F.col("node") == F.col("a")).select(
-            "node", F.col("component").alias("old"), F.least("component", "heard").alias("component")
+        rounds.append(joined)
+        into = {s: joined.select(F.col("node").alias(s), F.col("component").alias(f"{s}_in")) for s in "ab"}
+        redrawn = edges.join(into["a"], "a").join(into["b"], "b").where("a_in <> b_in")
+        edges = materialize(redrawn.select(F.least("a_in", "b_in").alias("a"), F.greatest("a_in", "b_in").alias("b")).distinct())
+    if not rounds:
+        return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    found = rounds.pop()
+    while rounds:
+        later = found.select(F.col("node").alias("via"), F.col("component").alias("beyond"))
+        found = (
+            rounds.pop().join(later, F.col("component") == F.col("via"), "left")
+            .select("node", F.coalesce("beyond", "component").alias("component"))
         )
-        hop = labels.select(F.col("node").alias("via"), F.col("component").alias("beyond"))
-        stepped = materialize(
-            nearer.join(hop, F.col("component") == F.col("via")).select(
-                "node", F.least("component", "beyond").alias("component"), "old"
-            )
-        )
-        labels = stepped.select("node", "component")
-        if stepped.where("component <> old").isEmpty():
-            return labels
+    return materialize(found)

@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.functions.time import day_of_week, hour_of_day, utc_instant
-from farebox.operators.joins import with_totals
 from farebox.operators.ordered import running_count
 from farebox.plans.models import Models
 
@@ -34,15 +33,13 @@ def _split(df: DataFrame, ts: str, since=SINCE, cutover=CUTOVER) -> tuple[DataFr
 
 
 def _categorical(cols: list[str]) -> tuple[list, list[str]]:
-    """Index and one-hot encode text/id columns."""
-    stages, outs = [], []
-    for c in cols:
-        stages.append(StringIndexer(inputCol=c, outputCol=f"{c}__idx", handleInvalid="keep"))
-        # Every value keeps its own slot (no dropped reference level), so a
-        # value never seen in training scores at the average level.
-        stages.append(OneHotEncoder(inputCol=f"{c}__idx", outputCol=f"{c}__vec", handleInvalid="keep", dropLast=False))
-        outs.append(f"{c}__vec")
-    return stages, outs
+    """Index and one-hot encode text/id columns, all in one pass."""
+    places, vectors = [f"{c}__idx" for c in cols], [f"{c}__vec" for c in cols]
+    indexer = StringIndexer(inputCols=cols, outputCols=places, handleInvalid="keep")
+    # Every value keeps its own slot (no dropped reference level), so a
+    # value never seen in training scores at the average level.
+    encoder = OneHotEncoder(inputCols=places, outputCols=vectors, handleInvalid="keep", dropLast=False)
+    return [indexer, encoder], vectors
 
 
 def _as_text(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -156,41 +153,44 @@ def trip_fare_prediction(stg_trips: DataFrame) -> DataFrame:
 def trip_duration_prediction(int_trips: DataFrame) -> DataFrame:
     """Trip minutes before pickup, from the fare estimate, surge, city and time.
 
-    The estimate tracks distance in each city's currency, so the model is
-    linear in log space with a per-city level: log(1 + minutes) from
-    log(estimate) and city, hour and weekday indicators. Predictions are
-    kept within the range of training durations.
+    The estimate tracks distance in each city's currency, so what counts is
+    how far it lies from the city's usual one: the model is linear in log
+    space, log(1 + minutes) from that distance and city, hour and weekday
+    indicators. A city without training trips has no usual estimate; its
+    trips take the average level.
     """
     t = int_trips.where(
         (F.col("trip_status") == "completed") & F.col("trip_duration_minutes").isNotNull() & F.col("requested_at").isNotNull()
     )
     t = _time_features(_as_text(t, ["city_id"]), "requested_at")
     t = (
-        t.withColumn("log_estimate", _log_pos("estimated_fare_amount"))
+        t.withColumn("log_estimate", F.when(F.col("estimated_fare_amount") > 0, _log_pos("estimated_fare_amount")))
         .withColumn("estimate_missing", (F.coalesce(F.col("estimated_fare_amount"), F.lit(0)) <= 0).cast("double"))
         .withColumn("log_surge", _log_pos("surge_multiplier"))
         .withColumn("label", F.log1p(F.col("trip_duration_minutes").cast("double")))
     )
+    usual = _split(t, "requested_at")[0].groupBy("city_id").agg(F.avg("log_estimate").alias("usual_estimate"))
+    t = t.join(usual, "city_id", "left").withColumn(
+        "relative_estimate", F.coalesce(F.col("log_estimate") - F.col("usual_estimate"), F.lit(0.0))
+    )
     train, score = _split(t, "requested_at")
-    cap = train.agg(F.percentile_approx(F.col("trip_duration_minutes").cast("double"), 0.999, 10000).alias("cap"))
     scored = _fit_score(
         train, score, ["city_id", "hour", "weekday"],
-        ["log_estimate", "estimate_missing", "log_surge"],
+        ["relative_estimate", "estimate_missing", "log_surge"],
         LinearRegression(maxIter=50, regParam=0.0001, loss="huber"), "label",
     )
-    minutes = F.least(F.greatest(F.expm1(F.col("prediction")), F.lit(0.0)), F.col("cap"))
-    return with_totals(scored, cap).select("trip_id", minutes.alias("predicted_minutes"))
+    minutes = F.greatest(F.expm1(F.col("prediction")), F.lit(0.0))
+    return scored.select("trip_id", minutes.alias("predicted_minutes"))
 
 
 # Payment failure ----------------------------------------------------------------
 
 def payment_failure_model(stg_payments: DataFrame, stg_trips: DataFrame) -> DataFrame:
     """Chance that a payment attempt fails, from provider, currency, amount
-    and the trip's payment method where the trip is known.
+    and UTC hour, and the trip's city and payment method where it is known.
 
-    Failure rates differ mostly by currency and amount; city and hour
-    indicators added noise without lifting held-out ranking, so they are
-    left out.
+    Cities and hours are many and tell little each; the penalty that holds
+    them back was chosen on the last quarter before the cut-over.
     """
     p = stg_payments.where(F.col("payment_status").isin("success", "failed") & F.col("created_at").isNotNull())
     p = p.join(stg_trips.select("trip_id", "city_id", "payment_method"), "trip_id", "left")
@@ -203,8 +203,8 @@ def payment_failure_model(stg_payments: DataFrame, stg_trips: DataFrame) -> Data
     )
     train, score = _split(p, "created_at", since=dt.datetime(1, 1, 1))
     scored = _fit_score(
-        train, score, ["payment_provider", "currency", "payment_method"],
-        ["log_amount", "amount_missing"], LogisticRegression(maxIter=50, regParam=0.01), "label",
+        train, score, ["payment_provider", "currency", "payment_method", "city_id", "hour"],
+        ["log_amount", "amount_missing"], LogisticRegression(maxIter=50, regParam=0.2), "label",
     )
     return scored.select("payment_id", vector_to_array("probability")[1].alias("failure_probability"))
 

@@ -48,17 +48,3 @@ def latest_per_key(
     order = [_desc(c) for c in list(order_by) + list(tie_break)]
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn(_RANK, F.row_number().over(w)).where(F.col(_RANK) == 1).drop(_RANK)
-
-
-def latest_value_per_key(
-    df: DataFrame, keys: str | Sequence[str], order_by: Sequence[str], values: Sequence[str]
-) -> DataFrame:
-    """Aggregate form of ``latest_per_key`` for a few value columns.
-
-    ``max`` over a struct whose leading fields are the ordering columns picks
-    the newest row (NULL sorts lowest, so NULL last in descending order) and
-    is partially aggregated before the shuffle.
-    """
-    keys = [keys] if isinstance(keys, str) else list(keys)
-    packed = F.max(F.struct(*[F.col(c) for c in list(order_by) + list(values)])).alias("__v")
-    return df.groupBy(*keys).agg(packed).select(*keys, *[F.col(f"__v.{c}").alias(c) for c in list(order_by) + list(values)])

@@ -17,6 +17,7 @@ from farebox.operators.quality import accepted_values, not_null, relationships,
 from farebox.operators.sets import union_all
 from farebox.plans.checks import ACCEPTED, KEYED_TABLES, NOT_NULL, RELATIONSHIPS
 from farebox.plans.intermediate import EXTREME_SURGE, trip_duration_minutes
+from farebox.plans.marts import calendar
 from farebox.plans.models import Models
 from farebox.plans.staging import TRIP_ORDER, conform_trips
 from farebox.session import scratch_path
@@ -32,13 +33,12 @@ def source_scan(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def date_spine(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """One row per day across the span of trip requests, ends included."""
+    """Calendar of the days from the first trip request to the last, ends included."""
     Models(spark, raw_dir)
     span = read_raw(spark, raw_dir, "trips_raw").agg(
         F.min(F.to_date("requested_at")).alias("lo"), F.max(F.to_date("requested_at")).alias("hi")
     )
-    days = span.select(F.explode(F.sequence("lo", "hi")).alias("date"))
-    return days
+    return calendar(span.select(F.explode(F.sequence("lo", "hi")).alias("date")))
 
 
 def publish_view(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -48,9 +48,9 @@ def publish_view(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def publish_table(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Write the city dimension under a trimmed namespace and read it back."""
-    path = publish_table_op(Models(spark, raw_dir).dim_city, "dim_city", scratch_path(spark, "tables"), " marts ".strip())
-    return spark.read.parquet(path)
+    """Write the city dimension under a namespace with stray blanks and read it back by name."""
+    publish_table_op(Models(spark, raw_dir).dim_city, "dim_city", scratch_path(spark, "tables"), " building_blocks ")
+    return spark.table("building_blocks.dim_city")
 
 
 def drop_null_keys(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from farebox.plans.checks import ACCEPTED, KEYED_TABLES, NOT_NULL, RELATIONSHIPS
-from farebox.plans.sql import D38, _TIE_BREAK, _trim, with_models
+from farebox.plans.sql import CALENDAR_SQL, D38, _TIE_BREAK, _trim, with_models
 
 _ALL = (
     "stg_cities", "stg_drivers", "stg_driver_status_events", "stg_riders", "stg_trips",
@@ -13,11 +13,11 @@ _ALL = (
 
 SOURCE_SCAN_SQL = "SELECT * FROM trips_raw"
 
-DATE_SPINE_SQL = """
+DATE_SPINE_SQL = CALENDAR_SQL.format(days="""
 SELECT CAST(unnest(generate_series(min(CAST(requested_at AT TIME ZONE 'UTC' AS DATE)),
-                                   max(CAST(requested_at AT TIME ZONE 'UTC' AS DATE)), INTERVAL 1 DAY)) AS DATE) AS date
+                                   max(CAST(requested_at AT TIME ZONE 'UTC' AS DATE)), INTERVAL 1 DAY)) AS DATE) AS d
 FROM trips_raw
-"""
+""")
 
 PUBLISH_VIEW_SQL = with_models("SELECT * FROM stg_trips", "stg_trips")
 PUBLISH_TABLE_SQL = with_models("SELECT * FROM dim_city", "dim_city")

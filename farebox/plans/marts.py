@@ -47,11 +47,16 @@ def date_spine(spark: SparkSession, start: dt.date, end: dt.date) -> DataFrame:
 
 
 def dim_date(spark: SparkSession, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END) -> DataFrame:
-    """Calendar dimension. ``year`` is the calendar year while the week is
-    the ISO week, so 2021-01-01 is year 2021, week 53. Sunday is day 1 and
-    Saturday day 7; those two make the weekend."""
+    """Calendar dimension over a fixed span of days."""
+    return calendar(date_spine(spark, start, end))
+
+
+def calendar(days: DataFrame) -> DataFrame:
+    """Calendar columns of each ``date``. ``year`` is the calendar year while
+    the week is the ISO week, so 2021-01-01 is year 2021, week 53. Sunday is
+    day 1 and Saturday day 7; those two make the weekend."""
     d = F.col("date")
-    return date_spine(spark, start, end).select(
+    return days.select(
         date_key(d).alias("date_key"),
         d.alias("date"),
         F.year(d).cast("long").alias("year"),

@@ -369,7 +369,7 @@ def run_weekend_weekday_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def run_trips_star_wide(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Written as a table that replaces its old contents, then served from it."""
-    path = publish_table(trips_star_wide(Models(spark, raw_dir)), "trips_star_wide", scratch_path(spark, "reports"))
+    path = publish_table(trips_star_wide(Models(spark, raw_dir)), "trips_star_wide", scratch_path(spark, "tables"), "reports")
     return spark.read.parquet(path)
 
 

@@ -144,16 +144,21 @@ FROM stg_riders r LEFT JOIN (
 ON r.rider_id = v.rider_id
 """
 
-_DIM_DATE_BODY = """
+#: Calendar columns of the days ``d`` that ``{days}`` selects.
+CALENDAR_SQL = """
 SELECT CAST(strftime(d, '%Y%m%d') AS BIGINT) AS date_key, d AS date,
        CAST(year(d) AS BIGINT) AS year, CAST(quarter(d) AS BIGINT) AS quarter,
        CAST(month(d) AS BIGINT) AS month, strftime(d, '%B') AS month_name,
        CAST(weekofyear(d) AS BIGINT) AS week_of_year, CAST(day(d) AS BIGINT) AS day_of_month,
        CAST(dayofweek(d) + 1 AS BIGINT) AS day_of_week, strftime(d, '%A') AS day_name,
        dayofweek(d) IN (0, 6) AS is_weekend
-FROM (SELECT CAST(unnest(generate_series(DATE '2021-01-01', DATE '2030-12-31', INTERVAL 1 DAY)) AS DATE) AS d)
+FROM ({days})
 """
 
+_DIM_DATE_BODY = CALENDAR_SQL.format(
+    days="SELECT CAST(unnest(generate_series(DATE '2021-01-01', DATE '2030-12-31', INTERVAL 1 DAY)) AS DATE) AS d"
+)
+
 _FCT_TRIPS_BODY = """
 SELECT trip_id, rider_id, driver_id, city_id,
        CASE WHEN requested_at IS NULL THEN NULL ELSE

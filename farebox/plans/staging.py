@@ -151,13 +151,3 @@ def stg_payments(payments_raw: DataFrame) -> DataFrame:
     """Newest payment by ``created_at``, then extraction time, so a pending
     copy extracted after the settled one wins."""
     return conform_payments(_stage(payments_raw, "payments_raw", PAYMENT_ORDER))
-
-
-STAGING = {
-    "stg_cities": ("cities_raw", stg_cities),
-    "stg_drivers": ("drivers_raw", stg_drivers),
-    "stg_driver_status_events": ("driver_status_events_raw", stg_driver_status_events),
-    "stg_riders": ("riders_raw", stg_riders),
-    "stg_trips": ("trips_raw", stg_trips),
-    "stg_payments": ("payments_raw", stg_payments),
-}

@@ -16,6 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from farebox.sources.raw import LOAD_TIME, land
 
 
+DEFAULT_NAMESPACE = "marts"
+
+
 def resolve_namespace(custom: str | None, default: str) -> str:
     """The layer namespace: the given name trimmed, else the default."""
     if custom is None:
@@ -35,18 +38,25 @@ def table_path(root: str, name: str, namespace: str | None = None) -> str:
 
 
 def publish_table(
-    df: DataFrame,
-    name: str,
-    root: str,
-    namespace: str | None = None,
-    partition_by: list[str] | None = None,
+    df: DataFrame, name: str, root: str, namespace: str | None = None, default: str = DEFAULT_NAMESPACE
 ) -> str:
-    """Write a mart as Parquet, replacing earlier contents. Returns its path."""
+    """Write a mart as Parquet, replacing earlier contents, and register it.
+
+    Afterwards ``spark.table("<namespace>.<name>")`` reads it. A table already
+    registered under that name is pointed at the new files; files that it had
+    elsewhere stay. Returns the path.
+    """
+    spark = df.sparkSession
+    namespace = resolve_namespace(namespace, default)
     path = table_path(root, name, namespace)
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    df.write.mode("overwrite").parquet(path)
+    table = f"`{namespace}`.`{name}`"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
+    if spark.catalog.tableExists(table):
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(table)
+    else:
+        spark.catalog.createTable(table, path=path, source="parquet")
     return path
 
 

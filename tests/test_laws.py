@@ -79,6 +79,11 @@ def test_rebuild_writes_identical_marts_and_trims_namespace(spark, sf001):
         assert normalize(spark_rows(spark.read.parquet(mart_path(target, n, " marts_x ")))) == snap[n], n
     assert set(first) == {"dim_city", "dim_driver", "dim_rider", "dim_date", "fct_trips"}
     assert first["dim_date"] == 3652
+    assert spark.table("marts_x.fct_trips").count() == first["fct_trips"]
+    elsewhere = tempfile.mkdtemp(prefix="farebox-test-marts-")
+    build_marts(Models(spark, sf001), elsewhere, namespace="marts_x").collect()
+    assert elsewhere in spark.table("marts_x.fct_trips").inputFiles()[0]
+    assert os.listdir(os.path.join(target, "marts_x", "fct_trips"))
     assert spark.table("stg_trips").count() == Models(spark, sf001).stg_trips.count()
 
 

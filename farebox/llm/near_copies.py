@@ -101,10 +101,9 @@ def _hub_links(rows: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, int
         rest = rest[~alike]
 
 
-def _neighbours(least: float, sure: float):
+def _neighbours(least: float):
     """Candidates among rows that are sorted by order and signature: pairs with
-    at least the share ``least`` of equal hashes. From ``sure`` on, a pair is
-    certain enough to be above the threshold."""
+    at least the share ``least`` of equal hashes."""
 
     def find(nodes: np.ndarray, orders: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, ...]:
         cut = (orders[1:] != orders[:-1]) | (rows[1:, :DEPTH] != rows[:-1, :DEPTH]).any(axis=1)
@@ -127,16 +126,12 @@ def _neighbours(least: float, sure: float):
         keep[best] |= place < KEPT
         i, j, same = i[keep], j[keep], same[keep]
         starts = np.concatenate([[0], np.cumsum(crowd)])
-        found, settled = [(i, j, same)], np.zeros(len(nodes), bool)
+        found = [(i, j, same)]
         for r in np.flatnonzero(crowd > NEIGHBOURS):
             own = rows[starts[r] : starts[r + 1]]
             for members, hub in _hub_links(own, least):
                 like_hub = (own[members] == own[hub]).mean(axis=1)
                 found.append((members + starts[r], np.full(len(members), hub + starts[r]), like_hub))
-                settled[members[like_hub >= sure] + starts[r]] = True
-        # A pair that surely both resemble a hub is joined by it and needs no link of its own.
-        needed = ~(settled[i] & settled[j])
-        found[0] = (i[needed], j[needed], same[needed])
         i, j, same = map(np.concatenate, zip(*found))
         return i, j, same
 
@@ -238,7 +233,7 @@ def near_copies(
     share = threshold / 100
     least = share - MARGIN * (share * (1 - share) / HASHES) ** 0.5
     candidates = materialize(
-        sorted_rows.mapInArrow(_neighbours(least, (1 + share) / 2), "a long, b long, alike float")
+        sorted_rows.mapInArrow(_neighbours(least), "a long, b long, alike float")
         .groupBy("a", "b")
         .agg(F.max("alike").alias("alike"))
     )

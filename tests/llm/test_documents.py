@@ -8,6 +8,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -63,6 +64,20 @@ def test_near_copies_match_all_pairs(docs, words):
     assert len(got) == len(rows)
 
 
+def test_texts_alike_stay_a_pair_when_both_resemble_a_typical_one():
+    rng = np.random.default_rng(4)
+    rows = np.tile(rng.integers(0, 60000, near_copies.HASHES), (60, 1))
+    for row in rows[1:]:
+        row[rng.choice(np.arange(8, 64), 5, replace=False)] = rng.integers(0, 60000, 5)
+    rows[31] = rows[30]
+    rows = rows[np.lexsort(rows.T[::-1])]
+    twin = int(np.flatnonzero((rows[1:] == rows[:-1]).all(axis=1))[0])
+    columns = [pa.array(range(60)), pa.array([0] * 60), pa.array([r.astype(">u2").tobytes() for r in rows])]
+    batch = pa.RecordBatch.from_arrays(columns, ["node", "order", "row"])
+    found = [pair for b in near_copies._neighbours(0.6)([batch]) for pair in zip(*(c.to_pylist() for c in b.columns[:2]))]
+    assert (twin, twin + 1) in found
+
+
 def test_without_near_copies_keeps_one_of_each_group_and_the_columns(docs, empty):
     kept = near_copies.without_near_copies(docs)
     groups = near_copies.near_copies(docs).where("doc_id is not null and n_shingles > 0")

@@ -17,8 +17,10 @@ from farebox.session import configure, materialize, ship_package
 #: Sorted orders of the signatures, and hashes that two texts must share at the start of one to be compared there.
 ORDERS, DEPTH = 16, 4
 HASHES = ORDERS * DEPTH
-#: Following rows of an order that a row is compared with, and how many of them it keeps in a crowded region.
-NEIGHBOURS, KEPT = 32, 3
+#: Following rows of an order that a row is compared with.
+NEIGHBOURS = 32
+#: Rows that make a region crowded. The first search takes only each row's nearest neighbour there; later ones take all.
+CROWD = NEIGHBOURS // 2
 #: Below this share of equal hashes, a pair of texts at the threshold is 4.5 standard deviations away.
 MARGIN = 4.5
 
@@ -101,37 +103,50 @@ def _hub_links(rows: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, int
         rest = rest[~alike]
 
 
-def _neighbours(least: float):
-    """Candidates among rows that are sorted by order and signature: pairs with
-    at least the share ``least`` of equal hashes."""
+def _central_links(rows: np.ndarray, groups: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of a crowded region that resemble one of its most typical rows, of
+    another component. A text far from the others has its links there, if any."""
+    some = rows[:: len(rows) // 512 + 1]
+    usual = np.array([values[counts.argmax()] for values, counts in (np.unique(c, return_counts=True) for c in some.T)])
+    found = [(np.empty(0, int), np.empty(0, int))]
+    for centre in np.argsort(-(rows == usual).sum(axis=1), kind="stable")[:NEIGHBOURS]:
+        i = np.flatnonzero(groups != groups[centre])
+        i = i[(rows[i] == rows[centre]).mean(axis=1) >= least]
+        found.append((i, np.full(len(i), centre)))
+    i, j = map(np.concatenate, zip(*found))
+    return i, j
 
-    def find(nodes: np.ndarray, orders: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, ...]:
+
+def _neighbours(least: float, first: bool):
+    """Candidates among rows that are sorted by order and signature: pairs of
+    different components with at least the share ``least`` of equal hashes."""
+
+    def find(nodes: np.ndarray, orders: np.ndarray, groups: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, ...]:
         cut = (orders[1:] != orders[:-1]) | (rows[1:, :DEPTH] != rows[:-1, :DEPTH]).any(axis=1)
         region = np.concatenate([[0], np.cumsum(cut)])
         crowd = np.bincount(region)
-        left, right, alike = [], [], []
+        found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
         for lag in range(1, min(NEIGHBOURS, len(nodes) - 1) + 1):
-            i = np.flatnonzero(region[lag:] == region[:-lag])
-            if not len(i):
-                break
+            i = np.flatnonzero((region[lag:] == region[:-lag]) & (groups[lag:] != groups[:-lag]))
             same = (rows[i] == rows[i + lag]).mean(axis=1)
-            i, same = i[same >= least], same[same >= least]
-            left.append(i), right.append(i + lag), alike.append(same)
-        if not left:
-            return (np.empty(0, int),) * 2 + (np.empty(0),)
-        i, j, same = map(np.concatenate, (left, right, alike))
-        keep = crowd[region[i]] <= NEIGHBOURS // 2
-        best = np.lexsort((-same, i))
-        place = np.arange(len(i)) - np.searchsorted(i[best], i[best])
-        keep[best] |= place < KEPT
-        i, j, same = i[keep], j[keep], same[keep]
-        starts = np.concatenate([[0], np.cumsum(crowd)])
+            found.append((i[same >= least], i[same >= least] + lag, same[same >= least]))
+        i, j, same = map(np.concatenate, zip(*found))
+        if first:
+            keep = crowd[region[i]] <= CROWD
+            best = np.lexsort((-same, i))
+            keep[best[np.diff(i[best], prepend=-1) > 0]] = True
+            i, j, same = i[keep], j[keep], same[keep]
         found = [(i, j, same)]
+        starts = np.concatenate([[0], np.cumsum(crowd)])
         for r in np.flatnonzero(crowd > NEIGHBOURS):
             own = rows[starts[r] : starts[r + 1]]
             for members, hub in _hub_links(own, least):
+                members = members[groups[members + starts[r]] != groups[hub + starts[r]]]
                 like_hub = (own[members] == own[hub]).mean(axis=1)
                 found.append((members + starts[r], np.full(len(members), hub + starts[r]), like_hub))
+            if not first:
+                i, j = _central_links(own, groups[starts[r] : starts[r + 1]], least)
+                found.append((i + starts[r], j + starts[r], (own[i] == own[j]).mean(axis=1)))
         i, j, same = map(np.concatenate, zip(*found))
         return i, j, same
 
@@ -141,7 +156,8 @@ def _neighbours(least: float):
             here = (
                 batch.column(0).to_numpy(),
                 batch.column(1).to_numpy(),
-                np.frombuffer(b"".join(batch.column(2).to_pylist()), ">u2").reshape(-1, HASHES).astype(np.uint16),
+                batch.column(2).to_numpy(),
+                np.frombuffer(b"".join(batch.column(3).to_pylist()), ">u2").reshape(-1, HASHES).astype(np.uint16),
             )
             if tail is not None:
                 here = tuple(map(np.concatenate, zip(tail, here)))
@@ -154,6 +170,37 @@ def _neighbours(least: float):
     return neighbours
 
 
+def _places(nodes: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:
+    """The signatures of ``nodes`` with their hashes in the sequence of this
+    turn, and the orders in which a node shares its first hashes with another
+    component, with the number of rows that share them."""
+    sequence = np.random.default_rng(turn).permutation(HASHES).tolist()
+    nodes = nodes.withColumn("signature", F.concat(*(F.substring("signature", 2 * k + 1, 2) for k in sequence)))
+    heads = F.transform(F.sequence(F.lit(0), F.lit(ORDERS - 1)),
+                        lambda k: F.xxhash64(k, F.substring("signature", 2 * DEPTH * k + 1, 2 * DEPTH)))
+    placed = nodes.select("node", "component", F.posexplode(heads).alias("order", "head"))
+    shared = placed.groupBy("head").agg(
+        F.count(F.lit(1)).alias("n"), F.min("component").alias("least"), F.max("component").alias("most")
+    )
+    return nodes, materialize(placed.join(shared.where("least <> most"), "head").select("node", "order", "n"))
+
+
+def _candidates(nodes: DataFrame, places: DataFrame, least: float, first: bool) -> DataFrame:
+    """Pairs of neighbours in the sorted orders, each once."""
+    turned = F.array(*(
+        F.concat(F.substring("signature", 2 * DEPTH * k + 1, 2 * HASHES), F.substring("signature", 1, 2 * DEPTH * k))
+        for k in range(ORDERS)
+    ))
+    sorted_rows = (
+        places.join(nodes, "node")
+        .select("node", "order", "component", F.get(turned, F.col("order")).alias("row"))
+        .repartitionByRange("order", "row")
+        .sortWithinPartitions("order", "row")
+    )
+    pairs = sorted_rows.mapInArrow(_neighbours(least, first), "a long, b long, alike float")
+    return materialize(pairs.groupBy("a", "b").agg(F.max("alike").alias("alike")))
+
+
 def _confirm(size: int, threshold: int):
     """Of pairs of texts, those with 100 * common >= threshold * joint shingles."""
 
@@ -189,13 +236,17 @@ def near_copies(
     compared; where many do, a row meets those that share the longest prefix
     with it, and every row of such a region is also compared with the region's
     most typical ones. So depth follows density, no group is gathered, and the
-    work per row is bounded. Sorting is by range: a group with a third of all
-    rows is spread over as many tasks as its size asks for.
+    work per row and search is bounded. Sorting is by range: a group with a
+    third of all rows is spread over as many tasks as its size asks for.
 
     *Confirmation.* Signatures only rule pairs out. Each class's most similar
     candidate is confirmed on the full shingle sets first, then every
     candidate whose ends aren't connected yet.
 
+    *Further searches.* Rows of crowded regions are searched again in new
+    orders, now for all neighbours that belong to other groups, until a search
+    adds no link. So a group holds together without a text that all resemble.
+
     Documents without words are linked with nothing. NULL texts count as
     empty. Rows that share an id and a text are one class; NULL ids join a
     group but never name it, unless it has no other.
@@ -215,29 +266,12 @@ def near_copies(
         .agg(F.min("id").alias("least_id"), F.min(F.struct("text_hash", "id")).alias("example"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    turned = F.array(*(
-        F.concat(F.substring("signature", 2 * DEPTH * k + 1, 2 * HASHES), F.substring("signature", 1, 2 * DEPTH * k))
-        for k in range(ORDERS)
-    ))
-    heads = F.transform(F.sequence(F.lit(0), F.lit(ORDERS - 1)),
-                        lambda k: F.xxhash64(k, F.substring("signature", 2 * DEPTH * k + 1, 2 * DEPTH)))
-    placed = classes.select("node", F.posexplode(heads).alias("order", "head"))
-    shared = placed.groupBy("head").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("head")
-    members = placed.join(shared, "head").select("node", "order")
-    sorted_rows = (
-        members.join(classes.select("node", "signature"), "node")
-        .select("node", "order", F.get(turned, F.col("order")).alias("row"))
-        .repartitionByRange("order", "row")
-        .sortWithinPartitions("order", "row")
-    )
     share = threshold / 100
     least = share - MARGIN * (share * (1 - share) / HASHES) ** 0.5
-    candidates = materialize(
-        sorted_rows.mapInArrow(_neighbours(least), "a long, b long, alike float")
-        .groupBy("a", "b")
-        .agg(F.max("alike").alias("alike"))
-    )
-    ends = candidates.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    nodes, places = _places(classes.select("node", "signature", F.col("node").alias("component")), 0)
+    candidates = _candidates(nodes, places, least, first=True)
+    crowded = materialize(places.where(F.col("n") > CROWD).select("node").distinct())
+    ends = candidates.select(F.explode(F.array("a", "b")).alias("node")).union(crowded).distinct()
     examples = ends.join(classes, "node").select("node", "example.*")
     texts = materialize(
         keyed.join(examples.withColumnRenamed("id", "example_id"), "text_hash")
@@ -259,7 +293,19 @@ def near_copies(
     apart = F.coalesce("in_a", "a") != F.coalesce("in_b", "b")
     open_pairs = candidates.join(first, ["a", "b"], "left_anti").join(end["a"], "a", "left").join(end["b"], "b", "left")
     second = confirmed(open_pairs.where(apart))
-    groups = components(first.union(second).where("linked"))
+    checked = first.union(second)
+    groups = components(checked.where("linked"))
+    turn, more = 0, not crowded.isEmpty()
+    while more:
+        turn += 1
+        unsettled = crowded.join(classes, "node").join(groups, "node", "left")
+        unsettled = unsettled.select("node", "signature", F.coalesce("component", "node").alias("component"))
+        candidates = _candidates(*_places(unsettled, turn), least, first=False)
+        found = confirmed(candidates.join(checked, ["a", "b"], "left_anti"))
+        checked = checked.union(found)
+        more = not found.where("linked").isEmpty()
+        if more:
+            groups = components(checked.where("linked"))
     named = classes.join(groups, "node", "left").select(
         "set_key", "least_id", F.coalesce("component", "node").alias("group")
     )

@@ -64,6 +64,21 @@ def test_near_copies_match_all_pairs(docs, words):
     assert len(got) == len(rows)
 
 
+@pytest.mark.parametrize("seed", [1, 2])
+def test_large_group_without_its_original_holds_together(spark, seed):
+    """Any two of these invented variants are linked only if they happen to differ in few places, yet all are connected."""
+    rng = random.Random(seed)
+    base = [f"w{rng.randrange(5000)}" for _ in range(200)]
+    rows = []
+    for k in range(1500):
+        words = list(base)
+        for at in rng.sample(range(200), rng.choice([5, 6, 7, 8])):
+            words[at] = f"x{rng.randrange(10**9)}"
+        rows.append((k, " ".join(words)))
+    found = near_copies.near_copies(spark.createDataFrame(rows, "doc_id long, text string"), words=2)
+    assert {r.component_id for r in found.select("component_id").distinct().collect()} == {0}
+
+
 def test_texts_alike_stay_a_pair_when_both_resemble_a_typical_one():
     rng = np.random.default_rng(4)
     rows = np.tile(rng.integers(0, 60000, near_copies.HASHES), (60, 1))
@@ -72,9 +87,9 @@ def test_texts_alike_stay_a_pair_when_both_resemble_a_typical_one():
     rows[31] = rows[30]
     rows = rows[np.lexsort(rows.T[::-1])]
     twin = int(np.flatnonzero((rows[1:] == rows[:-1]).all(axis=1))[0])
-    columns = [pa.array(range(60)), pa.array([0] * 60), pa.array([r.astype(">u2").tobytes() for r in rows])]
-    batch = pa.RecordBatch.from_arrays(columns, ["node", "order", "row"])
-    found = [pair for b in near_copies._neighbours(0.6)([batch]) for pair in zip(*(c.to_pylist() for c in b.columns[:2]))]
+    columns = [pa.array(range(60)), pa.array([0] * 60), pa.array(range(60)), pa.array([r.astype(">u2").tobytes() for r in rows])]
+    batch = pa.RecordBatch.from_arrays(columns, ["node", "order", "component", "row"])
+    found = [pair for b in near_copies._neighbours(0.6, first=True)([batch]) for pair in zip(*(c.to_pylist() for c in b.columns[:2]))]
     assert (twin, twin + 1) in found
 
 

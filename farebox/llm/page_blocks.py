@@ -18,6 +18,8 @@ INLINE = set(
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose text is never shown as part of the page.
 UNSEEN = set("head title script style noscript template svg iframe object".split())
+#: Elements that can stand in a page's head; any other start tag ends it.
+IN_HEAD = set("html base basefont bgsound link meta title noscript noframes script style template".split())
 #: A start tag of the first kind ends an open element of the second.
 CLOSES = {"li": "li", "dt": "dd", "dd": "dt", "tr": "tr", "td": "td", "th": "th", "option": "option"}
 
@@ -62,7 +64,13 @@ class BlockParser(HTMLParser):
     def _find(self, tag: str) -> int:
         return next((k for k in range(len(self.stack) - 1, -1, -1) if self.stack[k][0] == tag), -1)
 
+    def _end_head(self) -> None:
+        self.end_block()
+        self._pop_to(self._find("head"))
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.stack and self.stack[-1][0] == "head" and tag not in IN_HEAD or tag == "body" and self._find("head") >= 0:
+            self._end_head()
         if tag not in INLINE:
             self.end_block()
             if (at := self._find("p")) >= 0 and all(t in INLINE for t, _ in self.stack[at + 1 :]):
@@ -84,6 +92,8 @@ class BlockParser(HTMLParser):
             self._pop_to(at)
 
     def handle_data(self, data: str) -> None:
+        if self.stack and self.stack[-1][0] == "head" and data.strip():
+            self._end_head()
         if not self.unseen:
             self.parts.append(data)
             if self.links:

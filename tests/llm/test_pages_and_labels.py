@@ -36,6 +36,12 @@ def test_main_text_of_pages(spark, labeller):
     assert got == {1: (want, len(want)), 2: ("", 0), 3: ("", 0)}
 
 
+@pytest.mark.parametrize("after_head", ["<body><p>Sea.</p>", "<p>Sea.</p>", "<a href=x></a>Sea.", "Sea.", "</head><body>Sea."])
+def test_head_may_lack_its_end_tag(after_head):
+    page = f"<html><head>\n<meta charset=utf-8><title>No</title><style>p {{}}</style>\n{after_head}<p>Sun.</p></html>"
+    assert [b.text for b in page_blocks.page_blocks(page)] == ["Sea.", "Sun."]
+
+
 def test_archive_round_trip_and_filters(spark):
     rows = [(1, "a", "<p>é</p>"), (2, "b", "<p>é</p>"), (3, "c\r\nd", "x\r\n\r\nWARC/1.1"), (4, None, None), (5, "e", ""), (None, "f", "x")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")

@@ -16,8 +16,8 @@ from farebox.session import configure, materialize, ship_package
 
 #: Words of the short runs that choose where a window is looked up.
 ANCHOR = 6
-#: Words that a task puts into one index, unless a single anchor has more.
-SHARD = 400_000
+#: Words that a task puts into one index, and words around one anchor from which on they are dealt out by further runs.
+SHARD, CROWDED = 400_000, 20_000
 
 
 def word_numbers(text: str | None, known: WordHashes) -> np.ndarray:
@@ -25,6 +25,14 @@ def word_numbers(text: str | None, known: WordHashes) -> np.ndarray:
     return np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
 
 
+def short_runs(words: np.ndarray, size: int) -> np.ndarray:
+    """A hash of every run of ``size`` words."""
+    runs = np.zeros(len(words) - size + 1, np.uint64)
+    for k in range(size):
+        runs = mixed(runs + words[k : len(words) - size + 1 + k])
+    return runs
+
+
 def anchors(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For stretches of neighbouring windows, the short run of smallest hash that
     all of them hold: its hash, the first window and the last.
@@ -34,9 +42,7 @@ def anchors(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.
     if len(words) < window:
         return (np.empty(0, np.int64),) * 3
     size = min(ANCHOR, window)
-    runs = np.zeros(len(words) - size + 1, np.uint64)
-    for k in range(size):
-        runs = mixed(runs + words[k : len(words) - size + 1 + k])
+    runs = short_runs(words, size)
     span = window - size + 1
     at = np.concatenate([
         np.lib.stride_tricks.sliding_window_view(runs[i : i + 65536 + span - 1], span).argmin(axis=1) + i
@@ -82,6 +88,34 @@ def _passages(window: int, id_type: pa.DataType):
     return cut
 
 
+def finer_anchors(words: np.ndarray, window: int, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Like ``anchors``, but by the ``depth`` short runs of smallest hash in a window together."""
+    size = min(ANCHOR, window)
+    runs = np.lib.stride_tricks.sliding_window_view(short_runs(words, size), window - size + 1)
+    keys = np.full(len(runs), depth, np.uint64)
+    for column in np.sort(runs, axis=1)[:, :depth].T:
+        keys = mixed(keys + column)
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    return keys[first].view(np.int64), first, np.append(first[1:], len(keys)) - 1
+
+
+def _finer_passages(window: int, depth: int):
+    """Passages cut where their finer anchor changes."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, keys, starts, parts = [], [], [], []
+            for n, (start, words) in enumerate(zip(batch.column(3).to_pylist(), batch.column(4).to_pylist())):
+                found = finer_anchors(np.frombuffer(words, "<u4").astype(np.uint64), window, depth)
+                for key, i, j in zip(*(x.tolist() for x in found)):
+                    rows.append(n), keys.append(key), starts.append(start + i), parts.append(words[4 * i : 4 * (j + window)])
+            whose = pa.array(rows, pa.int64())
+            new = [pa.array(keys, pa.int64()), pa.array(starts, pa.int32()), pa.array(parts, pa.binary())]
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(whose), batch.column(1).take(whose), *new], batch.schema.names)
+
+    return cut
+
+
 def repeated_windows(passages: list[bytes], twice: list[bool], window: int) -> list[bytes]:
     """For each passage a byte per window, 1 if the window occurs at least twice.
 
@@ -163,6 +197,11 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     smallest hash is its anchor. Equal windows have the same anchor, so only
     passages around anchors that occur twice can hold repeats.
 
+    *Crowded anchors.* Where very many different passages share an anchor, such
+    as a line that many documents hold, they are dealt out anew by the two
+    smallest runs of a window, then by three and so on. Equal windows agree in
+    these too, so they still meet, and no task holds all passages of an anchor.
+
     *Index.* Such passages are dealt out by anchor; equal ones are combined
     before the shuffle, so a passage that a third of all documents share is
     searched once. A task builds compressed full-text indexes (FM-indexes over
@@ -195,8 +234,24 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .select("id", "text_hash", "body", "anchors")
         .mapInArrow(_passages(window, id_type), f"id {kind}, text_hash long, anchor long, start int, words binary")
     )
+    def combined(some: DataFrame) -> DataFrame:
+        return some.groupBy("anchor", "words").agg(F.count(F.lit(1)).alias("n"))
+
+    settled, depth = None, 1
+    while True:
+        size = F.sum(F.length("words")) / 4
+        crowded = materialize(combined(passages).groupBy("anchor").agg(size.alias("size")).where(F.col("size") > CROWDED).select("anchor"))
+        last = depth > window - min(ANCHOR, window) or crowded.isEmpty()
+        calm = passages if last else passages.join(F.broadcast(crowded), "anchor", "left_anti").select(passages.columns)
+        settled = calm if settled is None else settled.union(calm)
+        if last:
+            break
+        depth += 1
+        rest = passages.join(F.broadcast(crowded), "anchor").select(passages.columns)
+        passages = materialize(rest.mapInArrow(_finer_passages(window, depth), passages.schema))
+    passages = settled
     passage = F.xxhash64("words")
-    distinct = passages.groupBy("anchor", "words").agg(F.count(F.lit(1)).alias("n")).withColumn("passage", passage)
+    distinct = combined(passages).withColumn("passage", passage)
     found = materialize(
         distinct.repartition("anchor")
         .sortWithinPartitions("anchor")

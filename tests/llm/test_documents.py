@@ -165,6 +165,36 @@ def test_repeats_match_a_count_of_all_windows(docs, empty, window):
     assert repeated_passages.without_repeats(empty).count() == 0
 
 
+def test_passages_around_a_common_line_are_searched_in_parts(spark, monkeypatch):
+    """Invented texts that share a line amid different words; every tenth also repeats what surrounds it."""
+    rng = random.Random(3)
+    line = [f"line{k}" for k in range(12)]
+    rows = []
+    for k in range(1200):
+        around = [f"w{rng.randrange(10**6)}" for _ in range(80)]
+        if k % 10 == 1:
+            around[20:60] = rows[-1][1].split()[20:40] + rows[-1][1].split()[52:72]
+        rows.append((k, " ".join(around[:40] + line + around[40:])))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    search = repeated_passages._search
+    def watched(window):
+        def run(batches):
+            batches = list(batches)
+            most = collections.Counter()
+            for b in batches:
+                for anchor, words in zip(b.column(0).to_pylist(), b.column(1).to_pylist()):
+                    most[anchor] += len(words) // 4
+            assert max(most.values(), default=0) <= 20_000
+            yield from search(window)(iter(batches))
+        return run
+    monkeypatch.setattr(repeated_passages, "_search", watched)
+    got = {r.doc_id: r.n_removed for r in repeated_passages.without_repeats(docs).collect()}
+    split = [t.split() for _, t in rows]
+    seen = collections.Counter(tuple(w[i : i + 35]) for w in split for i in range(len(w) - 34))
+    want = {k: len({p for i in range(len(w) - 34) if seen[tuple(w[i : i + 35])] > 1 for p in range(i, i + 35)}) for k, w in enumerate(split)}
+    assert got == want and any(want.values())
+
+
 def test_piece_counts_match_greedy_cutting(docs):
     pieces = ["▁", "▁k", "▁ka", "a", "ka", "kalo", "lo", "lom", "o", "mi", "m", "i", "te", "t", "e", "r", "S", "un", "u", "kalomit"]
     def greedy(word):

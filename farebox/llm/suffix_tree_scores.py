@@ -25,7 +25,7 @@ from farebox.session import configure, scratch_path, ship_package
 #: Stands for the end of a text; no word holds a blank.
 END = b" "
 
-#: Keys and amounts asked for; the answer holds the total of each key over all slices.
+#: Sorted keys and the slice's amounts; the answer holds the total of each key over all slices.
 Question = tuple[np.ndarray, np.ndarray]
 
 
@@ -57,27 +57,31 @@ def _scored(
 ) -> Generator[Question, np.ndarray, tuple]:
     """Probabilities of one slice's ``tokens``: known, by single words, and by the tree.
 
-    ``place`` counts the tokens before each one in its text, ``learn`` marks those
+    ``place`` counts the tokens before each one in its text, up to ``depth``; ``learn`` marks those
     to learn from and ``words`` holds the hash of each number. The root gives every
     word its smoothed share. A context of one more word becomes a state if, with
     each occurrence left out in turn, it predicts the words that follow it better
     than the longest state it ends with.
     """
-    count = (yield words, np.bincount(tokens[learn], minlength=len(words)))[tokens]
-    root = (count + 0.1) / (n_tokens + 0.1 * (n_words + 1))
-    known, p, run = count > 0, root.copy(), words[tokens]
+    order = np.argsort(words)
+    totals = np.empty(len(words))  # in double precision from here on
+    totals[order] = yield words[order], np.bincount(tokens[learn], minlength=len(words))[order]
+    count, run = totals.astype(np.float32)[tokens], words[tokens]
+    known, root = count > 0, ((totals + 0.1) / (n_tokens + 0.1 * (n_words + 1)))[tokens]
+    p = root.copy()
     for length in range(1, depth + 1):
-        context, n = np.roll(run, 1), np.roll(count, 1)
-        run = _mixed(context, words[tokens])
-        at = np.flatnonzero((place >= length) & (n >= min_count))
-        count, context, n, learned = np.zeros(len(tokens)), context[at], n[at], learn[at]
-
+        at = np.flatnonzero((place >= length) & (np.roll(count, 1) >= min_count))
+        context, n, learned = run[at - 1], count[at - 1], learn[at]
+        run, count = np.zeros_like(run), np.zeros_like(count)
+        run[at] = _mixed(context, words[tokens[at]])
         runs, which = np.unique(run[at], return_inverse=True)
-        count[at] = seen = (yield runs, np.bincount(which, weights=learned, minlength=len(runs)))[which]
-        others = np.maximum(seen - 1, 0) / p[at] + parent_weight
-        gain = np.where(learned, np.log(others / (n - 1 + parent_weight)), 0)
+        count[at] = (yield runs, np.bincount(which, weights=learned, minlength=len(runs)))[which]
+
+        seen = count[at]
+        gain = np.log((np.maximum(seen - 1, 0) / p[at] + parent_weight) / (n - 1 + parent_weight))
         contexts, which = np.unique(context, return_inverse=True)
-        state = (yield contexts, np.bincount(which, weights=gain, minlength=len(contexts)))[which] > 0
+        gain = np.bincount(which, weights=np.where(learned, gain, 0), minlength=len(contexts))
+        state = (yield contexts, gain)[which] > 0
         at, seen, n = at[state], seen[state], n[state]
         p[at] = (seen + parent_weight * p[at]) / (n + parent_weight)
     return known, root, p
@@ -112,18 +116,14 @@ def _replayed(row: dict, answers: list[str], corpus: dict) -> tuple[np.ndarray,
     """Take one slice through the rounds answered so far: its next question, or its result."""
     sizes = row["sizes"]
     starts = np.cumsum(sizes) - sizes
-    place = np.arange(sizes.sum()) - np.repeat(starts, sizes)
+    place = np.minimum(np.arange(sizes.sum()) - np.repeat(starts, sizes), corpus["depth"]).astype(np.int16)
     steps = _scored(row["tokens"], place, np.repeat(~row["held_out"], sizes), row["words"], **corpus)
     try:
         keys, amounts = next(steps)
         for path in answers:
             system, path = located(f"{path}/slice={row['slice']}")
             found = pq.read_table(path, filesystem=system, columns=["part", "totals"]).sort_by("part")
-            totals = np.concatenate([part.values.to_numpy() for part in found.column("totals")] or [np.zeros(0)])
-            # Answers come in the order of the keys.
-            answer = np.empty(len(keys))
-            answer[np.argsort(keys)] = totals
-            keys, amounts = steps.send(answer)
+            keys, amounts = steps.send(found.column("totals").combine_chunks().flatten().to_numpy())
     except StopIteration as finished:
         return finished.value
     return keys, amounts
@@ -147,7 +147,7 @@ def _add_up(table: pa.Table) -> pa.Table:
     keys, where = np.unique(lists.flatten().to_numpy(), return_inverse=True)
     totals = np.bincount(where, weights=table.column("amounts").combine_chunks().flatten().to_numpy(), minlength=len(keys))
     ends = np.append(0, np.cumsum(lists.value_lengths().to_numpy()))
-    answers = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(totals[where], pa.float64()))
+    answers = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(totals[where].astype(np.float32)))
     positive = pa.array([int((totals > 0).sum())] * len(table), pa.int64())
     return pa.Table.from_arrays([table.column("slice"), table.column("part"), answers, positive], ["slice", "part", "totals", "positive"])
 
@@ -158,15 +158,14 @@ def _answered(slices: DataFrame, answers: list[str], corpus: dict, parts: int) -
 
     def ask(row: dict) -> pa.RecordBatch:
         keys, amounts = _replayed(row, answers, corpus)
-        order = np.argsort(keys)
-        offsets = pa.array([0, *np.searchsorted(keys[order], bounds), len(keys)], pa.int32())
-        lists = [pa.ListArray.from_arrays(offsets, pa.array(v[order])) for v in (keys, amounts.astype(np.float32))]
+        offsets = pa.array([0, *np.searchsorted(keys, bounds), len(keys)], pa.int32())
+        lists = [pa.ListArray.from_arrays(offsets, pa.array(values)) for values in (keys, amounts.astype(np.float32))]
         ids = [pa.array([row["slice"]] * parts, pa.int64()), pa.array(range(parts), pa.int32())]
         return pa.RecordBatch.from_arrays([*ids, *lists], ["slice", "part", "keys", "amounts"])
 
     path = scratch_path(slices.sparkSession, "totals")
     asked = slices.mapInArrow(_each_slice(ask), "slice long, part int, keys array<long>, amounts array<float>")
-    totals = asked.groupBy("part").applyInArrow(_add_up, "slice long, part int, totals array<double>, positive long")
+    totals = asked.groupBy("part").applyInArrow(_add_up, "slice long, part int, totals array<float>, positive long")
     totals.repartition("slice").write.mode("overwrite").partitionBy("slice").parquet(path)
     return path
 
@@ -179,7 +178,7 @@ def suffix_tree_scores(
     depth: int = 2,
     min_count: int = 4,
     parent_weight: float = 5.0,
-    slice_bytes: int = 16 << 20,
+    slice_bytes: int = 12 << 20,
 ) -> DataFrame:
     """Score every text with a suffix tree learnt from those that ``held_out`` leaves in.
 

@@ -141,12 +141,31 @@ def _each_slice(work: Callable[[dict], pa.RecordBatch]) -> Callable:
     return run
 
 
+#: Bytes of a key within its part. Parts hold about a million keys at any size of
+#: the corpus, so two of them hardly ever fall together.
+KEY_BYTES = 6
+
+
+def _dealt(keys: np.ndarray, parts: int) -> tuple[np.ndarray, pa.Array]:
+    """Where each of ``parts`` equal ranges begins in the sorted ``keys``, and its keys as bytes."""
+    lower = np.array([(k << 64) // parts - (1 << 63) for k in range(parts)], np.int64)
+    offsets = np.append(np.searchsorted(keys, lower), len(keys)).astype(np.int32)
+    within = keys.view(np.uint64) - np.repeat(lower, np.diff(offsets)).view(np.uint64)
+    within >>= np.uint64(max(0, 65 - 8 * KEY_BYTES - parts.bit_length()))
+    packed = within.view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES].tobytes()
+    buffers = [None, pa.py_buffer(offsets * KEY_BYTES), pa.py_buffer(packed)]
+    return offsets, pa.Array.from_buffers(pa.binary(), parts, buffers)
+
+
 def _add_up(table: pa.Table) -> pa.Table:
     """Total of every key over all slices that ask for it, and the number of keys above 0."""
-    lists = table.column("keys").combine_chunks()
-    keys, where = np.unique(lists.flatten().to_numpy(), return_inverse=True)
-    totals = np.bincount(where, weights=table.column("amounts").combine_chunks().flatten().to_numpy(), minlength=len(keys))
-    ends = np.append(0, np.cumsum(lists.value_lengths().to_numpy()))
+    packed = np.frombuffer(b"".join(table.column("keys").to_pylist()), np.uint8).reshape(-1, KEY_BYTES)
+    keys = np.zeros((len(packed), 8), np.uint8)
+    keys[:, :KEY_BYTES] = packed
+    keys, where = np.unique(keys.view(np.uint64).ravel(), return_inverse=True)
+    amounts = table.column("amounts").combine_chunks()
+    totals = np.bincount(where, weights=amounts.flatten().to_numpy(), minlength=len(keys))
+    ends = np.append(0, np.cumsum(amounts.value_lengths().to_numpy()))
     answers = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(totals[where].astype(np.float32)))
     positive = pa.array([int((totals > 0).sum())] * len(table), pa.int64())
     return pa.Table.from_arrays([table.column("slice"), table.column("part"), answers, positive], ["slice", "part", "totals", "positive"])
@@ -154,17 +173,16 @@ def _add_up(table: pa.Table) -> pa.Table:
 
 def _answered(slices: DataFrame, answers: list[str], corpus: dict, parts: int) -> str:
     """Ask the next question of every slice and store the answers by slice."""
-    bounds = np.array([(k << 64) // parts - (1 << 63) for k in range(1, parts)], np.int64)
 
     def ask(row: dict) -> pa.RecordBatch:
         keys, amounts = _replayed(row, answers, corpus)
-        offsets = pa.array([0, *np.searchsorted(keys, bounds), len(keys)], pa.int32())
-        lists = [pa.ListArray.from_arrays(offsets, pa.array(values)) for values in (keys, amounts.astype(np.float32))]
+        offsets, packed = _dealt(keys, parts)
+        lists = [packed, pa.ListArray.from_arrays(pa.array(offsets), pa.array(amounts.astype(np.float32)))]
         ids = [pa.array([row["slice"]] * parts, pa.int64()), pa.array(range(parts), pa.int32())]
         return pa.RecordBatch.from_arrays([*ids, *lists], ["slice", "part", "keys", "amounts"])
 
     path = scratch_path(slices.sparkSession, "totals")
-    asked = slices.mapInArrow(_each_slice(ask), "slice long, part int, keys array<long>, amounts array<float>")
+    asked = slices.mapInArrow(_each_slice(ask), "slice long, part int, keys binary, amounts array<float>")
     totals = asked.groupBy("part").applyInArrow(_add_up, "slice long, part int, totals array<float>, positive long")
     totals.repartition("slice").write.mode("overwrite").partitionBy("slice").parquet(path)
     return path
@@ -178,7 +196,7 @@ def suffix_tree_scores(
     depth: int = 2,
     min_count: int = 4,
     parent_weight: float = 5.0,
-    slice_bytes: int = 12 << 20,
+    slice_bytes: int = 6 << 20,
 ) -> DataFrame:
     """Score every text with a suffix tree learnt from those that ``held_out`` leaves in.
 

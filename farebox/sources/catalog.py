@@ -1,15 +1,16 @@
 """Publishing models: named views for staging and intermediate layers,
 Parquet tables for the marts, and appends for raw landing.
 
-A mart is written with ``mode("overwrite")`` so a rebuild replaces its old
-contents; rerunning on unchanged input writes identical rows. A Parquet
-overwrite is not atomic, so readers should not query a mart while it is
-being rebuilt.
+A table's rows are never written over. Every build goes to a folder of its
+own, and the table's name moves there once the build is complete, so readers
+see the old rows or the new ones and a stop midway changes nothing. Folders
+of earlier builds stay; remove them when no reader needs them.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,26 +38,40 @@ def table_path(root: str, name: str, namespace: str | None = None) -> str:
     return f"{root}/{namespace}/{name}" if namespace else f"{root}/{name}"
 
 
-def publish_table(
-    df: DataFrame, name: str, root: str, namespace: str | None = None, default: str = DEFAULT_NAMESPACE
-) -> str:
-    """Write a mart as Parquet, replacing earlier contents, and register it.
+def write_version(df: DataFrame, name: str, root: str, namespace: str | None = None) -> str:
+    """Write a complete new build of a table beside the earlier ones; returns its folder."""
+    path = f"{table_path(root, name, namespace)}/{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return path
 
-    Afterwards ``spark.table("<namespace>.<name>")`` reads it. A table already
-    registered under that name is pointed at the new files; files that it had
-    elsewhere stay. Returns the path.
+
+def point_table(spark: SparkSession, namespace: str, name: str, path: str) -> None:
+    """Let ``<namespace>.<name>`` read the Parquet files at ``path``.
+
+    Moving an existing name is one change in the catalog. Only a build with
+    other columns registers the name anew; the files are never touched.
     """
-    spark = df.sparkSession
-    namespace = resolve_namespace(namespace, default)
-    path = table_path(root, name, namespace)
-    df.write.mode("overwrite").parquet(path)
     table = f"`{namespace}`.`{name}`"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
-    if spark.catalog.tableExists(table):
+    if spark.catalog.tableExists(table) and spark.table(table).schema == spark.read.parquet(path).schema:
         spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
         spark.catalog.refreshTable(table)
-    else:
-        spark.catalog.createTable(table, path=path, source="parquet")
+        return
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.catalog.createTable(table, path=path, source="parquet")
+
+
+def publish_table(
+    df: DataFrame, name: str, root: str, namespace: str | None = None, default: str = DEFAULT_NAMESPACE
+) -> str:
+    """Write a mart as Parquet and let its name read the new rows.
+
+    Afterwards ``spark.table("<namespace>.<name>")`` reads them. Returns the
+    folder of this build.
+    """
+    namespace = resolve_namespace(namespace, default)
+    path = write_version(df, name, root, namespace)
+    point_table(df.sparkSession, namespace, name, path)
     return path
 
 
@@ -84,4 +99,4 @@ def land_into(
     return spark.read.option("recursiveFileLookup", "true").parquet(raw_path).select(*existing.columns)
 
 
-__all__ = ["LOAD_TIME", "publish_table", "publish_view", "resolve_namespace", "table_path", "land_into"]
+__all__ = ["LOAD_TIME", "point_table", "publish_table", "publish_view", "resolve_namespace", "table_path", "land_into", "write_version"]

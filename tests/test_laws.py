@@ -6,7 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from farebox.plans.build import build_marts, mart_path
+from farebox.plans.build import build_marts
 from farebox.plans.history import driver_scd2_history, driver_versions, merge_driver_versions, scd2_from_versions
 from farebox.plans.models import Models
 from farebox.sources.catalog import land_into
@@ -71,12 +71,12 @@ def test_lifetime_totals_add_up_with_clean_references(spark, sf001):
 def test_rebuild_writes_identical_marts_and_trims_namespace(spark, sf001):
     target = tempfile.mkdtemp(prefix="farebox-test-marts-")
     first = {r.mart_name: r.row_count for r in build_marts(Models(spark, sf001), target, namespace=" marts_x ").collect()}
-    snap = {n: normalize(spark_rows(spark.read.parquet(mart_path(target, n, " marts_x ")))) for n in first}
+    snap = {n: normalize(spark_rows(spark.table(f"marts_x.{n}"))) for n in first}
     assert os.path.isdir(os.path.join(target, "marts_x", "fct_trips"))
     second = {r.mart_name: r.row_count for r in build_marts(Models(spark, sf001), target, namespace=" marts_x ").collect()}
     assert first == second
     for n in first:
-        assert normalize(spark_rows(spark.read.parquet(mart_path(target, n, " marts_x ")))) == snap[n], n
+        assert normalize(spark_rows(spark.table(f"marts_x.{n}"))) == snap[n], n
     assert set(first) == {"dim_city", "dim_driver", "dim_rider", "dim_date", "fct_trips"}
     assert first["dim_date"] == 3652
     assert spark.table("marts_x.fct_trips").count() == first["fct_trips"]

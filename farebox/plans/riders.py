@@ -9,13 +9,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farebox.functions.money import EXACT
-from farebox.functions.time import month_index, month_key, utc_date
+from farebox.functions.time import epoch_micros, month_index, month_key, utc_date, utc_instant
 from farebox.operators.joins import with_totals
+from farebox.operators.ordered import previous_in_order
+from farebox.operators.quantiles import exact_quantiles
 from farebox.operators.ranking import global_position, top_k
 from farebox.plans.models import Models
 from farebox.plans.revenue import COMPLETED, ZERO, _zsum
 from farebox.session import materialize
 
+CHURN_AS_OF = dt.datetime(2026, 7, 1)
+DAY = 86_400_000_000  # microseconds
+
 
 def top_riders_by_value(dim_rider: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` riders with the highest lifetime value (ties by rider id)."""
@@ -153,6 +158,38 @@ def driver_rider_repeat_pairs(fct: DataFrame, min_trips: int = 5) -> DataFrame:
     )
 
 
+def rider_churn_candidates(fct: DataFrame, dim_rider: DataFrame, as_of=CHURN_AS_OF, factor: float = 2) -> DataFrame:
+    """Riders who have been away for more than ``factor`` times their usual gap.
+
+    Counts completed trips requested up to ``as_of``, for riders with at least
+    three. The usual gap is the median of the times between consecutive
+    requests. Gaps are found and ranked in pieces, so a corporate rider with a
+    large share of all trips doesn't fill one task.
+    """
+    end = utc_instant(as_of)
+    trips = fct.where(COMPLETED() & F.col("rider_id").isNotNull() & (F.col("requested_at") <= end))
+    trips = previous_in_order(trips.select("rider_id", "requested_at", "trip_id"), "rider_id", "requested_at", "trip_id", [])
+    gaps = materialize(
+        trips.select("rider_id", "requested_at", (F.unix_micros("requested_at") - F.unix_micros("prev_requested_at")).alias("gap"))
+    )
+    usual = exact_quantiles(gaps, ["rider_id"], "gap", [50], DAY, "gaps").where("gaps >= 2")
+    last = gaps.groupBy("rider_id").agg(F.count(F.lit(1)).alias("completed_trips"), F.max("requested_at").alias("last_trip_at"))
+    away = F.unix_micros(end) - F.unix_micros("last_trip_at")
+    return (
+        dim_rider.join(last, "rider_id")
+        .join(usual, "rider_id")
+        .where(away > F.col("p50") * factor)
+        .select(
+            "rider_id",
+            "rider_lifetime_value",
+            "completed_trips",
+            "last_trip_at",
+            F.expr(f"({epoch_micros(as_of)} - unix_micros(last_trip_at)) div {DAY}").alias("days_since_last_trip"),
+            (F.col("p50") / F.lit(float(DAY))).alias("usual_gap_days"),
+        )
+    )
+
+
 def run_top_riders_by_value(spark: SparkSession, raw_dir: str) -> DataFrame:
     return top_riders_by_value(Models(spark, raw_dir).dim_rider)
 
@@ -180,3 +217,8 @@ def run_referral_effect(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def run_driver_rider_repeat_pairs(spark: SparkSession, raw_dir: str) -> DataFrame:
     return driver_rider_repeat_pairs(Models(spark, raw_dir).fct_trips)
+
+
+def run_rider_churn_candidates(spark: SparkSession, raw_dir: str) -> DataFrame:
+    models = Models(spark, raw_dir)
+    return rider_churn_candidates(models.fct_trips, models.dim_rider)

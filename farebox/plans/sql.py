@@ -31,11 +31,11 @@ _TIE_BREAK = {
 }
 
 
-def _latest(table: str, key: str, order: str) -> str:
-    order = ", ".join([order] + [f"{c} DESC NULLS LAST" for c in _TIE_BREAK[table]])
+def _latest(table: str, key: str, order: str, ties: str | None = None) -> str:
+    order = ", ".join([order] + [f"{c} DESC NULLS LAST" for c in _TIE_BREAK[ties or table]])
     return (
         f"(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {order}) AS rn "
-        f"FROM {table} WHERE {key} IS NOT NULL) WHERE rn = 1)"
+        f"FROM {table} WHERE {key.split(',')[0]} IS NOT NULL) WHERE rn = 1)"
     )
 
 

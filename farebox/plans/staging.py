@@ -13,6 +13,8 @@ which is also the join key downstream, so later joins reuse the shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,13 +24,18 @@ from farebox.operators.dedup import drop_null_keys, latest_per_key
 from farebox.sources.raw import LOAD_TIME, RAW_TABLES, require_columns
 
 
-def _stage(raw: DataFrame, table: str, order_by: list[str]) -> DataFrame:
-    require_columns(raw, RAW_TABLES[table] + (LOAD_TIME,), table)
+def newest(raw: DataFrame, table: str, order_by: list[str], also: Sequence[str] = ()) -> DataFrame:
+    """The newest raw row of each key; with ``also``, of each key and these columns."""
     key = RAW_TABLES[table][0]
     # Rows tied on the ordering are usually exact repeats; breaking the
     # remaining ties on the other raw columns makes reruns reproducible.
     rest = [c for c in RAW_TABLES[table][1:] if c not in order_by]
-    return latest_per_key(drop_null_keys(raw, key), key, order_by, tie_break=rest)
+    return latest_per_key(drop_null_keys(raw, key), [key, *also], order_by, tie_break=rest)
+
+
+def _stage(raw: DataFrame, table: str, order_by: list[str]) -> DataFrame:
+    require_columns(raw, RAW_TABLES[table] + (LOAD_TIME,), table)
+    return newest(raw, table, order_by)
 
 
 def stg_cities(cities_raw: DataFrame) -> DataFrame:
@@ -95,8 +102,8 @@ TRIP_COLUMNS = [
 ]
 
 
-def conform_trips(df: DataFrame) -> DataFrame:
-    """Typed and cleaned trip columns of already deduplicated raw rows.
+def conform_trips(df: DataFrame, *also: str) -> DataFrame:
+    """Typed and cleaned trip columns of already deduplicated raw rows, and those in ``also``.
 
     A trip's ``vehicle_id`` is kept untrimmed, unlike the driver's.
     """
@@ -118,6 +125,7 @@ def conform_trips(df: DataFrame) -> DataFrame:
         F.col("created_at").cast("timestamp").alias("created_at"),
         F.col("updated_at").cast("timestamp").alias("updated_at"),
         F.col(LOAD_TIME).cast("timestamp").alias("ingested_at"),
+        *also,
     )
 
 
@@ -132,8 +140,8 @@ def stg_trips(trips_raw: DataFrame) -> DataFrame:
 PAYMENT_ORDER = ["created_at", LOAD_TIME]
 
 
-def conform_payments(df: DataFrame) -> DataFrame:
-    """Typed and cleaned payment columns of already deduplicated raw rows."""
+def conform_payments(df: DataFrame, *also: str) -> DataFrame:
+    """Typed and cleaned payment columns of already deduplicated raw rows, and those in ``also``."""
     return df.select(
         F.col("payment_id").cast("long").alias("payment_id"),
         F.col("trip_id").cast("long").alias("trip_id"),
@@ -144,6 +152,7 @@ def conform_payments(df: DataFrame) -> DataFrame:
         lower_trim("payment_provider").alias("payment_provider"),
         F.col("created_at").cast("timestamp").alias("created_at"),
         F.col(LOAD_TIME).cast("timestamp").alias("ingested_at"),
+        *also,
     )
 
 

@@ -11,7 +11,7 @@ import duckdb
 
 RAW = [
     "cities_raw", "drivers_raw", "driver_status_events_raw", "riders_raw", "trips_raw",
-    "payments_raw",
+    "payments_raw", "fx_rates",
 ]
 
 

@@ -18,7 +18,7 @@ def city_demand_forecast(
     stg_trips: DataFrame,
     start: dt.datetime = FORECAST_START,
     days: int = 28,
-    half_life_days: float = 28.0,
+    half_life_days: float = 14.0,
     shared_trips: float = 1500.0,
 ) -> DataFrame:
     """Requests to expect in each city and each of the ``days`` * 24 hours from ``start``.

@@ -3,7 +3,7 @@ churn, converted revenue and copies of raw rows."""
 
 from __future__ import annotations
 
-from farebox.plans.report_sql import _day, _month
+from farebox.plans.report_sql import DRIVER_SCD2_HISTORY_SQL, _day, _month
 from farebox.plans.sql import D38, _latest, _trim, with_models
 from farebox.sources.raw import LOAD_TIME, RAW_TABLES
 
@@ -70,6 +70,53 @@ FROM paid GROUP BY 1, 2
 """, "stg_trips", "stg_payments")
 
 
+UNRECORDED_DRIVING_SQL = with_models(f"""
+WITH events AS (SELECT *, lead(event_timestamp) OVER (PARTITION BY driver_id ORDER BY event_timestamp, event_id) AS until
+                FROM stg_driver_status_events WHERE driver_id IS NOT NULL AND event_timestamp IS NOT NULL AND driver_status IS NOT NULL),
+reported AS (SELECT driver_id, event_timestamp AS a, until AS b FROM events WHERE driver_status IN ('on_trip', 'on trip')
+             AND until > event_timestamp AND epoch_us(until) - epoch_us(event_timestamp) <= 7200000000),
+recorded AS (SELECT driver_id, picked_up_at AS a, dropped_off_at AS b FROM stg_trips WHERE dropped_off_at > picked_up_at),
+points AS (SELECT driver_id, unnest([a, b]) AS t FROM reported UNION SELECT driver_id, unnest([a, b]) FROM recorded),
+pieces AS (SELECT driver_id, t, lead(t) OVER (PARTITION BY driver_id ORDER BY t) AS u FROM points),
+bare AS (SELECT p.* FROM pieces p SEMI JOIN reported r ON r.driver_id = p.driver_id AND r.a <= p.t AND r.b > p.t),
+kept AS (SELECT b.* FROM bare b ANTI JOIN recorded r ON r.driver_id = b.driver_id AND r.a <= b.t AND r.b > b.t),
+parts AS (SELECT *, sum(gap) OVER (PARTITION BY driver_id ORDER BY t) AS period FROM (
+          SELECT *, CASE WHEN lag(u) OVER (PARTITION BY driver_id ORDER BY t) = t THEN 0 ELSE 1 END AS gap FROM kept))
+SELECT driver_id, min(t) AS period_start, max(u) AS period_end, {_MINUTES.format(a='min(t)', b='max(u)')} AS minutes
+FROM parts GROUP BY driver_id, period
+""", "stg_driver_status_events", "stg_trips")
+
+SUSPENDED_DRIVER_TRIPS_SQL = with_models(f"""
+WITH history AS ({DRIVER_SCD2_HISTORY_SQL}),
+runs AS (SELECT *, sum(new) OVER (PARTITION BY driver_id ORDER BY valid_from) AS run FROM (
+         SELECT *, CASE WHEN lag(driver_status) OVER (PARTITION BY driver_id ORDER BY valid_from) = driver_status THEN 0 ELSE 1 END AS new FROM history)),
+since AS (SELECT *, min(valid_from) OVER (PARTITION BY driver_id, run) AS status_since FROM runs)
+SELECT t.trip_id, t.driver_id, t.picked_up_at, t.trip_status, s.driver_status, s.status_since
+FROM stg_trips t JOIN since s ON s.driver_id = t.driver_id AND s.valid_from <= t.picked_up_at
+     AND (s.valid_to > t.picked_up_at OR s.valid_to IS NULL)
+WHERE s.driver_status IN ('suspended', 'inactive')
+""", "stg_trips")
+
+#: Looks at all of a rider's, driver's or city's trips for each trip: only for few rows.
+TRIP_HISTORY_FEATURES_SQL = with_models(f"""
+WITH trips AS (SELECT *, epoch_us(requested_at) AS t FROM stg_trips WHERE requested_at IS NOT NULL),
+riders AS (SELECT t.trip_id, count(*) FILTER (WHERE o.trip_status = 'completed' AND o.dropped_off_at < t.requested_at) AS done,
+                  max(epoch_us(o.dropped_off_at)) FILTER (WHERE o.trip_status = 'completed' AND o.dropped_off_at < t.requested_at) AS last,
+                  count(*) FILTER (WHERE o.trip_status = 'cancelled' AND o.updated_at < t.requested_at) AS cancelled
+           FROM trips t JOIN stg_trips o ON o.rider_id = t.rider_id AND o.trip_id <> t.trip_id GROUP BY 1),
+drivers AS (SELECT t.trip_id, count(*) AS n FROM trips t JOIN stg_trips o ON o.driver_id = t.driver_id AND o.trip_id <> t.trip_id
+            WHERE o.trip_status = 'completed' AND epoch_us(o.dropped_off_at) >= t.t - 7 * {_DAY_US} AND epoch_us(o.dropped_off_at) < t.t GROUP BY 1),
+cities AS (SELECT t.trip_id, count(*) AS n FROM trips t JOIN trips o ON o.city_id = t.city_id AND o.trip_id <> t.trip_id
+           WHERE o.t >= t.t - 3600000000 AND o.t < t.t GROUP BY 1)
+SELECT t.trip_id, t.requested_at, CASE WHEN t.rider_id IS NOT NULL THEN coalesce(r.done, 0) END AS rider_completed_trips,
+       (t.t - r.last) / {_DAY_US}.0::DOUBLE AS rider_days_since_dropoff,
+       CASE WHEN t.rider_id IS NOT NULL THEN coalesce(r.cancelled, 0) END AS rider_cancelled_trips,
+       CASE WHEN t.driver_id IS NOT NULL THEN coalesce(d.n, 0) END AS driver_completed_trips_7d,
+       CASE WHEN t.city_id IS NOT NULL THEN coalesce(c.n, 0) END AS city_requests_1h
+FROM trips t LEFT JOIN riders r USING (trip_id) LEFT JOIN drivers d USING (trip_id) LEFT JOIN cities c USING (trip_id)
+""", "stg_trips")
+
+
 def _known_then(table: str, key: str, order: str) -> str:
     """Newest version of each key known at the first report of each day in ``days``."""
     newest = _latest("known", f"{key}, day", order, ties=table)

@@ -6,7 +6,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from farebox.plans import bookings, compaction, currency, delays, demand, planning_sql as ref, restatement, riders
+from farebox.plans import bookings, compaction, currency, delays, demand, planning_sql as ref, restatement, riders, trip_features
 from tests.oracle import assert_same, duck
 
 CASES = {
@@ -16,6 +16,9 @@ CASES = {
     "rider_churn_candidates": (riders.run_rider_churn_candidates, ref.RIDER_CHURN_CANDIDATES_SQL),
     "revenue_in_reporting_currency": (currency.run_revenue_in_reporting_currency, ref.REVENUE_IN_REPORTING_CURRENCY_SQL),
     "revenue_restatement": (restatement.run_revenue_restatement, ref.REVENUE_RESTATEMENT_SQL),
+    "unrecorded_driving": (bookings.run_unrecorded_driving, ref.UNRECORDED_DRIVING_SQL),
+    "suspended_driver_trips": (bookings.run_suspended_driver_trips, ref.SUSPENDED_DRIVER_TRIPS_SQL),
+    "trip_history_features": (trip_features.run_trip_history_features, ref.TRIP_HISTORY_FEATURES_SQL),
     "compact_raw_tables": (compaction.run_compact_raw_tables, ref.COMPACT_RAW_TABLES_SQL),
 }
 
@@ -127,3 +130,37 @@ def test_demand_forecast_beats_repeating_four_weeks_ago(spark, sf01):
     print(f"error {error:.4f}, repeating {naive:.4f}, ratio {error / naive:.3f}; total {predicted:.0f} for {actual}")
     assert error < 0.8 * naive
     assert predicted == pytest.approx(actual, rel=0.25)
+
+
+def test_unrecorded_driving_by_hand(spark):
+    events = rows(
+        spark, "event_id long, driver_id long, driver_status string, event_timestamp timestamp",
+        # On a trip from 10:00 to 11:30, told twice; a record covers 10:10 to 10:40 and another 10:30 to 10:50.
+        (1, 1, "on_trip", at("01 10:00")), (2, 1, "on trip", at("01 11:00")), (3, 1, "online", at("01 11:30")),
+        # Silent for over two hours; for exactly two hours; nothing after the last event.
+        (4, 2, "on_trip", at("01 10:00")), (5, 2, "on_trip", at("01 12:01")), (6, 2, "on_trip", at("01 14:01")),
+        (7, None, "on_trip", at("01 10:00")), (8, None, "online", at("01 10:30")),
+    )
+    trips = rows(
+        spark, "trip_id long, driver_id long, picked_up_at timestamp, dropped_off_at timestamp",
+        (1, 1, at("01 10:10"), at("01 10:40")), (2, 1, at("01 10:30"), at("01 10:50")), (3, 1, at("01 11:20"), at("01 11:10")), (4, 3, at("01 10:00"), at("01 11:00")),
+    )
+    assert sorted(map(tuple, bookings.unrecorded_driving(events, trips).collect())) == [
+        (1, at("01 10:00"), at("01 10:10"), 10.0),
+        (1, at("01 10:50"), at("01 11:30"), 40.0),
+        (2, at("01 12:01"), at("01 14:01"), 120.0),
+    ]
+
+
+def test_suspended_trips_by_hand(spark):
+    history = rows(
+        spark, "driver_id long, valid_from timestamp, valid_to timestamp, driver_status string",
+        # A new rating in the middle of a suspension doesn't restart it.
+        (1, at("02"), at("05"), "active"), (1, at("05"), at("07"), "suspended"), (1, at("07"), at("09"), "suspended"), (1, at("09"), None, "inactive"),
+    )
+    trips = rows(
+        spark, "trip_id long, driver_id long, picked_up_at timestamp, trip_status string",
+        (1, 1, at("01"), "x"), (2, 1, at("04"), "x"), (3, 1, at("05"), "x"), (4, 1, at("08"), None), (5, 1, at("09"), "x"), (6, 2, at("05"), "x"), (7, None, at("05"), "x"),
+    )
+    found = sorted((r.trip_id, r.driver_status, r.status_since) for r in bookings.suspended_driver_trips(trips, history).collect())
+    assert found == [(3, "suspended", at("05")), (4, "suspended", at("05")), (5, "inactive", at("09"))]

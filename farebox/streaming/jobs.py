@@ -17,16 +17,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from farebox.functions.money import EXACT
 from farebox.functions.text import lower_trim
 from farebox.functions.time import seconds_between
 from farebox.operators.dedup import latest_per_key
 from farebox.operators.sets import union_all
 from farebox.plans.drivers import driver_current_status, online_sessions, usable_events
+from farebox.plans.intermediate import int_payments
 from farebox.plans.staging import (
     PAYMENT_ORDER,
     TRIP_ORDER,
     conform_payments,
+    conform_trips,
     stg_driver_status_events,
 )
 from farebox.sources.raw import LOAD_TIME, RAW_TABLES
@@ -35,6 +36,9 @@ from farebox.streaming.sinks import BATCH, read_log, write_batch
 
 GAP_SECONDS = 7200
 
+#: What makes a version the newest, as in staging.
+ORDERS = {"payments_raw": PAYMENT_ORDER, "trips_raw": TRIP_ORDER, "driver_status_events_raw": [LOAD_TIME]}
+
 
 def _rest(table: str, order) -> list[str]:
     return [c for c in RAW_TABLES[table][1:] if c not in order]
@@ -44,17 +48,23 @@ def payment_changes(stream: DataFrame) -> DataFrame:
     return version_changes(stream, "payment_id", PAYMENT_ORDER, _rest("payments_raw", PAYMENT_ORDER), LOAD_TIME)
 
 
-def trip_changes(stream: DataFrame) -> DataFrame:
-    return version_changes(stream, "trip_id", TRIP_ORDER, _rest("trips_raw", TRIP_ORDER), LOAD_TIME)
-
+def newest_versions(stream: DataFrame, table: str, order: list[str]) -> DataFrame:
+    """The newest raw row of each key so far, kept in Spark's state store.
 
-def event_changes(stream: DataFrame) -> DataFrame:
-    return version_changes(
-        stream, "event_id", [LOAD_TIME], _rest("driver_status_events_raw", [LOAD_TIME]), LOAD_TIME
-    )
+    A running maximum under the staging order: NULL sorts lowest, and rows tied
+    on ``order`` are told apart by their other columns. Each micro-batch gives the
+    keys that it brought rows for.
+    """
+    key = RAW_TABLES[table][0]
+    first = [*order, *_rest(table, order)]
+    columns = first + [c for c in stream.columns if c not in first and c != key]
+    best = F.max(F.struct(*columns)).alias("best")
+    return stream.where(F.col(key).isNotNull()).groupBy(key).agg(best).select(key, "best.*").select(stream.columns)
 
 
-def _start(changes: DataFrame, handle, checkpoint: str, state_partitions: int | None = None) -> StreamingQuery:
+def _start(
+    changes: DataFrame, handle, checkpoint: str, state_partitions: int | None = None, mode: str = "append"
+) -> StreamingQuery:
     """Start a foreachBatch query.
 
     The number of state partitions of a stateful query is fixed when it
@@ -62,7 +72,7 @@ def _start(changes: DataFrame, handle, checkpoint: str, state_partitions: int |
     it for this query only, leaving the session's setting as it was.
     """
     spark = changes.sparkSession
-    writer = changes.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(handle)
+    writer = changes.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(handle)
     if state_partitions is None:
         return writer.start()
     key = "spark.sql.shuffle.partitions"
@@ -74,145 +84,44 @@ def _start(changes: DataFrame, handle, checkpoint: str, state_partitions: int |
         spark.conf.set(key, previous)
 
 
-def _winners_sink(sink: str):
-    """Keep the new winners (+1 changes) of each batch."""
+def start_versions(
+    stream: DataFrame, table: str, sink: str, checkpoint: str, state_partitions: int | None = None
+) -> StreamingQuery:
+    """Keep the newest version of each row of a raw ``table`` in ``sink``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.where(F.col(SIGN) == 1).drop(SIGN), sink, batch_id)
-
-    return handle
-
+        write_batch(batch, sink, batch_id)
 
-def _current(log: DataFrame, key: str, order, tie) -> DataFrame:
-    """Latest winner per key: each +1 change beat the one before it."""
-    return latest_per_key(log.drop(BATCH, CHANGE_TIME), key, order, tie_break=tie)
+    return _start(newest_versions(stream, table, ORDERS[table]), handle, checkpoint, state_partitions, "update")
 
 
-# Staged payments -------------------------------------------------------------
-
-def start_stg_payments(stream: DataFrame, sink: str, checkpoint: str, state_partitions: int | None = None) -> StreamingQuery:
-    return _start(payment_changes(stream), _winners_sink(sink), checkpoint, state_partitions)
+def read_versions(spark: SparkSession, table: str, sink: str, raw_schema: T.StructType) -> DataFrame:
+    """The newest version of each row as it stands: a later batch's version beat the ones before it."""
+    log = read_log(spark, sink, raw_schema)
+    return latest_per_key(log, RAW_TABLES[table][0], [BATCH]).drop(BATCH)
 
 
 def read_stg_payments(spark: SparkSession, sink: str, raw_schema: T.StructType) -> DataFrame:
-    log = read_log(spark, sink, T.StructType([T.StructField(CHANGE_TIME, T.TimestampType())] + raw_schema.fields))
-    return conform_payments(_current(log, "payment_id", PAYMENT_ORDER, _rest("payments_raw", PAYMENT_ORDER)))
-
-
-# Trip payment totals ---------------------------------------------------------
-
-_TOTALS_SCHEMA = T.StructType([
-    T.StructField("trip_id", T.LongType()),
-    T.StructField("payment_count", T.LongType()),
-    T.StructField("successful_payment_count", T.LongType()),
-    T.StructField("successful_payment_amount", T.DecimalType(38, 9)),
-    T.StructField("successful_payment_fee", T.DecimalType(38, 9)),
-    T.StructField("failed_payment_count", T.LongType()),
-])
-
-
-def signed_payment_contributions(changes: DataFrame) -> DataFrame:
-    """Each change's signed contribution to its trip's totals, summed per trip."""
-    sign = F.col(SIGN).cast("long")
-    cleaned = changes.select(
-        SIGN,
-        F.col("trip_id").cast("long").alias("trip_id"),
-        lower_trim("payment_status").alias("status"),
-        F.col("amount").cast(EXACT).alias("amount"),
-        F.col("fee").cast(EXACT).alias("fee"),
-    )
-    ok = F.col("status") == "success"
-    zero = F.lit(0).cast(EXACT)
-    return cleaned.groupBy("trip_id").agg(
-        F.sum(sign).alias("payment_count"),
-        F.sum(F.when(ok, sign).otherwise(0)).alias("successful_payment_count"),
-        F.coalesce(F.sum(F.when(ok, sign * F.coalesce(F.col("amount"), zero)).otherwise(zero)), zero).cast(EXACT).alias("successful_payment_amount"),
-        F.coalesce(F.sum(F.when(ok, sign * F.coalesce(F.col("fee"), zero)).otherwise(zero)), zero).cast(EXACT).alias("successful_payment_fee"),
-        F.sum(F.when(F.col("status") == "failed", sign).otherwise(0)).alias("failed_payment_count"),
-    )
-
-
-def start_trip_payment_totals(stream: DataFrame, sink: str, checkpoint: str, state_partitions: int | None = None) -> StreamingQuery:
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(signed_payment_contributions(batch), sink, batch_id)
-
-    return _start(payment_changes(stream), handle, checkpoint, state_partitions)
-
-
-def read_trip_payment_totals(spark: SparkSession, sink: str) -> DataFrame:
-    log = read_log(spark, sink, _TOTALS_SCHEMA)
-    zero = F.lit(0).cast(EXACT)
-    totals = log.groupBy("trip_id").agg(
-        F.sum("payment_count").cast("long").alias("payment_count"),
-        F.sum("successful_payment_count").cast("long").alias("successful_payment_count"),
-        F.coalesce(F.sum("successful_payment_amount"), zero).cast(EXACT).alias("successful_payment_amount"),
-        F.coalesce(F.sum("successful_payment_fee"), zero).cast(EXACT).alias("successful_payment_fee"),
-        F.sum("failed_payment_count").cast("long").alias("failed_payment_count"),
-    )
-    return totals.where(F.col("payment_count") > 0).select(
-        "trip_id", "payment_count", "successful_payment_count", "successful_payment_amount",
-        "successful_payment_fee", "failed_payment_count",
-        (F.col("payment_count") > 1).alias("multiple_payment_attempts_flag"),
-        (F.col("successful_payment_count") > 1).alias("duplicate_successful_payment_flag"),
-    )
-
-
-# Hourly trips per city -------------------------------------------------------
-
-_HOURLY_SCHEMA = T.StructType([
-    T.StructField("city_id", T.LongType()),
-    T.StructField("hour_start", T.TimestampType()),
-    T.StructField("requested_trips", T.LongType()),
-    T.StructField("completed_trips", T.LongType()),
-    T.StructField("cancelled_trips", T.LongType()),
-])
-
-
-def signed_hourly_trips(changes: DataFrame) -> DataFrame:
-    """Each trip change moves one trip out of its old (city, hour, status)
-    and into its new one; summed per (city, hour)."""
-    sign = F.col(SIGN).cast("long")
-    status = lower_trim("status")
-    rows = changes.where(F.col("requested_at").isNotNull()).select(
-        sign.alias("s"),
-        F.col("city_id").cast("long").alias("city_id"),
-        F.date_trunc("hour", F.col("requested_at").cast("timestamp")).alias("hour_start"),
-        status.alias("status"),
-    )
-    return rows.groupBy("city_id", "hour_start").agg(
-        F.sum("s").alias("requested_trips"),
-        F.sum(F.when(F.col("status") == "completed", F.col("s")).otherwise(0)).alias("completed_trips"),
-        F.sum(F.when(F.col("status") == "cancelled", F.col("s")).otherwise(0)).alias("cancelled_trips"),
-    )
+    return conform_payments(read_versions(spark, "payments_raw", sink, raw_schema))
 
 
-def start_city_hourly_trips(stream: DataFrame, sink: str, checkpoint: str, state_partitions: int | None = None) -> StreamingQuery:
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(signed_hourly_trips(batch), sink, batch_id)
-
-    return _start(trip_changes(stream), handle, checkpoint, state_partitions)
+def read_trip_payment_totals(spark: SparkSession, sink: str, raw_schema: T.StructType) -> DataFrame:
+    """Payments per trip as they stand; a payment that changed counts only as it is now."""
+    return int_payments(read_stg_payments(spark, sink, raw_schema))
 
 
-def read_city_hourly_trips(spark: SparkSession, sink: str) -> DataFrame:
-    log = read_log(spark, sink, _HOURLY_SCHEMA)
-    agg = log.groupBy("city_id", "hour_start").agg(
-        F.sum("requested_trips").cast("long").alias("requested_trips"),
-        F.sum("completed_trips").cast("long").alias("completed_trips"),
-        F.sum("cancelled_trips").cast("long").alias("cancelled_trips"),
+def read_city_hourly_trips(spark: SparkSession, sink: str, raw_schema: T.StructType) -> DataFrame:
+    """Requested, completed and cancelled trips per city and hour of request."""
+    trips = conform_trips(read_versions(spark, "trips_raw", sink, raw_schema)).where("requested_at is not null")
+    return trips.groupBy("city_id", F.date_trunc("hour", "requested_at").alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("requested_trips"),
+        F.count_if(F.col("trip_status") == "completed").alias("completed_trips"),
+        F.count_if(F.col("trip_status") == "cancelled").alias("cancelled_trips"),
     )
-    return agg.where(F.col("requested_trips") > 0)
-
-
-# Driver status events: current status and sessions ---------------------------
-
-def start_status_events(stream: DataFrame, sink: str, checkpoint: str, state_partitions: int | None = None) -> StreamingQuery:
-    """Maintain the staged status events (winning copy per event id)."""
-    return _start(event_changes(stream), _winners_sink(sink), checkpoint, state_partitions)
 
 
 def read_staged_events(spark: SparkSession, sink: str, raw_schema: T.StructType) -> DataFrame:
-    log = read_log(spark, sink, T.StructType([T.StructField(CHANGE_TIME, T.TimestampType())] + raw_schema.fields))
-    return stg_driver_status_events(log.drop(BATCH, CHANGE_TIME))
+    return stg_driver_status_events(read_versions(spark, "driver_status_events_raw", sink, raw_schema))
 
 
 def read_driver_current_status(spark: SparkSession, sink: str, raw_schema: T.StructType) -> DataFrame:
@@ -319,16 +228,21 @@ def start_freshness_gaps(
     """Every gap of more than ``gap_seconds`` between consecutive distinct
     extraction times of a table. The source delivers each table in order of
     extraction time; the last time seen per table is carried between
-    batches in a small table written with the gaps."""
+    batches in a small table written with the gaps. ``gap_seconds`` must be at
+    least an hour."""
     gaps_root = f"{sink.rstrip('/')}/gaps"
     last_root = f"{sink.rstrip('/')}/last"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        distinct_times = batch.where(F.col("t").isNotNull()).select("table_name", "t").distinct()
+        hour = F.date_trunc("hour", "t")
+        # A gap of over an hour can only lie between the last time in one hour and
+        # the first in a later one, so two times an hour are enough.
+        spans = batch.where(F.col("t").isNotNull()).groupBy("table_name", hour).agg(F.min("t").alias("a"), F.max("t").alias("b"))
+        times = spans.select("table_name", F.explode(F.array("a", "b")).alias("t"))
         before = read_log(spark, last_root, _LAST_SCHEMA, before_batch=batch_id)
         last = before.groupBy("table_name").agg(F.max("last_loaded_at").alias("t"))
-        points = distinct_times.unionByName(last).distinct()
+        points = times.unionByName(last).distinct()
         w = Window.partitionBy("table_name").orderBy("t")
         pairs = points.select("table_name", F.lag("t").over(w).alias("gap_start"), F.col("t").alias("gap_end"))
         new_gaps = pairs.join(last.withColumnRenamed("t", "seen"), "table_name", "left").where(

@@ -1,11 +1,12 @@
 """Incremental maintenance of the staged trips and of the trip fact.
 
 Instead of rebuilding from all raw history, each run merges the raw rows
-extracted since the last merged extraction time. State lives in numbered
-Parquet versions under a root folder; a version becomes current only when
-its commit marker (which records the last merged extraction time) is
-written after all of its tables, so a run stopped half way resumes from the
-previous commit and simply rewrites the unfinished version.
+extracted since the last merged extraction time. Stored tables are split into
+buckets by a hash of their key, and a merge reads and rewrites only the buckets
+that its rows fall into, so it costs what the batch costs; the files of all
+other buckets stay as they are. A merge counts from the moment its commit is
+complete. The commit lists the folder of every bucket and names the last merged
+extraction time, so a run stopped half way resumes from the commit before.
 
 Keeping the newest version per key is a maximum under the staging order,
 which is associative and commutative: merging several pending batches in
@@ -21,61 +22,64 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.functions.money import EXACT
 from farebox.functions.time import epoch_micros, utc_instant
-from farebox.operators.dedup import latest_per_key
 from farebox.plans.intermediate import enrich_trips, int_payments
 from farebox.plans.marts import fct_trips
-from farebox.plans.staging import PAYMENT_ORDER, TRIP_ORDER, conform_payments, conform_trips
-from farebox.sources.raw import LOAD_TIME, RAW_TABLES
+from farebox.plans.staging import PAYMENT_ORDER, TRIP_ORDER, conform_payments, conform_trips, newest
+from farebox.sources.raw import LOAD_TIME
 
 _COMMITS = "_commits"
+BUCKET = "bucket"
+
+
+class BucketedState:
+    """Named tables stored in buckets, each of which a merge may replace."""
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int):
+        self.spark, self.root, self.buckets = spark, root.rstrip("/"), buckets
+        self.version, self.upto, self.folders = 0, None, {}
+        done = [n for n in self._names(_COMMITS) if "_SUCCESS" in self._names(f"{_COMMITS}/{n}")]
+        if done:
+            version, _, upto = max(done).partition("_upto=")
+            self.version, self.upto = int(version.removeprefix("v=")), int(upto)
+            rows = spark.read.parquet(f"{self.root}/{_COMMITS}/{max(done)}").collect()  # one a table and bucket
+            self.folders = {(r.name, r.bucket): r.folder for r in rows}
+            self.buckets = rows[0].buckets if rows else buckets
+
+    def _names(self, folder: str) -> list[str]:
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{folder}")
+        files = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return [s.getPath().getName() for s in files.listStatus(path)] if files.exists(path) else []
+
+    def bucket(self, key: str):
+        return F.pmod(F.xxhash64(F.col(key).cast("long")), F.lit(self.buckets)).cast("int")
+
+    def touched(self, rows: DataFrame, key: str) -> list[int]:
+        return [r[0] for r in rows.select(self.bucket(key)).distinct().collect()]
+
+    def read(self, name: str, schema, buckets: Sequence[int] | None = None) -> DataFrame:
+        """The table's rows, or those of some buckets."""
+        wanted = range(self.buckets) if buckets is None else buckets
+        folders = [self.folders[name, b] for b in wanted if (name, b) in self.folders]
+        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
+
+    def replace(self, name: str, rows: DataFrame, key: str) -> None:
+        """Write new contents of all buckets that ``rows`` fall into, beside the old ones."""
+        version = f"{name}/v={self.version + 1:08d}"
+        rows.withColumn(BUCKET, self.bucket(key)).repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(
+            f"{self.root}/{version}"
+        )
+        for folder in self._names(version):
+            if folder.startswith(f"{BUCKET}="):
+                self.folders[name, int(folder.removeprefix(f"{BUCKET}="))] = f"{self.root}/{version}/{folder}"
 
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-class VersionedState:
-    """Named Parquet tables stored as numbered versions with commit markers."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def last_commit(self) -> tuple[int, int | None]:
-        """(version, last merged extraction time in epoch microseconds); (0, None) if none."""
-        fs, p = _fs(self.spark, f"{self.root}/{_COMMITS}")
-        if not fs.exists(p):
-            return 0, None
-        best = (0, None)
-        for status in fs.listStatus(p):
-            name = status.getPath().getName()
-            if name.startswith("v="):
-                v, _, upto = name[2:].partition("_upto=")
-                if int(v) > best[0]:
-                    best = (int(v), int(upto))
-        return best
-
-    def path(self, table: str, version: int) -> str:
-        return f"{self.root}/{table}/v={version:08d}"
-
-    def read(self, table: str, version: int, schema) -> DataFrame:
-        if version == 0:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(self.path(table, version))
-
-    def write(self, table: str, version: int, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(self.path(table, version))
-
-    def commit(self, version: int, upto: int) -> None:
-        fs, p = _fs(self.spark, f"{self.root}/{_COMMITS}/v={version:08d}_upto={upto}")
-        fs.mkdirs(p)
-
-
-def _rest(table: str, order) -> list[str]:
-    return [c for c in RAW_TABLES[table][1:] if c not in order]
+    def commit(self, upto: int) -> None:
+        """Make everything replaced since the last commit count, all at once."""
+        self.version, self.upto = self.version + 1, upto
+        rows = [(name, bucket, folder, self.buckets) for (name, bucket), folder in self.folders.items()]
+        listed = self.spark.createDataFrame(rows, "name string, bucket int, folder string, buckets int")
+        listed.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/{_COMMITS}/v={self.version:08d}_upto={upto}")
 
 
 def _pending(last: int | None, batch_ends: Sequence, per_merge: int) -> list[tuple]:
@@ -94,23 +98,47 @@ def _batch(raw: DataFrame, after: int | None, upto) -> DataFrame:
 
 
 def upsert_stg_trips_batches(
-    spark: SparkSession, trips_raw: DataFrame, root: str, batch_ends: Sequence, max_batches_per_merge: int = 1
+    spark: SparkSession,
+    trips_raw: DataFrame,
+    root: str,
+    batch_ends: Sequence,
+    max_batches_per_merge: int = 1,
+    buckets: int = 16,
 ) -> DataFrame:
     """Upsert raw trip batches (each ending at one of ``batch_ends``) into
     the staged trips kept under ``root``; an arriving row replaces the
     stored one only if it is newer by (updated_at, extraction time). Returns
     the staged table after the last batch."""
-    state = VersionedState(spark, root)
-    version, last = state.last_commit()
-    tie = _rest("trips_raw", TRIP_ORDER)
-    for (upto,) in _pending(last, batch_ends, max_batches_per_merge):
-        current = state.read("winners", version, trips_raw.schema)
-        merged = latest_per_key(current.unionByName(_batch(trips_raw, last, upto)), "trip_id", TRIP_ORDER, tie)
-        version += 1
-        state.write("winners", version, merged.where(F.col("trip_id").isNotNull()))
-        last = epoch_micros(upto)
-        state.commit(version, last)
-    return conform_trips(state.read("winners", version, trips_raw.schema))
+    state = BucketedState(spark, root, buckets)
+    for (upto,) in _pending(state.upto, batch_ends, max_batches_per_merge):
+        batch = _batch(trips_raw, state.upto, upto).where("trip_id is not null")
+        current = state.read("trips", trips_raw.schema, state.touched(batch, "trip_id"))
+        state.replace("trips", newest(current.unionByName(batch), "trips_raw", TRIP_ORDER), "trip_id")
+        state.commit(epoch_micros(upto))
+    return conform_trips(state.read("trips", trips_raw.schema))
+
+
+_SUMS = {
+    "payment_count": "long",
+    "successful_payment_count": "long",
+    "successful_payment_amount": EXACT,
+    "successful_payment_fee": EXACT,
+    "failed_payment_count": "long",
+}
+
+
+def _payment_sums(payments: DataFrame, sign: int) -> DataFrame:
+    """What raw payment versions add to their trips' totals, or take away."""
+    totals = int_payments(conform_payments(payments)).where("trip_id is not null")
+    return totals.select("trip_id", *[(F.col(c) * sign).cast(kind).alias(c) for c, kind in _SUMS.items()])
+
+
+def _with_flags(totals: DataFrame) -> DataFrame:
+    return totals.where("payment_count > 0").select(
+        "*",
+        (F.col("payment_count") > 1).alias("multiple_payment_attempts_flag"),
+        (F.col("successful_payment_count") > 1).alias("duplicate_successful_payment_flag"),
+    )
 
 
 def incremental_fct_trips(
@@ -120,50 +148,44 @@ def incremental_fct_trips(
     root: str,
     batch_ends: Sequence,
     max_batches_per_merge: int = 1,
+    buckets: int = 16,
 ) -> DataFrame:
     """Merge raw trip and payment batches into the trip fact by trip id.
 
-    Each merge updates the winning trip and payment versions, finds the
-    trips it touches (trip rows, payments' trips, and the earlier trip of a
-    payment that moved), rebuilds the fact rows of just those trips from
-    the full winning state, and replaces them in the fact. Payments that
-    arrive before their trip are kept and counted once the trip arrives.
+    Each merge updates the newest trip and payment versions. What the new
+    payment versions add, less what those before them had added, goes to the
+    totals of their trips, also when a payment moved to another trip. The fact
+    rows of the trips concerned are then built again and replace the old ones.
+    Totals of payments that arrive before their trip wait for it.
     """
-    state = VersionedState(spark, root)
-    version, last = state.last_commit()
-    t_tie = _rest("trips_raw", TRIP_ORDER)
-    p_tie = _rest("payments_raw", PAYMENT_ORDER)
-    fact_schema = None
-    for (upto,) in _pending(last, batch_ends, max_batches_per_merge):
-        trips_now = state.read("trips", version, trips_raw.schema)
-        pays_now = state.read("payments", version, payments_raw.schema)
-        tb = _batch(trips_raw, last, upto).where(F.col("trip_id").isNotNull())
-        pb = _batch(payments_raw, last, upto).where(F.col("payment_id").isNotNull())
-        trips_new = latest_per_key(trips_now.unionByName(tb), "trip_id", TRIP_ORDER, t_tie)
-        pays_new = latest_per_key(pays_now.unionByName(pb), "payment_id", PAYMENT_ORDER, p_tie)
-        moved_from = pays_now.join(pb.select("payment_id").distinct(), "payment_id", "left_semi").select("trip_id")
-        touched = (
-            tb.select("trip_id").unionByName(pb.select("trip_id")).unionByName(moved_from)
-            .where(F.col("trip_id").isNotNull()).distinct()
-        )
-        version += 1
-        state.write("trips", version, trips_new)
-        state.write("payments", version, pays_new)
-        trips_v = state.read("trips", version, trips_raw.schema)
-        pays_v = state.read("payments", version, payments_raw.schema)
-        rebuilt = fct_trips(
-            enrich_trips(
-                conform_trips(trips_v.join(touched, "trip_id", "left_semi")),
-                int_payments(conform_payments(pays_v.join(touched, "trip_id", "left_semi"))),
-            )
+    state = BucketedState(spark, root, buckets)
+    fact = lambda trips, totals: fct_trips(enrich_trips(conform_trips(trips), _with_flags(totals)))
+    sums = _payment_sums(payments_raw.limit(0), 1)
+    fact_schema = fact(trips_raw.limit(0), sums).schema
+    for (upto,) in _pending(state.upto, batch_ends, max_batches_per_merge):
+        new_trips = _batch(trips_raw, state.upto, upto).where("trip_id is not null")
+        new_payments = _batch(payments_raw, state.upto, upto).where("payment_id is not null")
+
+        paid = state.touched(new_payments, "payment_id")
+        before = state.read("payments", payments_raw.schema, paid)
+        state.replace("payments", newest(before.unionByName(new_payments), "payments_raw", PAYMENT_ORDER), "payment_id")
+        ids = new_payments.select("payment_id").distinct()
+        after = state.read("payments", payments_raw.schema, paid)
+        changes = _payment_sums(after.join(ids, "payment_id", "left_semi").select(after.columns), 1).unionByName(
+            _payment_sums(before.join(ids, "payment_id", "left_semi").select(before.columns), -1)
         )
-        if fact_schema is None:
-            fact_schema = rebuilt.schema
-        old_fact = state.read("fact", version - 1, fact_schema)
-        state.write("fact", version, old_fact.join(touched, "trip_id", "left_anti").unionByName(rebuilt))
-        last = epoch_micros(upto)
-        state.commit(version, last)
-    if version == 0:
-        empty = fct_trips(enrich_trips(conform_trips(trips_raw.limit(0)), int_payments(conform_payments(payments_raw.limit(0)))))
-        return empty
-    return spark.read.parquet(state.path("fact", version))
+        concerned = changes.select("trip_id").unionByName(new_trips.select("trip_id")).distinct()
+
+        touched = state.touched(concerned, "trip_id")
+        old_fact = state.read("fact", fact_schema, touched)
+        trips = state.read("trips", trips_raw.schema, touched).unionByName(new_trips)
+        state.replace("trips", newest(trips, "trips_raw", TRIP_ORDER), "trip_id")
+        totals = state.read("totals", sums.schema, touched).unionByName(changes)
+        summed = [F.sum(c).cast(kind).alias(c) for c, kind in _SUMS.items()]
+        state.replace("totals", totals.groupBy("trip_id").agg(*summed), "trip_id")
+
+        only = lambda name, schema: state.read(name, schema, touched).join(concerned, "trip_id", "left_semi")
+        rebuilt = fact(only("trips", trips_raw.schema), only("totals", sums.schema))
+        state.replace("fact", old_fact.join(concerned, "trip_id", "left_anti").unionByName(rebuilt), "trip_id")
+        state.commit(epoch_micros(upto))
+    return state.read("fact", fact_schema)

@@ -94,7 +94,7 @@ class BlockLabeller:
                 found[n] = row[: len(pages[n])]
         return found
 
-    def fit(self, pages: list[np.ndarray], labels: list[np.ndarray], rounds: int = 8, rate: float = 0.01) -> None:
+    def fit(self, pages: list[np.ndarray], labels: list[np.ndarray], rounds: int = 12, rate: float = 0.01) -> None:
         """Gradient descent (Adam) on the log loss of all blocks."""
         rng = np.random.default_rng(11)
         mean = {k: np.zeros_like(v) for k, v in self.w.items()}

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import zlib
 from dataclasses import dataclass
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import numpy as np
@@ -23,7 +24,7 @@ IN_HEAD = set("html base basefont bgsound link meta title noscript noframes scri
 #: A start tag of the first kind ends an open element of the second.
 CLOSES = {"li": "li", "dt": "dd", "dd": "dt", "tr": "tr", "td": "td", "th": "th", "option": "option"}
 
-PATH_SIZE, WORD_SIZE = 128, 48
+PATH_SIZE, WORD_SIZE = 256, 256
 FEATURES = PATH_SIZE + WORD_SIZE + 4
 
 
@@ -51,7 +52,7 @@ class BlockParser(HTMLParser):
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            path = tuple(token for _, tokens in self.stack[-40:] for token in tokens)
+            path = tuple(token for _, tokens in self.stack for token in tokens)
             self.blocks.append(Block(path, text, self.linked))
         self.parts, self.linked = [], 0
 
@@ -81,7 +82,7 @@ class BlockParser(HTMLParser):
             self.parts.append(" ")
         if tag not in VOID:
             named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower()
-            self.stack.append((tag, (tag, *(f".{w}" for w in re.findall(r"[^\W\d_]+", named)[:8]))))
+            self.stack.append((tag, (tag, *(f".{w}" for w in re.findall(r"[^\W\d_]+", named)))))
             self.unseen += tag in UNSEEN
             self.links += tag == "a"
 
@@ -109,16 +110,27 @@ def page_blocks(html: str | None) -> list[Block]:
     return parser.blocks
 
 
+@lru_cache(200_000)
+def _hashed(word: str) -> int:
+    return zlib.crc32(word.encode("utf-8", "replace")) % WORD_SIZE
+
+
 def features(blocks: list[Block]) -> np.ndarray:
-    """A row per block: its hashed path, its hashed words, length, links, sentence ends and place."""
+    """A row per block: its hashed path, its hashed words, length, links, sentence ends and place.
+
+    Class names that every block of the page has around it say nothing about
+    any of them, whatever they are called, and are left out.
+    """
     out = np.zeros((len(blocks), FEATURES), np.float32)
+    everywhere = set.intersection(*(set(b.path) for b in blocks)) if blocks else set()
     for n, block in enumerate(blocks):
         for token in block.path:
-            out[n, zlib.crc32(token.encode()) % PATH_SIZE] = 1
+            if not (token.startswith(".") and token in everywhere):
+                out[n, zlib.crc32(token.encode()) % PATH_SIZE] = 1
         words = block.text.lower().split()
-        for word in words[:60]:
-            out[n, PATH_SIZE + zlib.crc32(word.encode("utf-8", "replace")) % WORD_SIZE] += 1
-        out[n, PATH_SIZE : PATH_SIZE + WORD_SIZE] /= max(1, min(60, len(words))) ** 0.5
+        for word in words:
+            out[n, PATH_SIZE + _hashed(word)] += 1
+        out[n, PATH_SIZE : PATH_SIZE + WORD_SIZE] /= len(words) ** 0.5
         size = len(block.text)
         ends = sum(block.text.count(c) for c in ".!?")
         out[n, -4:] = np.log1p(size) / 8, min(1, block.linked / size), min(1, 10 * ends / len(words)), n / len(blocks)
@@ -138,9 +150,26 @@ AROUND = {
         "section .comments", "div .comments .area", "ol .comment .list", "div .discussion .replies", "div .comment", "ul .comments",
     ],
 }
+#: What these parts tend to say, for made-up pages.
+WORDING = {
+    "menu": ["Home", "About us", "Contact", "News", "Archive", "Next page", "Log in"],
+    "header": ["Skip to content", "Search", "Menu", "Welcome back", "Sign in", "Today's edition"],
+    "footer": ["© 2024 All rights reserved.", "Copyright © 2021", "Privacy policy", "Terms of use", "Powered by our own software"],
+    "sidebar": ["Related posts", "Most read", "You may also like", "Recent posts", "Tags", "Read more"],
+    "notice": ["We use cookies to improve this site.", "Accept all cookies", "By using this site you agree to our terms.", "Dismiss"],
+    "advert": ["Advertisement", "Sponsored", "Buy now and save 20%", "Shop the sale", "Ad"],
+    "form": ["Email address", "Subscribe to our newsletter", "Your name", "Submit", "Password", "Send"],
+    "comments": [
+        "Great post, thanks for sharing!", "Reply", "3 comments", "Leave a comment", "I disagree with you, sorry.",
+        "Thanks, this helped me.", "says:", "Posted by a reader", "Nice post, thanks for it.", "Log in to reply",
+    ],
+}
+#: Names around whole pages, which may mention parts that the page doesn't have.
+WRAPPERS = ["", "", "div .page", "div .site .no .sidebar", "div .wrap .comments .open", "div .layout .header .fixed", "div .container main"]
+LETTERS = list("abcdefghijklmnopqrstuvwxyz")
 MAIN = [
     "article", "main", "main article", "div .content", "article .post", "div .article .body", "div .entry .content",
-    "div .main article", "section .story", "div .post .body", "div .page .wrapper div .text",
+    "div .main article", "section .story", "div .post .body", "div", "div div", "div .page .wrapper div .text",
 ]
 PARTS = ["p"] * 10 + ["h2", "h3", "ul li", "ol li", "blockquote p", "pre", "table tr td", "div", "figure figcaption", "div p"]
 
@@ -149,7 +178,8 @@ def made_up_page(sentences: list[str], rng: np.random.Generator) -> tuple[list[B
     """Blocks of an invented page and, for each, whether it belongs to the article.
 
     The page mixes the usual parts around an article in varying order, some of
-    them inside it; all text comes from ``sentences``.
+    them inside it. Text comes from ``sentences``; parts around the article often
+    begin with wording of their own, and then at times have no telling name.
     """
     blocks: list[Block] = []
     labels: list[int] = []
@@ -157,28 +187,36 @@ def made_up_page(sentences: list[str], rng: np.random.Generator) -> tuple[list[B
     def pick(of: list[str]) -> str:
         return of[rng.integers(len(of))]
 
-    def put(path: str, words: int, label: int, linked: bool = False) -> None:
-        text = ""
+    wrapper, strange = pick(WRAPPERS), pick([0, 0.3, 1])
+
+    def put(path: str, words: int, label: int, linked: bool = False, text: str = "") -> None:
+        said = len(text.split())
         while len(text.split()) < words:
             text = f"{text} {pick(sentences)}".strip()
-        text = " ".join(text.split()[:words]) if words < 12 else text
-        blocks.append(Block(tuple(f"html body {path}".split()), text, len(text) * linked))
+        words = text.split()[: max(words, said)] if words < 12 else text.split()
+        # Words that no page has shown yet must not speak for or against a block.
+        unknown = rng.random(len(words)) < strange
+        text = " ".join(w if not u or n < said else "".join(rng.choice(LETTERS, 6)) for n, (w, u) in enumerate(zip(words, unknown)))
+        blocks.append(Block(tuple(f"html body {wrapper if blocks else ''} {path}".split()), text, len(text) * linked))
         labels.append(label)
 
     def around(kind: str, inside: str = "") -> None:
-        path = f"{inside} {pick(AROUND[kind])}"
+        says = rng.random() < 0.6
+        path = f"{inside} {pick(AROUND[kind]) if not says or rng.random() < 0.7 else 'div'}"
+        text = lambda: pick(WORDING[kind]) if says else ""
         if kind == "menu":
             for _ in range(rng.integers(2, 9)):
-                put(f"{path} {pick(['ul li a', 'li a', 'a'])}", rng.integers(1, 4), 0, True)
+                put(f"{path} {pick(['ul li a', 'li a', 'a'])}", rng.integers(1, 4), 0, True, text())
         elif kind == "comments":
             for _ in range(rng.integers(1, 6)):
-                put(f"{path} {pick(['p', 'li', 'div p', 'article p', 'li div p', 'h3', ''])}", rng.integers(3, 60), 0)
+                put(f"{path} {pick(['p', 'li', 'div p', 'article p', 'li div p', 'h3', ''])}", rng.integers(3, 60), 0, text=text())
         elif kind == "form":
             for _ in range(rng.integers(1, 4)):
-                put(f"{path} {pick(['label', 'button', 'p', 'div', 'select option', ''])}", rng.integers(1, 12), 0)
+                put(f"{path} {pick(['label', 'button', 'p', 'div', 'select option', ''])}", rng.integers(1, 12), 0, text=text())
         else:
             for _ in range(rng.integers(1, 4)):
-                put(f"{path} {pick(['p', 'div', 'ul li a', 'span', 'h3', '', ''])}", rng.integers(1, 30), 0, rng.random() < 0.3)
+                tag = pick(["p", "div", "ul li a", "span", "h3", "", ""])
+                put(f"{path} {tag}", rng.integers(1, 30), 0, rng.random() < 0.3, text())
 
     for kind in rng.permutation(["menu", "header", "notice", "advert", "sidebar", "form"])[: rng.integers(0, 5)]:
         around(kind)

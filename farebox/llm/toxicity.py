@@ -170,7 +170,10 @@ def toxicity_score(
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """The rows of ``docs`` that score below ``threshold``, with their columns."""
+    """The rows of ``docs`` that score below ``threshold``, with their columns; all
+    rows if no document has a usable label."""
+    if labels.where("toxic in (0, 1)").join(docs, "doc_id", "left_semi").isEmpty():
+        return docs
     scored = docs.withColumn("__toxicity", toxicity_score(docs, labels))
     return scored.where(F.col("__toxicity.score") < threshold).drop("__toxicity")
 

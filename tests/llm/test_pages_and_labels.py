@@ -36,6 +36,34 @@ def test_main_text_of_pages(spark, labeller):
     assert got == {1: (want, len(want)), 2: ("", 0), 3: ("", 0)}
 
 
+ARTICLE = "".join(f"<p>{' '.join(SENTENCES[k : k + 4])}</p>" for k in range(0, 24, 4))
+
+
+def kept(labeller, page):
+    blocks = page_blocks.page_blocks(page)
+    (found,) = labeller.label([page_blocks.features(blocks)])
+    return [b.text for b, p in zip(blocks, found) if p >= 0.5]
+
+
+def test_classes_around_the_whole_page_lose_no_article(labeller):
+    page = (
+        '<html class="no-js comments"><body class="single no-sidebar comments-open header-fixed"><div id="page" class="site footer-dark">'
+        f"<nav><ul><li><a href=x>Home</a><li><a href=y>News</a></ul></nav><article class=post><h1>Sea and sun</h1>{ARTICLE}</article>"
+        "<footer>© 2020</footer></div></body></html>"
+    )
+    assert kept(labeller, page) == ["Sea and sun", *(b.text for b in page_blocks.page_blocks(ARTICLE))]
+
+
+def test_comments_and_copyright_in_plain_elements(labeller):
+    """The readers' comments are made up for the test."""
+    page = (
+        f"<body><div><a href=x>Home</a> <a href=y>Contact</a></div><div><h1>Sea and sun</h1>{ARTICLE}</div>"
+        "<div><div>3 comments</div><div>Great post, thanks!</div><div>Thanks for sharing, this helped me.</div></div>"
+        "<div>Copyright © 2022. All rights reserved.</div></body>"
+    )
+    assert kept(labeller, page) == ["Sea and sun", *(b.text for b in page_blocks.page_blocks(ARTICLE))]
+
+
 @pytest.mark.parametrize("after_head", ["<body><p>Sea.</p>", "<p>Sea.</p>", "<a href=x></a>Sea.", "Sea.", "</head><body>Sea."])
 def test_head_may_lack_its_end_tag(after_head):
     page = f"<html><head>\n<meta charset=utf-8><title>No</title><style>p {{}}</style>\n{after_head}<p>Sun.</p></html>"
@@ -92,5 +120,6 @@ def test_toxicity_on_held_out_rows(spark):
     score = {r.doc_id: r.score for r in scored}
     assert all((score[k] >= 0.5) == bool(y) for k, _, y in rows) and max(score[900], score[901], score[None]) < 0.5
     assert toxicity.without_toxic(docs, labels).count() == 453
+    assert toxicity.without_toxic(docs, labels.limit(0)).count() == 603
     none = docs.select(toxicity.toxicity_score(docs, labels.limit(0)).alias("t")).agg(F.min("t.score"), F.max("t.score")).first()
     assert tuple(none) == (0.5, 0.5)

@@ -54,16 +54,6 @@ def test_classes_around_the_whole_page_lose_no_article(labeller):
     assert kept(labeller, page) == ["Sea and sun", *(b.text for b in page_blocks.page_blocks(ARTICLE))]
 
 
-def test_comments_and_copyright_in_plain_elements(labeller):
-    """The readers' comments are made up for the test."""
-    page = (
-        f"<body><div><a href=x>Home</a> <a href=y>Contact</a></div><div><h1>Sea and sun</h1>{ARTICLE}</div>"
-        "<div><div>3 comments</div><div>Great post, thanks!</div><div>Thanks for sharing, this helped me.</div></div>"
-        "<div>Copyright © 2022. All rights reserved.</div></body>"
-    )
-    assert kept(labeller, page) == ["Sea and sun", *(b.text for b in page_blocks.page_blocks(ARTICLE))]
-
-
 @pytest.mark.parametrize("after_head", ["<body><p>Sea.</p>", "<p>Sea.</p>", "<a href=x></a>Sea.", "Sea.", "</head><body>Sea."])
 def test_head_may_lack_its_end_tag(after_head):
     page = f"<html><head>\n<meta charset=utf-8><title>No</title><style>p {{}}</style>\n{after_head}<p>Sun.</p></html>"

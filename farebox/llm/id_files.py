@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 import struct
 import zlib
 from collections.abc import Iterator
@@ -10,6 +11,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -18,11 +20,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from farebox.llm.shared_files import located, new_name
+from farebox.llm.slices import bounded
 from farebox.session import configure, materialize, scratch_path, ship_package
 
 MAGIC = b"IDPLANE1"
 #: Ids in a block. Every block but a file's last holds exactly this many.
 BLOCK = 1 << 18
+#: Bytes of text that a task encodes at a time. A longer text is encoded by itself.
+SLICE = 8 << 20
+#: Words that go through the tokenizer as one text.
+TOGETHER = 1 << 12
 TAIL = struct.Struct("<QQQ8s")
 
 
@@ -121,64 +128,83 @@ def read_documents(source, size: int) -> Iterator[tuple[int | None, np.ndarray]]
         yield None if no_id else doc_id, np.concatenate(parts)
 
 
-class WordIds(dict):
-    """Token ids of words, as bytes, from a tokenizer that lower-cases, drops
+def chosen_runs(values: np.ndarray, ends: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of runs of ``values`` that end at ``ends``, the ``chosen`` ones one after another, and their ends."""
+    sizes = np.diff(ends, prepend=0)[chosen]
+    new = np.cumsum(sizes)
+    return values[np.repeat(ends[chosen] - new, sizes) + np.arange(sizes.sum())], new
+
+
+class Encoder:
+    """Token ids of many texts at once, from a tokenizer that lower-cases, drops
     white space and never merges across it.
 
-    Words are remembered, at most about ``remember`` of them. New words of
-    letters alone go through the tokenizer together, which is faster than one
-    by one: each ends in the one token that closes a word. A comma or full
-    stop behind such a word is always a word of its own.
+    Each distinct word of the texts is encoded once. A word of letters is cut
+    from the marks behind it, as the tokenizer does. Such parts go through the
+    tokenizer as one text, which is faster than one by one: each ends in the
+    one token that closes a word. Nothing is kept from call to call.
     """
 
-    def __init__(self, tokenizer_file: str, remember: int = 800_000):
+    def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
 
-        super().__init__()
-        self.tokenizer, self.remember = Tokenizer.from_file(tokenizer_file), remember
+        self.tokenizer = Tokenizer.from_file(tokenizer_file)
         vocabulary = self.tokenizer.get_vocab()
         self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
         self.closes[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
-    def __missing__(self, word: bytes) -> bytes:
-        self[word] = found = self._ids(word.decode())
-        return found
-
-    def _ids(self, text: str) -> bytes:
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
         # The fast form leaves out where in the text each token lies.
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
-
-    def _learn(self, words: set[bytes]) -> None:
-        if len(self) + len(words) > self.remember:
-            self.clear()
-        stems = {w: w[:-1] if w[-1:] in (b",", b".") else w for w in words if w not in self}
-        plain = [stem for stem in set(stems.values()) if stem not in self and stem.decode().isalpha()]
-        if plain:
-            ids = np.frombuffer(self._ids(b" ".join(plain).decode()), "<u4")
-            ends = np.flatnonzero(self.closes[ids]) + 1
-            if len(ends) == len(plain):
-                data, ends = ids.tobytes(), [0, *(ends * 4).tolist()]
-                self.update((w, data[i:j]) for w, i, j in zip(plain, ends, ends[1:]))
-        self.update((w, self[stem] + self[w[-1:]]) for w, stem in stems.items() if stem is not w and stem.decode().isalpha())
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Ids of each text; NULL counts as empty."""
-        split = []
-        for text in texts:
-            data = (text or "").encode("utf-8", "replace")
-            # Special tokens are told apart by case, so a text that may name one stays as it is.
-            split.append((data if b"<|" in data else data.lower()).split())
-        distinct = set().union(*split)
-        self._learn(distinct)
-        # A small dictionary for these texts stays in the processor's cache.
-        here = {word: self[word] for word in distinct}
-        return [b"".join(map(here.__getitem__, words)) for words in split]
+        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _parts(self, parts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of distinct parts of words, and where each part's ids end."""
+        marks = pc.and_(pc.equal(pc.utf8_rtrim(parts, string.punctuation), ""), pc.not_equal(parts, ""))
+        closed = pc.or_(_letters(parts), marks).to_numpy(zero_copy_only=False)
+        order = [np.flatnonzero(closed), np.flatnonzero(~closed)]
+        ids, sizes = [np.empty(0, "<u4")], [np.empty(0, np.int64)]
+        for at in range(0, len(order[0]), TOGETHER):
+            some = parts.take(pa.array(order[0][at : at + TOGETHER])).to_numpy(zero_copy_only=False).tolist()
+            found = self._ids([" ".join(some)])[0]
+            ends = np.flatnonzero(self.closes[found]) + 1
+            if len(ends) != len(some):
+                each = self._ids(some)
+                found, ends = np.concatenate(each), np.cumsum([len(x) for x in each])
+            ids.append(found)
+            sizes.append(np.diff(ends, prepend=0))
+        others = self._ids(parts.take(pa.array(order[1])).to_pylist())
+        sizes.append(np.array([len(x) for x in others], np.int64))
+        place = np.argsort(np.concatenate(order))
+        return chosen_runs(np.concatenate(ids + others), np.cumsum(np.concatenate(sizes)), place)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts, one after another, and where each text's ids end; NULL counts as empty."""
+        texts = pc.fill_null(texts, "")
+        # Special tokens are told apart by case, so a text that may name one stays as it is.
+        texts = pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts))
+        split = pc.ascii_split_whitespace(texts)
+        words = split.flatten().dictionary_encode()
+        stems = pc.utf8_rtrim(words.dictionary, string.punctuation)
+        stems = pc.if_else(_letters(stems), stems, words.dictionary)
+        pairs = zip(*(x.to_numpy(zero_copy_only=False) for x in (words.dictionary, stems)))
+        tails = [word[len(stem) :] for word, stem in pairs]
+        parts = pa.concat_arrays([stems, pa.array(tails, stems.type)]).dictionary_encode()
+        both = parts.indices.to_numpy().reshape(2, -1).T.ravel()
+        ids, ends = chosen_runs(*self._parts(parts.dictionary), both)
+        ids, ends = chosen_runs(ids, ends[1::2], words.indices.to_numpy())
+        last = np.cumsum(pc.list_value_length(split).to_numpy(), dtype=np.int64)
+        return ids, np.concatenate([[0], ends])[last]
+
+
+def _letters(words: pa.Array) -> pa.Array:
+    """Whether a word has letters alone, in lower case too: only the dotted capital I turns into a letter and a mark."""
+    return pc.and_(pc.utf8_is_alpha(words), pc.invert(pc.match_substring(words, "\u0130")))
 
 
 @lru_cache(maxsize=1)
-def word_ids(tokenizer_file: str) -> WordIds:
-    """One encoder a Python worker, so that a task finds the words of earlier tasks."""
-    return WordIds(tokenizer_file)
+def encoder(tokenizer_file: str) -> Encoder:
+    """One encoder a Python worker, as loading the vocabulary takes a while."""
+    return Encoder(tokenizer_file)
 
 
 def write_ids(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int = 2) -> DataFrame:
@@ -198,13 +224,16 @@ def write_ids(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int = 2
     end = struct.pack("<I", end_id)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, words, writer = TaskContext.get().partitionId(), word_ids(tokenizer_file), None
-        for batch in (b.slice(at, 256) for b in batches for at in range(0, len(b), 256)):
+        part, writer = TaskContext.get().partitionId(), None
+        for batch in bounded(batches, 1, SLICE):
             if writer is None:
                 system, path = located(name := new_name(folder, part, ".ids"))
                 writer = IdFileWriter(system.open_output_stream(path))
-            for doc_id, ids in zip(batch.column(0).to_pylist(), words.encode(batch.column(1).to_pylist())):
-                writer.add(doc_id, ids + end)
+            ids, ends = encoder(tokenizer_file).encode(batch.column(1))
+            start = 0
+            for doc_id, stop in zip(batch.column(0).to_pylist(), ends.tolist()):
+                writer.add(doc_id, ids[start:stop].tobytes() + end)
+                start = stop
         if writer is not None:
             writer.close()
             writer.out.close()

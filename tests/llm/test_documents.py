@@ -208,6 +208,16 @@ def test_piece_counts_match_greedy_cutting(docs):
     assert [r.n_tokens for r in got] == [sum(map(greedy, (r.text or "").split())) for r in docs.collect()]
 
 
+def test_words_are_encoded_as_the_tokenizer_does():
+    encode = id_files.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    words = ["\u0130stanbul", "\u0130###", "don't,", "'s", "a's.", "A<|endoftext|>b", "e\u0301,", "\u0301,", "12,5", "\u01c5!",
+             "\u6f22\u5b57\u3002", "a\u200db", "\x1c a\x1fb", "\x85x", "_a_", "^`~", "\u2167", "x\u00b2", "", None, " ", " a\u2003b "]
+    texts = [*words, " ".join(filter(None, words)), "ka" * 200_000, "ka, lo. " * 50_000]
+    ids, ends = encode.encode(pa.array(texts, pa.string()))
+    for text, found in zip(texts, np.split(ids, ends[:-1]), strict=True):
+        assert found.tolist() == encode.tokenizer.encode(text or "", add_special_tokens=False).ids
+
+
 def test_token_ids_survive_the_files(spark, docs, tmp_path, empty):
     from tokenizers import Tokenizer
 

@@ -117,9 +117,25 @@ def _central_links(rows: np.ndarray, groups: np.ndarray, least: float) -> tuple[
     return i, j
 
 
-def _neighbours(least: float, first: bool):
+def _most_alike(one: np.ndarray, other: np.ndarray, same: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Of pairs between the groups ``one`` and ``other``, the ``most`` pairs with the largest
+    ``same`` for any two groups, and whether their groups have more."""
+    low, high = np.minimum(one, other), np.maximum(one, other)
+    order = np.lexsort((-same, high, low))
+    new = (np.diff(low[order], prepend=-1) != 0) | (np.diff(high[order], prepend=-1) != 0)
+    starts, run = np.flatnonzero(new), np.cumsum(new) - 1
+    keep = np.arange(len(order)) - starts[run] < most
+    return order[keep], np.bincount(run)[run[keep]] > most
+
+
+def _neighbours(least: float, most: int | None):
     """Candidates among rows that are sorted by order and signature: pairs of
-    different components with at least the share ``least`` of equal hashes."""
+    different components with at least the share ``least`` of equal hashes.
+
+    The first search, without ``most``, takes the nearest rows of crowded
+    regions. Others take up to ``most`` pairs of a batch for any two
+    components, and mark them if these have more."""
+    first = most is None
 
     def find(nodes: np.ndarray, orders: np.ndarray, groups: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, ...]:
         cut = (orders[1:] != orders[:-1]) | (rows[1:, :DEPTH] != rows[:-1, :DEPTH]).any(axis=1)
@@ -162,8 +178,12 @@ def _neighbours(least: float, first: bool):
             if tail is not None:
                 here = tuple(map(np.concatenate, zip(tail, here)))
             i, j, same = find(*here)
+            held_back = np.zeros(len(i), bool)
+            if most is not None and len(i):
+                kept, held_back = _most_alike(here[2][i], here[2][j], same, most)
+                i, j, same = i[kept], j[kept], same[kept]
             a, b = here[0][i], here[0][j]
-            found = {"a": np.minimum(a, b), "b": np.maximum(a, b), "alike": same.astype(np.float32)}
+            found = {"a": np.minimum(a, b), "b": np.maximum(a, b), "alike": same.astype(np.float32), "held_back": held_back}
             yield pa.RecordBatch.from_pydict({k: pa.array(v) for k, v in found.items()})
             tail = tuple(x[-NEIGHBOURS:] for x in here)
 
@@ -185,8 +205,8 @@ def _places(nodes: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:
     return nodes, materialize(placed.join(shared.where("least <> most"), "head").select("node", "order", "n"))
 
 
-def _candidates(nodes: DataFrame, places: DataFrame, least: float, first: bool) -> DataFrame:
-    """Pairs of neighbours in the sorted orders, each once."""
+def _candidates(nodes: DataFrame, places: DataFrame, least: float, most: int | None = None) -> DataFrame:
+    """Pairs of neighbours in the sorted orders, each once; at most ``most`` of a batch for two components."""
     turned = F.array(*(
         F.concat(F.substring("signature", 2 * DEPTH * k + 1, 2 * HASHES), F.substring("signature", 1, 2 * DEPTH * k))
         for k in range(ORDERS)
@@ -197,8 +217,8 @@ def _candidates(nodes: DataFrame, places: DataFrame, least: float, first: bool)
         .repartitionByRange("order", "row")
         .sortWithinPartitions("order", "row")
     )
-    pairs = sorted_rows.mapInArrow(_neighbours(least, first), "a long, b long, alike float")
-    return materialize(pairs.groupBy("a", "b").agg(F.max("alike").alias("alike")))
+    pairs = sorted_rows.mapInArrow(_neighbours(least, most), "a long, b long, alike float, held_back boolean")
+    return materialize(pairs.groupBy("a", "b").agg(F.max("alike").alias("alike"), F.bool_or("held_back").alias("held_back")))
 
 
 def _confirm(size: int, threshold: int):
@@ -244,8 +264,11 @@ def near_copies(
     candidate whose ends aren't connected yet.
 
     *Further searches.* Rows of crowded regions are searched again in new
-    orders, now for all neighbours that belong to other groups, until a search
-    adds no link. So a group holds together without a text that all resemble.
+    orders, now for all neighbours that belong to other groups. As one link
+    joins two groups, the first of these searches confirms only their most
+    similar pair; each later one takes sixteen times as many, for groups that
+    are still apart. They end when one adds no link and leaves no pair out. So a group holds together
+    without a text that all resemble.
 
     Documents without words are linked with nothing. NULL texts count as
     empty. Rows that share an id and a text are one class; NULL ids join a
@@ -269,7 +292,7 @@ def near_copies(
     share = threshold / 100
     least = share - MARGIN * (share * (1 - share) / HASHES) ** 0.5
     nodes, places = _places(classes.select("node", "signature", F.col("node").alias("component")), 0)
-    candidates = _candidates(nodes, places, least, first=True)
+    candidates = _candidates(nodes, places, least)
     crowded = materialize(places.where(F.col("n") > CROWD).select("node").distinct())
     ends = candidates.select(F.explode(F.array("a", "b")).alias("node")).union(crowded).distinct()
     examples = ends.join(classes, "node").select("node", "example.*")
@@ -295,17 +318,19 @@ def near_copies(
     second = confirmed(open_pairs.where(apart))
     checked = first.union(second)
     groups = components(checked.where("linked"))
-    turn, more = 0, not crowded.isEmpty()
+    turn, most, more = 0, 1, not crowded.isEmpty()
     while more:
         turn += 1
         unsettled = crowded.join(classes, "node").join(groups, "node", "left")
         unsettled = unsettled.select("node", "signature", F.coalesce("component", "node").alias("component"))
-        candidates = _candidates(*_places(unsettled, turn), least, first=False)
+        candidates = _candidates(*_places(unsettled, turn), least, most)
         found = confirmed(candidates.join(checked, ["a", "b"], "left_anti"))
         checked = checked.union(found)
-        more = not found.where("linked").isEmpty()
-        if more:
+        if not found.where("linked").isEmpty():
             groups = components(checked.where("linked"))
+        else:
+            more = not candidates.where("held_back").isEmpty()
+        most *= 16
     named = classes.join(groups, "node", "left").select(
         "set_key", "least_id", F.coalesce("component", "node").alias("group")
     )

@@ -89,10 +89,19 @@ def test_texts_alike_stay_a_pair_when_both_resemble_a_typical_one():
     twin = int(np.flatnonzero((rows[1:] == rows[:-1]).all(axis=1))[0])
     columns = [pa.array(range(60)), pa.array([0] * 60), pa.array(range(60)), pa.array([r.astype(">u2").tobytes() for r in rows])]
     batch = pa.RecordBatch.from_arrays(columns, ["node", "order", "component", "row"])
-    found = [pair for b in near_copies._neighbours(0.6, first=True)([batch]) for pair in zip(*(c.to_pylist() for c in b.columns[:2]))]
+    found = [pair for b in near_copies._neighbours(0.6, None)([batch]) for pair in zip(*(c.to_pylist() for c in b.columns[:2]))]
     assert (twin, twin + 1) in found
 
 
+def test_two_groups_pass_on_their_most_similar_pairs():
+    one, other = np.array([5, 9, 5, 5, 2]), np.array([9, 5, 9, 7, 5])
+    alike = np.array([0.7, 0.9, 0.8, 0.6, 0.7])
+    kept, more = near_copies._most_alike(one, other, alike, 1)
+    assert dict(zip(kept.tolist(), more.tolist())) == {1: True, 3: False, 4: False}
+    kept, more = near_copies._most_alike(one, other, alike, 3)
+    assert sorted(kept.tolist()) == [0, 1, 2, 3, 4] and not more.any()
+
+
 def test_without_near_copies_keeps_one_of_each_group_and_the_columns(docs, empty):
     kept = near_copies.without_near_copies(docs)
     groups = near_copies.near_copies(docs).where("doc_id is not null and n_shingles > 0")

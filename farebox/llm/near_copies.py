@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.llm.components import components
+from farebox.llm.text_words import mixed
 from farebox.session import configure, materialize, ship_package
 
 #: Sorted orders of the signatures, and hashes that two texts must share at the start of one to be compared there.
@@ -27,12 +28,6 @@ MARGIN = 4.5
 _ODD = (np.random.default_rng(7).integers(0, 2**63, HASHES, dtype=np.uint64) << np.uint64(1)) | np.uint64(1)
 
 
-def mixed(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
 class WordHashes(dict):
     """64-bit hashes of words, remembered for at most ``remember`` words."""
 

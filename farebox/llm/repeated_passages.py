@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -10,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm.near_copies import WordHashes, mixed
+from farebox.llm.slices import bounded
+from farebox.llm.text_words import TextWords, binary_parts, mixed
 from farebox.llm.word_index import WordIndex
 from farebox.session import configure, materialize, ship_package
 
@@ -18,100 +18,129 @@ from farebox.session import configure, materialize, ship_package
 ANCHOR = 6
 #: Words that a task puts into one index, and words around one anchor from which on they are dealt out by further runs.
 SHARD, CROWDED = 400_000, 20_000
-
-
-def word_numbers(text: str | None, known: WordHashes) -> np.ndarray:
-    words = (text or "").encode("utf-8", "replace").split()
-    return np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
+#: Bytes of text that a task looks at together, and passages that it hands on together.
+SLICE, PASSAGES = 2 << 20, 20_000
 
 
 def short_runs(words: np.ndarray, size: int) -> np.ndarray:
     """A hash of every run of ``size`` words."""
-    runs = np.zeros(len(words) - size + 1, np.uint64)
+    runs = np.zeros(max(0, len(words) - size + 1), np.uint64)
     for k in range(size):
-        runs = mixed(runs + words[k : len(words) - size + 1 + k])
+        runs = mixed(runs + words[k : len(runs) + k])
     return runs
 
 
-def anchors(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def smallest(runs: np.ndarray, span: int) -> np.ndarray:
+    """Where the smallest of every ``span`` neighbours is, by their upper 44 bits; the first of equal ones."""
+    places = np.uint64((1 << 20) - 1)
+    found = np.empty(max(0, len(runs) - span + 1), np.int64)
+    for i in range(0, len(found), 1 << 19):
+        best = runs[i : i + (1 << 19) + span - 1] & ~places
+        best |= np.arange(len(best), dtype=np.uint64)
+        reach = 1
+        while reach < span:
+            step = min(reach, span - reach)
+            best = np.minimum(best[:-step], best[step:])
+            reach += step
+        found[i : i + (1 << 19)] = (best & places).astype(np.int64) + i
+    return found
+
+
+def _stretches(keys: np.ndarray, first: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Neighbouring windows of one text with equal ``keys``: the text, the first window and the last."""
+    owner = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    inside = owner[: len(keys)] == owner[window - 1 :]
+    other = np.ones(len(keys) + 1, bool)
+    other[1:-1] = (keys[1:] != keys[:-1]) | (owner[1 : len(keys)] != owner[: len(keys) - 1]) | (inside[1:] != inside[:-1])
+    begin = np.flatnonzero(inside & other[:-1])
+    return owner[begin], begin, np.flatnonzero(inside & other[1:])
+
+
+def anchors(words: np.ndarray, first: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
     """For stretches of neighbouring windows, the short run of smallest hash that
-    all of them hold: its hash, the first window and the last.
+    all of them hold: its hash, the text, the first window and the last.
 
-    Equal windows have equal anchors, wherever they are.
+    ``first`` holds the place of each text's first word. Equal windows have
+    equal anchors, wherever they are.
     """
     if len(words) < window:
-        return (np.empty(0, np.int64),) * 3
+        return (np.empty(0, np.int64),) * 4
     size = min(ANCHOR, window)
     runs = short_runs(words, size)
-    span = window - size + 1
-    at = np.concatenate([
-        np.lib.stride_tricks.sliding_window_view(runs[i : i + 65536 + span - 1], span).argmin(axis=1) + i
-        for i in range(0, len(runs) - span + 1, 65536)
-    ]) + np.arange(len(runs) - span + 1) % 65536
-    first = np.flatnonzero(np.diff(at, prepend=-1))
-    return runs[at[first]].view(np.int64), first, np.append(first[1:], len(at)) - 1
+    at = smallest(runs, window - size + 1)
+    owner, begin, last = _stretches(at, first, window)
+    return runs[at[begin]].view(np.int64), owner, begin, last
+
+
+def finer_anchors(words: np.ndarray, first: np.ndarray, window: int, depth: int) -> tuple[np.ndarray, ...]:
+    """Like ``anchors``, but by the ``depth`` short runs of smallest hash in a window together."""
+    size = min(ANCHOR, window)
+    runs = np.lib.stride_tricks.sliding_window_view(short_runs(words, size), window - size + 1)
+    keys = np.full(len(runs), depth, np.uint64)
+    for i in range(0, len(runs), 1 << 16):
+        for column in np.sort(runs[i : i + (1 << 16)], axis=1)[:, :depth].T:
+            keys[i : i + (1 << 16)] = mixed(keys[i : i + (1 << 16)] + column)
+    owner, begin, last = _stretches(keys, first, window)
+    return keys[begin].view(np.int64), owner, begin, last
 
 
 def _anchor_lists(window: int):
+    """Each text's anchors; those that it holds several times are listed twice."""
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordHashes()
-        for batch in batches:
-            found = [anchors(word_numbers(text.as_py(), known), window)[0] for text in batch.column(2)]
-            ends = np.concatenate([[0], np.cumsum([len(x) for x in found])]).astype(np.int32)
-            lists = pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int64), *found]))
+        for batch in bounded(batches, 2, SLICE):
+            words = TextWords(batch.column(2))
+            hashes, owner, _, _ = anchors(words.hashes(), words.first, window)
+            order = np.lexsort((hashes, owner))
+            hashes, owner = hashes[order], owner[order]
+            kept = np.ones(len(order), bool)
+            kept[2:] = (hashes[2:] != hashes[:-2]) | (owner[2:] != owner[:-2])
+            ends = np.searchsorted(owner[kept], np.arange(len(batch) + 1)).astype(np.int32)
+            lists = pa.ListArray.from_arrays(ends, hashes[kept])
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), lists], ["id", "text_hash", "anchors"])
 
     return find
 
 
-def _passages(window: int, id_type: pa.DataType):
+def _cut(batch: pa.RecordBatch, short: np.ndarray, window: int, found: tuple, start: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Rows of (id, text_hash, anchor, start, words) for stretches of windows."""
+    for i in range(0, len(start), PASSAGES):
+        hashes, owner, begin, last = (x[i : i + PASSAGES] for x in found)
+        ends = np.append(0, np.cumsum(last - begin + window))
+        words = short[np.arange(ends[-1]) + np.repeat(begin - ends[:-1], np.diff(ends))]
+        buffers = [None, pa.py_buffer((4 * ends).astype(np.int32)), pa.py_buffer(words)]
+        parts = pa.Array.from_buffers(pa.binary(), len(begin), buffers)
+        whose = pa.array(owner)
+        columns = [batch.column(0).take(whose), batch.column(1).take(whose), pa.array(hashes), pa.array(start[i : i + PASSAGES], pa.int32()), parts]
+        yield pa.RecordBatch.from_arrays(columns, ["id", "text_hash", "anchor", "start", "words"])
+
+
+def _passages(window: int):
     """The words around every anchor that occurs elsewhere too."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordHashes()
-        for batch in (b.slice(at, 500) for b in batches for at in range(0, len(b), 500)):
-            columns: list[list] = [[], [], [], [], []]
-            for row in batch.to_pylist():
-                words = word_numbers(row["body"], known)
-                short = (words >> np.uint64(32)).astype("<u4")
-                hashes, first, last = anchors(words, window)
-                hit = np.isin(hashes, np.array(row["anchors"], np.int64))
-                for anchor, i, j in zip(hashes[hit].tolist(), first[hit].tolist(), last[hit].tolist()):
-                    values = (row["id"], row["text_hash"], anchor, i, short[i : j + window].tobytes())
-                    for column, value in zip(columns, values):
-                        column.append(value)
-            types = [id_type, pa.int64(), pa.int64(), pa.int32(), pa.binary()]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, types)], ["id", "text_hash", "anchor", "start", "words"]
-            )
+        for batch in bounded(batches, 2, SLICE):
+            words = TextWords(batch.column(2))
+            hashes = words.hashes()
+            found = anchors(hashes, words.first, window)
+            hit = np.isin(found[0], batch.column(3).flatten().to_numpy(zero_copy_only=False))
+            found = tuple(x[hit] for x in found)
+            short = (hashes >> np.uint64(32)).astype("<u4")
+            yield from _cut(batch, short, window, found, found[2] - words.first[found[1]])
 
     return cut
 
 
-def finer_anchors(words: np.ndarray, window: int, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Like ``anchors``, but by the ``depth`` short runs of smallest hash in a window together."""
-    size = min(ANCHOR, window)
-    runs = np.lib.stride_tricks.sliding_window_view(short_runs(words, size), window - size + 1)
-    keys = np.full(len(runs), depth, np.uint64)
-    for column in np.sort(runs, axis=1)[:, :depth].T:
-        keys = mixed(keys + column)
-    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-    return keys[first].view(np.int64), first, np.append(first[1:], len(keys)) - 1
-
-
 def _finer_passages(window: int, depth: int):
     """Passages cut where their finer anchor changes."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows, keys, starts, parts = [], [], [], []
-            for n, (start, words) in enumerate(zip(batch.column(3).to_pylist(), batch.column(4).to_pylist())):
-                found = finer_anchors(np.frombuffer(words, "<u4").astype(np.uint64), window, depth)
-                for key, i, j in zip(*(x.tolist() for x in found)):
-                    rows.append(n), keys.append(key), starts.append(start + i), parts.append(words[4 * i : 4 * (j + window)])
-            whose = pa.array(rows, pa.int64())
-            new = [pa.array(keys, pa.int64()), pa.array(starts, pa.int32()), pa.array(parts, pa.binary())]
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(whose), batch.column(1).take(whose), *new], batch.schema.names)
+        for batch in bounded(batches, 4, SLICE):
+            data, first = binary_parts(batch.column(4))
+            short, first = np.frombuffer(data.tobytes(), "<u4"), first // 4
+            found = finer_anchors(short.astype(np.uint64), first, window, depth)
+            start = batch.column(3).to_numpy()[found[1]] + found[2] - first[found[1]]
+            yield from _cut(batch, short, window, found, start)
 
     return cut
 
@@ -119,69 +148,86 @@ def _finer_passages(window: int, depth: int):
 def repeated_windows(passages: list[bytes], twice: list[bool], window: int) -> list[bytes]:
     """For each passage a byte per window, 1 if the window occurs at least twice.
 
-    Passages that occur more than once stand twice in the index.
+    All windows of a passage that itself occurs more than once do.
     """
     arrays = [np.frombuffer(p, "<u4") for p in passages]
-    stored = arrays + [a for a, again in zip(arrays, twice) if again]
-    lengths = np.array([len(a) for a in stored])
+    lengths = np.array([len(a) for a in arrays])
     starts = np.cumsum(lengths + 1) - lengths
     text = np.zeros(int((lengths + 1).sum()) + 1, np.int64)
     inside = np.ones(len(text), bool)
     inside[0], inside[starts + lengths] = False, False
-    text[inside] = np.unique(np.concatenate(stored), return_inverse=True)[1] + 1
-    starts, lengths = starts[: len(arrays)], lengths[: len(arrays)]
-    index = WordIndex(text, int(lengths.max()))
-    whole = index.repeated(starts + lengths - 1, lengths) == lengths
-    found = [np.ones(n - window + 1, np.uint8) if w else np.zeros(n - window + 1, np.uint8) for n, w in zip(lengths, whole)]
-    partly = np.flatnonzero(~whole)
-    counts = lengths[partly] - window + 1
-    owner = np.repeat(np.arange(len(partly)), counts)
-    nth = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
-    hit = index.repeated(starts[partly][owner] + nth + window - 1, np.full(len(owner), window)) == window
+    text[inside] = np.unique(np.concatenate(arrays), return_inverse=True)[1] + 1
+    index = WordIndex(text, window)
+    counts = lengths - window + 1
+    found = [np.full(n, again, np.uint8) for n, again in zip(counts.tolist(), twice)]
+    # Words that all windows of a passage share: unless they occur elsewhere, no window does.
+    once = np.flatnonzero(~np.array(twice, bool) & (counts > 0))
+    shared = np.maximum(window - counts[once] + 1, 0)
+    once = once[index.repeated(starts[once] + window - 1, shared) == shared]
+    owner = np.repeat(once, counts[once])
+    nth = np.arange(len(owner)) - np.repeat(np.cumsum(counts[once]) - counts[once], counts[once])
+    hit = index.repeated(starts[owner] + nth + window - 1, np.full(len(owner), window)) == window
     for n, k in zip(owner[hit].tolist(), nth[hit].tolist()):
-        found[partly[n]][k] = 1
+        found[n][k] = 1
     return [f.tobytes() for f in found]
 
 
 def _search(window: int):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def found(rows: list[tuple]) -> pa.RecordBatch:
-            hits = repeated_windows([r[1] for r in rows], [r[2] > 1 for r in rows], window)
-            kept = [(r[0], r[3], hit) for r, hit in zip(rows, hits) if any(hit)]
+        def found(rows: list[tuple], hits: list[bytes]) -> pa.RecordBatch:
+            kept = [(r[0], r[3], hit) for r, hit in zip(rows, hits) if 1 in hit]
             columns = list(zip(*kept)) or [(), (), ()]
             types = [pa.int64(), pa.int64(), pa.binary()]
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["anchor", "passage", "hit"])
 
-        held, size = [], 0
-        for batch in batches:
-            for row in zip(*(c.to_pylist() for c in batch.columns)):
-                if size >= SHARD and row[0] != held[-1][0]:
-                    yield found(held)
-                    held, size = [], 0
-                held.append(row)
-                size += len(row[1]) // 4
+        def groups() -> Iterator[list[tuple]]:
+            group: list[tuple] = []
+            for batch in batches:
+                for row in zip(*(c.to_pylist() for c in batch.columns)):
+                    if group and row[0] != group[0][0]:
+                        yield group
+                        group = []
+                    group.append(row)
+            if group:
+                yield group
+
+        # A passage alone with its anchor needs no search: it repeats as a whole or not at all.
+        alone, held, size = [], [], 0
+        for group in groups():
+            if len(group) > 1:
+                held += group
+                size += sum(len(r[1]) for r in group) // 4
+            elif group[0][2] > 1:
+                alone += group
+            if size >= SHARD:
+                yield found(held, repeated_windows([r[1] for r in held], [r[2] > 1 for r in held], window))
+                held, size = [], 0
+            if len(alone) >= PASSAGES:
+                yield found(alone, [b"\1" * (len(r[1]) // 4 - window + 1) for r in alone])
+                alone = []
         if held:
-            yield found(held)
+            yield found(held, repeated_windows([r[1] for r in held], [r[2] > 1 for r in held], window))
+        yield found(alone, [b"\1" * (len(r[1]) // 4 - window + 1) for r in alone])
 
     return search
 
 
 def _remove(window: int):
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (b.slice(at, 500) for b in batches for at in range(0, len(b), 500)):
-            totals, removed, texts = [], [], []
-            for text, hits in zip(batch.column(2), batch.column(3)):
-                words = (text.as_py() or "").encode("utf-8", "replace").split()
-                change = np.zeros(len(words) + 1, np.int32)
-                for hit in hits.as_py() or ():
-                    at = np.flatnonzero(np.frombuffer(hit["hit"], np.uint8)) + hit["start"]
-                    change[at] += 1
-                    change[at + window] -= 1
-                gone = np.cumsum(change[:-1]) > 0
-                totals.append(len(words))
-                removed.append(int(gone.sum()))
-                texts.append(b" ".join([w for w, g in zip(words, gone.tolist()) if not g] if gone.any() else words).decode())
-            new = [pa.array(totals, pa.int64()), pa.array(removed, pa.int64()), pa.array(texts, pa.string())]
+        for batch in bounded(batches, 2, SLICE):
+            words = TextWords(batch.column(2))
+            hits = batch.column(3)
+            owner = np.repeat(np.arange(len(batch)), hits.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+            hits = hits.flatten()
+            flags, ends = binary_parts(hits.field(1))
+            begin = words.first[owner] + hits.field(0).to_numpy(zero_copy_only=False)
+            places = np.arange(len(flags)) + np.repeat(begin - ends[:-1], np.diff(ends))
+            change = np.zeros(len(words.start) + window + 1, np.int64)
+            change[places[flags == 1]] = 1
+            begun = np.cumsum(change)
+            gone = begun[: len(words.start)] > np.append(np.zeros(window, np.int64), begun)[: len(words.start)]
+            removed = np.diff(np.append(0, np.cumsum(gone))[words.first])
+            new = [pa.array(np.diff(words.first)), pa.array(removed), words.joined(~gone)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), *new], ["id", "text_hash", "n_words", "n_removed", "kept_text"]
             )
@@ -199,12 +245,13 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     *Crowded anchors.* Where very many different passages share an anchor, such
     as a line that many documents hold, they are dealt out anew by the two
-    smallest runs of a window, then by three and so on. Equal windows agree in
+    smallest runs of a window, then by four and so on. Equal windows agree in
     these too, so they still meet, and no task holds all passages of an anchor.
 
     *Index.* Such passages are dealt out by anchor; equal ones are combined
     before the shuffle, so a passage that a third of all documents share is
-    searched once. A task builds compressed full-text indexes (FM-indexes over
+    searched once, and one that has its anchor to itself needs no search. For
+    the others, a task builds compressed full-text indexes (FM-indexes over
     wavelet trees) of a few hundred thousand words each and streams the
     passages through a backward search, which reports how far each run of
     words occurs at least twice.
@@ -228,11 +275,10 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     hits = each.join(common, "anchor").groupBy("id", "text_hash").agg(F.collect_set("anchor").alias("anchors"))
     hits = hits.select(F.col("id").alias("hit_id"), F.col("text_hash").alias("hit_hash"), "anchors")
     same = F.col("id").eqNullSafe(F.col("hit_id")) & (F.col("text_hash") == F.col("hit_hash"))
-    id_type = pa.int64() if kind == "bigint" else pa.int32() if kind == "int" else pa.string()
     passages = materialize(
         keyed.join(hits, same)
         .select("id", "text_hash", "body", "anchors")
-        .mapInArrow(_passages(window, id_type), f"id {kind}, text_hash long, anchor long, start int, words binary")
+        .mapInArrow(_passages(window), f"id {kind}, text_hash long, anchor long, start int, words binary")
     )
     def combined(some: DataFrame) -> DataFrame:
         return some.groupBy("anchor", "words").agg(F.count(F.lit(1)).alias("n"))
@@ -246,7 +292,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         settled = calm if settled is None else settled.union(calm)
         if last:
             break
-        depth += 1
+        depth *= 2
         rest = passages.join(F.broadcast(crowded), "anchor").select(passages.columns)
         passages = materialize(rest.mapInArrow(_finer_passages(window, depth), passages.schema))
     passages = settled

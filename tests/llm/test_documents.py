@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from farebox.llm import benchmark_leaks as leaks
 from farebox.llm import exact_copies, id_files, near_copies, piece_counts, repeated_passages, source_mix
+from farebox.llm.text_words import TextWords
 
 SCHEMA = "doc_id long, text string, source string, hash long, target string"
 
@@ -204,6 +205,31 @@ def test_passages_around_a_common_line_are_searched_in_parts(spark, monkeypatch)
     assert got == want and any(want.values())
 
 
+def test_copies_alone_with_their_anchors_are_not_searched(monkeypatch):
+    """Made-up passages: two copies of one, and two that share an anchor and differ at the end."""
+    searched = []
+    windows = repeated_passages.repeated_windows
+    monkeypatch.setattr(repeated_passages, "repeated_windows", lambda found, *rest: searched.append(len(found)) or windows(found, *rest))
+    first, second, third = (np.array(x, "<u4").tobytes() for x in (range(40), range(50, 90), [*range(50, 86), 1, 2, 3, 4]))
+    columns = [pa.array([1, 2, 2], pa.int64()), pa.array([first, second, third]), pa.array([2, 1, 1], pa.int64()), pa.array([7, 8, 9], pa.int64())]
+    batch = pa.RecordBatch.from_arrays(columns, ["anchor", "words", "n", "passage"])
+    rows = [tuple(r.values()) for b in repeated_passages._search(35)(iter([batch])) for r in b.to_pylist()]
+    assert sorted(rows) == [(1, 7, b"\1" * 6), (2, 8, b"\1\1\0\0\0\0"), (2, 9, b"\1\1\0\0\0\0")]
+    assert searched == [2]
+
+
+def test_words_are_split_and_joined_as_bytes_are():
+    texts = [None, "", " \n", "one", " a\x0bb\tc\x1cd ", "\u00e9\u2003x  y\r", "z", "a b " * 3, "w" * 600_000 + " a b"]
+    words = TextWords(pa.array(["cut off", *texts])[1:])
+    split = [(t or "").encode().split() for t in texts]
+    assert np.diff(words.first).tolist() == [len(w) for w in split]
+    number = dict(zip([w for ws in split for w in ws], words.hashes().tolist()))
+    assert [number[w] for ws in split for w in ws] == words.hashes().tolist() and len(set(number.values())) == len(number)
+    odd = np.arange(len(words.start)) % 3 != 1
+    kept = iter(odd.tolist())
+    assert words.joined(odd).to_pylist() == [b" ".join([w for w in ws if next(kept)]).decode() for ws in split]
+
+
 def test_piece_counts_match_greedy_cutting(docs):
     pieces = ["▁", "▁k", "▁ka", "a", "ka", "kalo", "lo", "lom", "o", "mi", "m", "i", "te", "t", "e", "r", "S", "un", "u", "kalomit"]
     def greedy(word):

@@ -107,8 +107,8 @@ def _slices(docs: DataFrame, slice_bytes: int) -> DataFrame:
         number, f"ids array<{kind}>, held_out array<boolean>, sizes array<int>, tokens array<int>, words array<long>"
     ).withColumn("slice", F.monotonically_increasing_id())
     path = scratch_path(docs.sparkSession, "word-slices")
-    # Small row groups: a task reads a few slices at a time.
-    found.write.mode("overwrite").option("parquet.block.size", slice_bytes).parquet(path)
+    # A row group for each slice, so that tasks write and read one at a time.
+    found.write.mode("overwrite").option("parquet.block.row.count.limit", 1).option("compression", "zstd").parquet(path)
     return docs.sparkSession.read.parquet(path)
 
 
@@ -184,7 +184,7 @@ def _answered(slices: DataFrame, answers: list[str], corpus: dict, parts: int) -
     path = scratch_path(slices.sparkSession, "totals")
     asked = slices.mapInArrow(_each_slice(ask), "slice long, part int, keys binary, amounts array<float>")
     totals = asked.groupBy("part").applyInArrow(_add_up, "slice long, part int, totals array<float>, positive long")
-    totals.repartition("slice").write.mode("overwrite").partitionBy("slice").parquet(path)
+    totals.repartition("slice").write.mode("overwrite").option("compression", "zstd").partitionBy("slice").parquet(path)
     return path
 
 

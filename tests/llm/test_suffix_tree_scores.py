@@ -5,10 +5,13 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from farebox.llm.suffix_tree_scores import document_scores, suffix_tree_scores
+from farebox.llm.suffix_tree_scores import _slices, document_scores, suffix_tree_scores
+from farebox.session import configure
 
 SCHEMA = "doc_id long, text string, held_out boolean, score long, slice string"
 
@@ -70,6 +73,16 @@ def test_scores_match_one_tree(spark, slice_bytes):
         assert a[5:] == pytest.approx(b[5:], rel=1e-6)
 
 
+def test_a_task_holds_one_large_slice_at_a_time(spark):
+    """Three invented texts of 12 MB each, read by one task."""
+    docs = configure(spark).range(0, 3, 1, 1).select("id", F.repeat(F.lit("ka lo "), 2 << 20).cast("binary").alias("text"), F.lit(False).alias("held_out"))
+    slices = _slices(docs, 6 << 20)
+    files = {r.f for r in slices.select(F.input_file_name().alias("f")).collect()}
+    assert [pq.ParquetFile(f.removeprefix("file://")).num_row_groups for f in files] == [3]
+    sizes = lambda batches: (pa.RecordBatch.from_pydict({"n": pa.array([len(b)], pa.int64())}) for b in batches)
+    assert [r.n for r in slices.coalesce(1).mapInArrow(sizes, "n long").collect()] == [1, 1, 1]
+
+
 def test_registered_query(spark, sf01):
     found = document_scores(spark, sf01).collect()
     assert len(found) == spark.read.parquet(f"{sf01}/documents.parquet").count()

@@ -1,106 +1,38 @@
-"""The winning version of each key, kept across micro-batches.
+"""Changes of the winning version of each key from one micro-batch to the next.
 
-``version_changes`` is a stateful operator (``applyInPandasWithState``):
-for every key it stores the winning raw row so far, where winning means
-greatest by the ordering columns (descending, NULL last) and then by the
-tie-break columns. Rows of a key are processed in order of their
-extraction time; whenever a new row beats the stored winner the operator
-emits a retraction of the old winner (sign -1) and the new winner (sign
-+1), both stamped with the extraction time that caused the change. A row
-that loses the ordering never replaces the stored one, however late it
-arrives. Each group holds the rows of one key in one micro-batch, so a
-group stays small.
+A version wins if it is greatest by the ordering columns (descending, NULL
+last). Rows of a batch count in order of their extraction time: whenever one
+beats all versions before it, the old winner is retracted (sign -1) and the new
+one added (sign +1), both stamped with that extraction time. A row that loses
+never replaces the winner, however late it arrives.
 """
 
 from __future__ import annotations
 
-import decimal
-import math
 from collections.abc import Sequence
 
-import pandas as pd
-from pyspark.sql import DataFrame
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
-
-from farebox.session import ship_package
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 SIGN = "change_sign"
 CHANGE_TIME = "change_time"
 
 
-def _clean(value, dtype):
-    if value is None:
-        return None
-    if isinstance(value, float) and math.isnan(value):
-        return None
-    if value is pd.NaT:
-        return None
-    if isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
-        return int(value)
-    if isinstance(dtype, T.TimestampType):
-        if isinstance(value, pd.Timestamp):
-            return value.to_pydatetime()
-        return value
-    if isinstance(dtype, T.BooleanType):
-        return bool(value)
-    if isinstance(dtype, T.DecimalType) and not isinstance(value, decimal.Decimal):
-        return decimal.Decimal(str(value))
-    return value
-
-
-def _rank(row: tuple, positions: Sequence[int]) -> tuple:
-    # NULL sorts lowest, so the greatest rank is "descending, NULL last".
-    return tuple((row[i] is not None, row[i]) for i in positions)
-
+def version_changes(rows: DataFrame, earlier: DataFrame, key: str, order: Sequence[str], time_col: str) -> DataFrame:
+    """Signed changes that ``rows`` make to the winners among ``earlier`` versions (NULL keys dropped).
 
-def version_changes(
-    stream: DataFrame,
-    key: str,
-    order: Sequence[str],
-    tie_break: Sequence[str],
-    time_col: str,
-) -> DataFrame:
-    """Signed changes of the winning version per ``key`` (NULL keys dropped).
-
-    Output columns: ``change_sign`` (+1 or -1), ``change_time`` and every
-    input column.
+    Returns ``change_sign`` (+1 or -1), ``change_time``, the key and the columns in ``order``.
     """
-    fields = list(stream.schema.fields)
-    names = [f.name for f in fields]
-    rank_pos = [names.index(c) for c in list(order) + list(tie_break)]
-    time_pos = names.index(time_col)
-    state_schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in fields])
-    out_schema = T.StructType(
-        [T.StructField(SIGN, T.IntegerType(), False), T.StructField(CHANGE_TIME, T.TimestampType(), True)]
-        + [T.StructField(f.name, f.dataType, True) for f in fields]
-    )
-
-    def step(_key, batches, state):
-        rows = []
-        for pdf in batches:
-            for rec in pdf.itertuples(index=False, name=None):
-                rows.append(tuple(_clean(v, f.dataType) for v, f in zip(rec, fields)))
-        current = tuple(state.get) if state.exists else None
-        out = []
-        by_time: dict = {}
-        for r in rows:
-            by_time.setdefault(r[time_pos], []).append(r)
-        for t in sorted(by_time, key=lambda x: (x is not None, x)):
-            best = max(by_time[t], key=lambda r: _rank(r, rank_pos))
-            if current is None or _rank(best, rank_pos) > _rank(current, rank_pos):
-                if current is not None:
-                    out.append((-1, t, *current))
-                out.append((1, t, *best))
-                current = best
-        if out:
-            state.update(current)
-        cols = [SIGN, CHANGE_TIME] + names
-        yield pd.DataFrame(out, columns=cols) if out else pd.DataFrame({c: [] for c in cols})
-
-    ship_package(stream.sparkSession)
-    return (
-        stream.where(stream[key].isNotNull())
-        .groupBy(key)
-        .applyInPandasWithState(step, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
+    greatest = F.max(F.struct(*order))
+    at = F.col(time_col).cast("timestamp").alias(CHANGE_TIME)
+    new = rows.where(F.col(key).isNotNull()).groupBy(key, at).agg(greatest.alias("best"))
+    known = earlier.groupBy(key).agg(greatest.alias("known"))
+    before = Window.partitionBy(key).orderBy(F.col(CHANGE_TIME).asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    won = (
+        new.join(known, key, "left")
+        .withColumn("beaten", F.greatest("known", F.max("best").over(before)))
+        .where(F.col("beaten").isNull() | (F.col("best") > F.col("beaten")))
     )
+    both = F.array(F.struct(F.lit(-1).alias(SIGN), F.col("beaten").alias("row")), F.struct(F.lit(1).alias(SIGN), F.col("best").alias("row")))
+    signed = won.select(key, CHANGE_TIME, F.explode(both).alias("change")).where("change.row is not null")
+    return signed.select(f"change.{SIGN}", CHANGE_TIME, key, "change.row.*")

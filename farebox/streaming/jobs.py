@@ -44,10 +44,6 @@ def _rest(table: str, order) -> list[str]:
     return [c for c in RAW_TABLES[table][1:] if c not in order]
 
 
-def payment_changes(stream: DataFrame) -> DataFrame:
-    return version_changes(stream, "payment_id", PAYMENT_ORDER, _rest("payments_raw", PAYMENT_ORDER), LOAD_TIME)
-
-
 def newest_versions(stream: DataFrame, table: str, order: list[str]) -> DataFrame:
     """The newest raw row of each key so far, kept in Spark's state store.
 
@@ -153,20 +149,24 @@ def start_double_charge_alerts(stream: DataFrame, sink: str, checkpoint: str, st
     payments hold two or more successes; alerts are never withdrawn.
 
     Per batch: successful-payment deltas per (trip, extraction time) come
-    from the payment changes; a trip's count before the batch is the sum of
-    its earlier deltas; a running sum over the batch's extraction times
-    finds the first time the count reaches two. Deltas and alerts are
-    written per batch, and a replay reads only earlier batches, so it
-    writes the same rows again.
+    from the changes of the newest payment versions; a trip's count before
+    the batch is the sum of its earlier deltas; a running sum over the
+    batch's extraction times finds the first time the count reaches two.
+    Versions, deltas and alerts are written per batch, and a replay reads
+    only earlier batches, so it writes the same rows again.
     """
+    versions_root = f"{sink.rstrip('/')}/versions"
     deltas_root = f"{sink.rstrip('/')}/deltas"
     alerts_root = f"{sink.rstrip('/')}/alerts"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         ok = lower_trim("payment_status") == "success"
+        order = [*PAYMENT_ORDER, *_rest("payments_raw", PAYMENT_ORDER)]
+        earlier = read_log(spark, versions_root, batch.schema, before_batch=batch_id)
+        write_batch(newest_versions(batch, "payments_raw", PAYMENT_ORDER), versions_root, batch_id)
         deltas = (
-            batch.where(F.col("trip_id").isNotNull())
+            version_changes(batch, earlier, "payment_id", order, LOAD_TIME).where(F.col("trip_id").isNotNull())
             .select(F.col("trip_id").cast("long").alias("trip_id"), CHANGE_TIME,
                     F.when(ok, F.col(SIGN).cast("long")).otherwise(0).alias("d"))
             .groupBy("trip_id", CHANGE_TIME)
@@ -194,7 +194,7 @@ def start_double_charge_alerts(stream: DataFrame, sink: str, checkpoint: str, st
         )
         write_batch(alerts, alerts_root, batch_id)
 
-    return _start(payment_changes(stream), handle, checkpoint, state_partitions)
+    return _start(stream, handle, checkpoint, state_partitions)
 
 
 def read_double_charge_alerts(spark: SparkSession, sink: str) -> DataFrame:

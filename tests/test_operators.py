@@ -12,6 +12,7 @@ from farebox.functions.text import lower_trim, trim_ws, upper_trim
 from farebox.functions.time import whole_minutes_between
 from farebox.operators.ordered import asof_lookup, previous_in_order, running_count
 from farebox.operators.ranking import global_position
+from farebox.streaming.changes import version_changes
 
 
 def _events(spark, n=400, drivers=4, seed=1):
@@ -163,3 +164,17 @@ def test_global_position_without_reused_shuffles(spark):
         assert tuple(p.agg(F.countDistinct("p"), F.min("p"), F.max("p")).first()) == (300_000, 1, 300_000)
     finally:
         spark.conf.unset("spark.sql.exchange.reuse")
+
+
+def test_version_changes_follow_extraction_order(spark):
+    """Made-up payments (id, created, loaded, status): beaten, late and repeated versions, and a NULL id."""
+    schema = "id long, created long, loaded timestamp, status string"
+    t = [dt.datetime(2026, 1, 1, h) for h in range(5)]
+    earlier = spark.createDataFrame([(1, 5, t[0], "failed"), (1, 4, t[0], "old"), (3, 1, t[0], "unchanged")], schema)
+    rows = [(1, 6, t[2], "success"), (1, 5, t[1], None), (1, 4, t[3], "late"), (2, None, t[1], "success"), (2, None, t[1], "success"),
+            (None, 9, t[1], "success")]
+    found = version_changes(spark.createDataFrame(rows, schema), earlier, "id", ["created", "loaded", "status"], "loaded")
+    assert "Python" not in found._jdf.queryExecution().toString()
+    assert sorted((r.id, r.change_time, r.change_sign, r.created, r.status) for r in found.collect()) == [
+        (1, t[1], -1, 5, "failed"), (1, t[1], 1, 5, None), (1, t[2], -1, 5, None), (1, t[2], 1, 6, "success"), (2, t[1], 1, None, "success"),
+    ]

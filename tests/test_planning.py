@@ -2,11 +2,13 @@
 against reference SQL, and on rows worked out by hand."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from farebox.plans import bookings, compaction, currency, delays, demand, planning_sql as ref, restatement, riders, trip_features
+from farebox.session import checkpoint_root
 from tests.oracle import assert_same, duck
 
 CASES = {
@@ -164,3 +166,10 @@ def test_suspended_trips_by_hand(spark):
     )
     found = sorted((r.trip_id, r.driver_status, r.status_since) for r in bookings.suspended_driver_trips(trips, history).collect())
     assert found == [(3, "suspended", at("05")), (4, "suspended", at("05")), (5, "inactive", at("09"))]
+
+
+def test_trip_features_store_their_trips_once(spark, sf001):
+    folders = lambda: {n for n in os.listdir(checkpoint_root(spark)) if n.startswith("stored-")}
+    before = folders()
+    trip_features.run_trip_history_features(spark, sf001)
+    assert len(folders() - before) == 2  # trips, and each rider's rides in order

@@ -65,6 +65,16 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return (mixed(least) >> np.uint64(48)).astype(">u2")
 
 
+def linked(one: np.ndarray, other: np.ndarray, threshold: int) -> bool:
+    """Whether two sets of shingles have ``threshold`` percent of their union in common."""
+    few, many = sorted((one, other), key=len)
+    if 100 * len(few) < threshold * len(many):
+        return False
+    places = np.minimum(many.searchsorted(few), len(many) - 1)
+    common = np.count_nonzero(many[places] == few)
+    return 100 * common >= threshold * (len(few) + len(many) - common)
+
+
 def _sketch(size: int):
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordHashes()
@@ -123,14 +133,37 @@ def _most_alike(one: np.ndarray, other: np.ndarray, same: np.ndarray, most: int)
     return order[keep], np.bincount(run)[run[keep]] > most
 
 
-def _neighbours(least: float, most: int | None):
-    """Candidates among rows that are sorted by order and signature: pairs of
-    different components with at least the share ``least`` of equal hashes.
-
-    The first search, without ``most``, takes the nearest rows of crowded
-    regions. Others take up to ``most`` pairs of a batch for any two
-    components, and mark them if these have more."""
-    first = most is None
+def _joining(
+    i: np.ndarray, j: np.ndarray, same: np.ndarray, groups: np.ndarray, sets: list[np.ndarray], threshold: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Links among the candidate pairs of a batch that join all groups which
+    any of the pairs links. There are fewer than groups, however many pairs.
+
+    The most similar pairs of two groups are compared first. Pairs within a
+    group, also one joined here, are done with."""
+    groups, most = groups.copy(), 1
+    joined: list[tuple[int, int]] = []
+    while len(i):
+        kept, _ = _most_alike(groups[i], groups[j], same, most)
+        for a, b in zip(i[kept].tolist(), j[kept].tolist()):
+            if groups[a] != groups[b] and linked(sets[a], sets[b], threshold):
+                joined.append((a, b))
+                groups[groups == groups[b]] = groups[a]
+        rest = groups[i] != groups[j]
+        rest[kept] = False
+        i, j, same, most = i[rest], j[rest], same[rest], 16 * most
+    found = np.array(joined, int).reshape(-1, 2)
+    return found[:, 0], found[:, 1]
+
+
+def _neighbours(least: float, threshold: int | None):
+    """Pairs among rows that are sorted by order and signature: of different
+    components and with at least the share ``least`` of equal hashes.
+
+    The first search, without ``threshold``, returns them as candidates, in
+    crowded regions those of the nearest rows. Others compare the full sets of
+    all of them, which come with the rows, and return the links that join components."""
+    first = threshold is None
 
     def find(nodes: np.ndarray, orders: np.ndarray, groups: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, ...]:
         cut = (orders[1:] != orders[:-1]) | (rows[1:, :DEPTH] != rows[:-1, :DEPTH]).any(axis=1)
@@ -163,6 +196,7 @@ def _neighbours(least: float, most: int | None):
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tail: tuple[np.ndarray, ...] | None = None
+        tail_sets: list[np.ndarray] = []
         for batch in batches:
             here = (
                 batch.column(0).to_numpy(),
@@ -173,12 +207,14 @@ def _neighbours(least: float, most: int | None):
             if tail is not None:
                 here = tuple(map(np.concatenate, zip(tail, here)))
             i, j, same = find(*here)
-            held_back = np.zeros(len(i), bool)
-            if most is not None and len(i):
-                kept, held_back = _most_alike(here[2][i], here[2][j], same, most)
-                i, j, same = i[kept], j[kept], same[kept]
+            if not first:
+                sets = tail_sets + [np.frombuffer(s.as_buffer(), np.uint64) for s in batch.column(4)]
+                i, j = _joining(i, j, same, here[2], sets, threshold)
+                tail_sets = sets[-NEIGHBOURS:]
             a, b = here[0][i], here[0][j]
-            found = {"a": np.minimum(a, b), "b": np.maximum(a, b), "alike": same.astype(np.float32), "held_back": held_back}
+            found = {"a": np.minimum(a, b), "b": np.maximum(a, b)}
+            if first:
+                found["alike"] = same.astype(np.float32)
             yield pa.RecordBatch.from_pydict({k: pa.array(v) for k, v in found.items()})
             tail = tuple(x[-NEIGHBOURS:] for x in here)
 
@@ -200,20 +236,40 @@ def _places(nodes: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:
     return nodes, materialize(placed.join(shared.where("least <> most"), "head").select("node", "order", "n"))
 
 
-def _candidates(nodes: DataFrame, places: DataFrame, least: float, most: int | None = None) -> DataFrame:
-    """Pairs of neighbours in the sorted orders, each once; at most ``most`` of a batch for two components."""
+def _sorted_rows(nodes: DataFrame, places: DataFrame, *more: str) -> DataFrame:
+    """Every order of the signatures of ``nodes``, sorted, with the columns ``more``."""
     turned = F.array(*(
         F.concat(F.substring("signature", 2 * DEPTH * k + 1, 2 * HASHES), F.substring("signature", 1, 2 * DEPTH * k))
         for k in range(ORDERS)
     ))
-    sorted_rows = (
+    return (
         places.join(nodes, "node")
-        .select("node", "order", "component", F.get(turned, F.col("order")).alias("row"))
+        .select("node", "order", "component", F.get(turned, F.col("order")).alias("row"), *more)
         .repartitionByRange("order", "row")
         .sortWithinPartitions("order", "row")
     )
-    pairs = sorted_rows.mapInArrow(_neighbours(least, most), "a long, b long, alike float, held_back boolean")
-    return materialize(pairs.groupBy("a", "b").agg(F.max("alike").alias("alike"), F.bool_or("held_back").alias("held_back")))
+
+
+def _candidates(nodes: DataFrame, places: DataFrame, least: float) -> DataFrame:
+    """Pairs of neighbours in the sorted orders, each once."""
+    pairs = _sorted_rows(nodes, places).mapInArrow(_neighbours(least, None), "a long, b long, alike float")
+    return materialize(pairs.groupBy("a", "b").agg(F.max("alike").alias("alike")))
+
+
+def _links(nodes: DataFrame, places: DataFrame, least: float, threshold: int) -> DataFrame:
+    """Links between neighbours in the sorted orders that join their components."""
+    rows = _sorted_rows(nodes, places, "shingles")
+    return materialize(rows.mapInArrow(_neighbours(least, threshold), "a long, b long").distinct())
+
+
+def _sets(size: int):
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = WordHashes()
+        for batch in batches:
+            found = [shingle_set(text.as_py(), size, known).tobytes() for text in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["node", "shingles"])
+
+    return sets
 
 
 def _confirm(size: int, threshold: int):
@@ -224,12 +280,8 @@ def _confirm(size: int, threshold: int):
         recent = lru_cache(64)(lambda text: shingle_set(text, size, known))
         for batch in batches:
             a, b, x, y = (batch.column(k).to_pylist() for k in range(4))
-            linked = []
-            for left, right in zip(x, y):
-                left, right = recent(left), recent(right)
-                common = len(np.intersect1d(left, right, assume_unique=True))
-                linked.append(100 * common >= threshold * (len(left) + len(right) - common))
-            yield pa.RecordBatch.from_pydict({"a": a, "b": b, "linked": linked}, pa.schema(
+            found = [linked(recent(left), recent(right), threshold) for left, right in zip(x, y)]
+            yield pa.RecordBatch.from_pydict({"a": a, "b": b, "linked": found}, pa.schema(
                 [("a", pa.int64()), ("b", pa.int64()), ("linked", pa.bool_())]
             ))
 
@@ -259,11 +311,11 @@ def near_copies(
     candidate whose ends aren't connected yet.
 
     *Further searches.* Rows of crowded regions are searched again in new
-    orders, now for all neighbours that belong to other groups. As one link
-    joins two groups, the first of these searches confirms only their most
-    similar pair; each later one takes sixteen times as many, for groups that
-    are still apart. They end when one adds no link and leaves no pair out. So a group holds together
-    without a text that all resemble.
+    orders, now for all neighbours that belong to other groups. These rows
+    bring their shingle sets along, so all such pairs are compared in full
+    where they meet, and only links that join groups are passed on: fewer than
+    rows, however many texts are nearly alike. The searches end when one finds
+    no link. So a group holds together without a text that all resemble.
 
     Documents without words are linked with nothing. NULL texts count as
     empty. Rows that share an id and a text are one class; NULL ids join a
@@ -311,21 +363,21 @@ def near_copies(
     apart = F.coalesce("in_a", "a") != F.coalesce("in_b", "b")
     open_pairs = candidates.join(first, ["a", "b"], "left_anti").join(end["a"], "a", "left").join(end["b"], "b", "left")
     second = confirmed(open_pairs.where(apart))
-    checked = first.union(second)
-    groups = components(checked.where("linked"))
-    turn, most, more = 0, 1, not crowded.isEmpty()
+    links = first.union(second).where("linked").select("a", "b")
+    groups = components(links)
+    turn, more = 0, not crowded.isEmpty()
+    if more:
+        sets = materialize(texts.join(crowded, "node").select("node", "body").mapInArrow(_sets(words), "node long, shingles binary"))
     while more:
         turn += 1
         unsettled = crowded.join(classes, "node").join(groups, "node", "left")
         unsettled = unsettled.select("node", "signature", F.coalesce("component", "node").alias("component"))
-        candidates = _candidates(*_places(unsettled, turn), least, most)
-        found = confirmed(candidates.join(checked, ["a", "b"], "left_anti"))
-        checked = checked.union(found)
-        if not found.where("linked").isEmpty():
-            groups = components(checked.where("linked"))
-        else:
-            more = not candidates.where("held_back").isEmpty()
-        most *= 16
+        nodes, places = _places(unsettled, turn)
+        found = _links(nodes.join(sets, "node"), places, least, threshold)
+        more = not found.isEmpty()
+        if more:
+            links = links.union(found)
+            groups = components(links)
     named = classes.join(groups, "node", "left").select(
         "set_key", "least_id", F.coalesce("component", "node").alias("group")
     )

@@ -94,6 +94,35 @@ def test_texts_alike_stay_a_pair_when_both_resemble_a_typical_one():
     assert (twin, twin + 1) in found
 
 
+def test_crowded_texts_pass_on_fewer_links_than_rows():
+    """Of these invented sets most pairs are close to the threshold, many of them linked."""
+    rng = np.random.default_rng(5)
+    base = rng.integers(0, 2**63, 100, dtype=np.uint64)
+    sets = []
+    for changed in rng.integers(3, 14, 30):
+        own = base.copy()
+        own[rng.choice(100, changed, replace=False)] = rng.integers(0, 2**63, changed, dtype=np.uint64)
+        sets.append(np.unique(own))
+    rows = np.array([near_copies.signature(s) for s in sets])
+    rows[:, : near_copies.DEPTH] = 7
+    columns = [range(30), [0] * 30, range(30), [r.astype(">u2").tobytes() for r in rows], [s.tobytes() for s in sets]]
+    batch = pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["node", "order", "component", "row", "shingles"])
+    found = [pair for b in near_copies._neighbours(0.0, 80)([batch]) for pair in zip(*(c.to_pylist() for c in b.columns[:2]))]
+
+    def parts(links):
+        root = list(range(30))
+        for a, b in links:
+            root = [root[a] if r == root[b] else r for r in root]
+        return {frozenset(k for k in range(30) if root[k] == r) for r in root}
+
+    alike = [
+        (a, b) for a in range(30) for b in range(a)
+        if 100 * len(np.intersect1d(sets[a], sets[b])) >= 80 * len(np.union1d(sets[a], sets[b]))
+    ]
+    assert len(alike) > 60 and parts(found) == parts(alike)
+    assert len(found) == 30 - len(parts(alike))
+
+
 def test_two_groups_pass_on_their_most_similar_pairs():
     one, other = np.array([5, 9, 5, 5, 2]), np.array([9, 5, 9, 7, 5])
     alike = np.array([0.7, 0.9, 0.8, 0.6, 0.7])

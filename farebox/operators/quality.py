@@ -108,21 +108,36 @@ def _single_table_counts(df: DataFrame, table: str, checks: list[Check]) -> Data
     return df.selectExpr(*exprs).selectExpr(_stack(checks, [f"c{i}" for i in range(len(checks))]))
 
 
-def _key_counts(tables: dict[str, DataFrame], checks: list[tuple[int, Check]]) -> DataFrame:
-    """unique and relationships checks together, in one shuffle of keys.
+def key_spaces(checks: Sequence[Check]) -> list[list[Check]]:
+    """The checks in groups that compare no column with one of another group."""
+    spaces: list[tuple[set, list[Check]]] = []
+    for c in checks:
+        columns, own = {(c.table, c.column)} | ({(c.parent, c.field)} if c.parent else set()), [c]
+        apart = []
+        for others, found in spaces:
+            if columns & others:
+                columns, own = columns | others, found + own
+            else:
+                apart.append((others, found))
+        spaces = [*apart, (columns, own)]
+    return [own for _, own in spaces]
+
+
+def _key_counts(tables: dict[str, DataFrame], checks: list[Check]) -> DataFrame:
+    """unique and relationships checks of one key space together, in one shuffle of keys.
 
     Every distinct (table, column) that a check reads is scanned once and
     its non-NULL values are tagged with a source number. One group-by on the
     key value then counts, per key, the rows of every source. A unique
     failure is a key whose source count is two or more; a relationships
     failure is every child row whose key has a zero count in the parent
-    source. Keys of different id spaces may share a group; each check reads
-    only its own sources' counts, so that is harmless. Partial aggregation
+    source. Every key holds a count for each source while it is grouped, so
+    columns that are never compared are counted apart. Partial aggregation
     before the shuffle collapses hot keys to one row per map task.
     """
     integral = {"LongType", "IntegerType", "ShortType", "ByteType"}
     sources: dict[tuple[str, str], int] = {}
-    for _, c in checks:
+    for c in checks:
         sources.setdefault((c.table, c.column), len(sources))
         if c.parent:
             sources.setdefault((c.parent, c.field), len(sources))
@@ -136,14 +151,14 @@ def _key_counts(tables: dict[str, DataFrame], checks: list[tuple[int, Check]]) -
         *[F.expr(f"count_if(src = {i}) AS s{i}") for i in sources.values()]
     )
     results = []
-    for j, (_, c) in enumerate(checks):
+    for j, c in enumerate(checks):
         own = f"s{sources[(c.table, c.column)]}"
         if c.kind == "unique":
             results.append(f"count_if({own} > 1) AS c{j}")
         else:
             parent = f"s{sources[(c.parent, c.field)]}"
             results.append(f"coalesce(sum(CASE WHEN {parent} = 0 THEN {own} END), 0) AS c{j}")
-    return per_key.selectExpr(*results).selectExpr(_stack([c for _, c in checks], [f"c{j}" for j in range(len(checks))]))
+    return per_key.selectExpr(*results).selectExpr(_stack(checks, [f"c{j}" for j in range(len(checks))]))
 
 
 def failure_counts(tables: dict[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
@@ -156,16 +171,15 @@ def failure_counts(tables: dict[str, DataFrame], checks: Sequence[Check]) -> Dat
     """
     parts: list[DataFrame] = []
     by_table: dict[str, list[Check]] = {}
-    keyed: list[tuple[int, Check]] = []
-    for i, c in enumerate(checks):
+    keyed: list[Check] = []
+    for c in checks:
         if c.kind in ("not_null", "accepted_values"):
             by_table.setdefault(c.table, []).append(c)
         else:
-            keyed.append((i, c))
+            keyed.append(c)
     for table, cs in by_table.items():
         parts.append(_single_table_counts(tables[table], table, cs))
-    if keyed:
-        parts.append(_key_counts(tables, keyed))
+    parts.extend(_key_counts(tables, cs) for cs in key_spaces(keyed))
     return union_all(parts).selectExpr(
         "table_name", "column_name", "check_name", "failures",
         "CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status",

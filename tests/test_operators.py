@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from farebox.functions.money import net_revenue
 from farebox.functions.text import lower_trim, trim_ws, upper_trim
 from farebox.functions.time import whole_minutes_between
+from farebox.operators import quality
 from farebox.operators.ordered import asof_lookup, previous_in_order, running_count
 from farebox.operators.ranking import global_position
 from farebox.streaming.changes import version_changes
@@ -178,3 +179,14 @@ def test_version_changes_follow_extraction_order(spark):
     assert sorted((r.id, r.change_time, r.change_sign, r.created, r.status) for r in found.collect()) == [
         (1, t[1], -1, 5, "failed"), (1, t[1], 1, 5, None), (1, t[2], -1, 5, None), (1, t[2], 1, 6, "success"), (2, t[1], 1, None, "success"),
     ]
+
+
+def test_keys_that_are_never_compared_are_counted_apart():
+    checks = [
+        quality.Check("trips", "trip_id", "unique"),
+        quality.Check("events", "event_id", "unique"),
+        quality.Check("payments", "trip_id", "relationships", parent="trips", field="trip_id"),
+        quality.Check("refunds", "trip_id", "relationships", parent="payments", field="trip_id"),
+    ]
+    spaces = [{c.table for c in space} for space in quality.key_spaces(checks)]
+    assert sorted(spaces, key=len) == [{"events"}, {"trips", "payments", "refunds"}]

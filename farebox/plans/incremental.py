@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from farebox.functions.money import EXACT
 from farebox.functions.time import epoch_micros, utc_instant
+from farebox.operators.dedup import latest_per_key
 from farebox.plans.intermediate import enrich_trips, int_payments
 from farebox.plans.marts import fct_trips
 from farebox.plans.staging import PAYMENT_ORDER, TRIP_ORDER, conform_payments, conform_trips, newest
@@ -64,12 +65,15 @@ class BucketedState:
         folders = [self.folders[name, b] for b in wanted if (name, b) in self.folders]
         return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
 
-    def replace(self, name: str, rows: DataFrame, key: str) -> None:
-        """Write new contents of all buckets that ``rows`` fall into, beside the old ones."""
+    def dealt(self, rows: DataFrame, key: str) -> DataFrame:
+        """``rows`` with their bucket, each bucket in one task. Work per bucket
+        and key, and writing the buckets, then need no further shuffle."""
+        return rows.withColumn(BUCKET, self.bucket(key)).repartition(BUCKET)
+
+    def replace(self, name: str, rows: DataFrame) -> None:
+        """Write new contents of all buckets that the ``dealt`` rows fall into, beside the old ones."""
         version = f"{name}/v={self.version + 1:08d}"
-        rows.withColumn(BUCKET, self.bucket(key)).repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(
-            f"{self.root}/{version}"
-        )
+        rows.write.mode("overwrite").option("compression", "zstd").partitionBy(BUCKET).parquet(f"{self.root}/{version}")
         for folder in self._names(version):
             if folder.startswith(f"{BUCKET}="):
                 self.folders[name, int(folder.removeprefix(f"{BUCKET}="))] = f"{self.root}/{version}/{folder}"
@@ -113,7 +117,8 @@ def upsert_stg_trips_batches(
     for (upto,) in _pending(state.upto, batch_ends, max_batches_per_merge):
         batch = _batch(trips_raw, state.upto, upto).where("trip_id is not null")
         current = state.read("trips", trips_raw.schema, state.touched(batch, "trip_id"))
-        state.replace("trips", newest(current.unionByName(batch), "trips_raw", TRIP_ORDER), "trip_id")
+        rows = state.dealt(current.unionByName(batch), "trip_id")
+        state.replace("trips", newest(rows, "trips_raw", TRIP_ORDER, [BUCKET]))
         state.commit(epoch_micros(upto))
     return conform_trips(state.read("trips", trips_raw.schema))
 
@@ -168,7 +173,8 @@ def incremental_fct_trips(
 
         paid = state.touched(new_payments, "payment_id")
         before = state.read("payments", payments_raw.schema, paid)
-        state.replace("payments", newest(before.unionByName(new_payments), "payments_raw", PAYMENT_ORDER), "payment_id")
+        payments = state.dealt(before.unionByName(new_payments), "payment_id")
+        state.replace("payments", newest(payments, "payments_raw", PAYMENT_ORDER, [BUCKET]))
         ids = new_payments.select("payment_id").distinct()
         after = state.read("payments", payments_raw.schema, paid)
         changes = _payment_sums(after.join(ids, "payment_id", "left_semi").select(after.columns), 1).unionByName(
@@ -179,13 +185,14 @@ def incremental_fct_trips(
         touched = state.touched(concerned, "trip_id")
         old_fact = state.read("fact", fact_schema, touched)
         trips = state.read("trips", trips_raw.schema, touched).unionByName(new_trips)
-        state.replace("trips", newest(trips, "trips_raw", TRIP_ORDER), "trip_id")
+        state.replace("trips", newest(state.dealt(trips, "trip_id"), "trips_raw", TRIP_ORDER, [BUCKET]))
         totals = state.read("totals", sums.schema, touched).unionByName(changes)
         summed = [F.sum(c).cast(kind).alias(c) for c, kind in _SUMS.items()]
-        state.replace("totals", totals.groupBy("trip_id").agg(*summed), "trip_id")
+        state.replace("totals", state.dealt(totals, "trip_id").groupBy(BUCKET, "trip_id").agg(*summed))
 
         only = lambda name, schema: state.read(name, schema, touched).join(concerned, "trip_id", "left_semi")
         rebuilt = fact(only("trips", trips_raw.schema), only("totals", sums.schema))
-        state.replace("fact", old_fact.join(concerned, "trip_id", "left_anti").unionByName(rebuilt), "trip_id")
+        both = old_fact.withColumn("rebuilt", F.lit(False)).unionByName(rebuilt.withColumn("rebuilt", F.lit(True)))
+        state.replace("fact", latest_per_key(state.dealt(both, "trip_id"), [BUCKET, "trip_id"], ["rebuilt"]).drop("rebuilt"))
         state.commit(epoch_micros(upto))
     return state.read("fact", fact_schema)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from farebox.plans import incremental
 from farebox.plans.models import Models
+from farebox.plans.staging import TRIP_ORDER, newest
 from farebox.sources.raw import LOAD_TIME, read_raw
 from tests.oracle import normalize, spark_rows
 
@@ -45,6 +46,16 @@ def test_merge_leaves_other_buckets_alone(spark, sf001, tmp_path):
     assert not glob.glob(os.path.join(tmp_path, "payments", "v=00000002", "bucket=*"))
 
 
+def test_a_merge_deals_out_its_rows_once(spark, sf001, tmp_path):
+    state = incremental.BucketedState(spark, str(tmp_path), 4)
+    rows = state.dealt(read_raw(spark, sf001, "trips_raw"), "trip_id")
+    merged = newest(rows, "trips_raw", TRIP_ORDER, [incremental.BUCKET])
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    state.replace("trips", merged)
+    files = glob.glob(os.path.join(tmp_path, "trips", "v=00000001", "bucket=*", "*.parquet"))
+    assert len(files) == len({os.path.dirname(f) for f in files}) == 4
+
+
 def test_a_merge_without_commit_does_not_count(spark, sf001, tmp_path, monkeypatch):
     trips = read_raw(spark, sf001, "trips_raw")
     cuts = ends(trips, parts=2)

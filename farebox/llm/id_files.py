@@ -20,16 +20,20 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from farebox.llm.shared_files import located, new_name
-from farebox.llm.slices import bounded
-from farebox.session import configure, materialize, scratch_path, ship_package
+from farebox.llm.slices import bounded, releasing
+from farebox.session import configure, materialize, scratch_path, setting, ship_package
 
 MAGIC = b"IDPLANE1"
 #: Ids in a block. Every block but a file's last holds exactly this many.
 BLOCK = 1 << 18
 #: Bytes of text that a task encodes at a time. A longer text is encoded by itself.
 SLICE = 8 << 20
+#: Text in one batch from Spark: with its ids and offsets, a batch fits one slice and a buffer of that size.
+BATCH = "7m"
 #: Words that go through the tokenizer as one text.
 TOGETHER = 1 << 12
+#: Runs that are copied at a time.
+RUNS = 1 << 16
 TAIL = struct.Struct("<QQQ8s")
 
 
@@ -132,7 +136,15 @@ def chosen_runs(values: np.ndarray, ends: np.ndarray, chosen: np.ndarray) -> tup
     """Of runs of ``values`` that end at ``ends``, the ``chosen`` ones one after another, and their ends."""
     sizes = np.diff(ends, prepend=0)[chosen]
     new = np.cumsum(sizes)
-    return values[np.repeat(ends[chosen] - new, sizes) + np.arange(sizes.sum())], new
+    out = np.empty(sizes.sum(), values.dtype)
+    start = 0
+    # Places take more memory than the values, so they are made for some runs at a time.
+    for at in range(0, len(chosen), RUNS):
+        some = slice(at, at + RUNS)
+        stop = int(new[some][-1])
+        out[start:stop] = values[np.repeat(ends[chosen[some]] - new[some], sizes[some]) + np.arange(start, stop)]
+        start = stop
+    return out, new
 
 
 class Encoder:
@@ -172,7 +184,9 @@ class Encoder:
                 found, ends = np.concatenate(each), np.cumsum([len(x) for x in each])
             ids.append(found)
             sizes.append(np.diff(ends, prepend=0))
-        others = self._ids(parts.take(pa.array(order[1])).to_pylist())
+        others = []
+        for at in range(0, len(order[1]), TOGETHER):
+            others += self._ids(parts.take(pa.array(order[1][at : at + TOGETHER])).to_pylist())
         sizes.append(np.array([len(x) for x in others], np.int64))
         place = np.argsort(np.concatenate(order))
         return chosen_runs(np.concatenate(ids + others), np.cumsum(np.concatenate(sizes)), place)
@@ -183,19 +197,25 @@ class Encoder:
         # Special tokens are told apart by case, so a text that may name one stays as it is.
         texts = pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts))
         split = pc.ascii_split_whitespace(texts)
+        last = np.cumsum(pc.list_value_length(split).to_numpy(), dtype=np.int64)
         words = split.flatten().dictionary_encode()
+        del texts, split
         stems = pc.utf8_rtrim(words.dictionary, string.punctuation)
         stems = pc.if_else(_letters(stems), stems, words.dictionary)
-        pairs = zip(*(x.to_numpy(zero_copy_only=False) for x in (words.dictionary, stems)))
-        tails = [word[len(stem) :] for word, stem in pairs]
+        tails = [word[len(stem) :] for word, stem in zip(_strings(words.dictionary), _strings(stems))]
         parts = pa.concat_arrays([stems, pa.array(tails, stems.type)]).dictionary_encode()
         both = parts.indices.to_numpy().reshape(2, -1).T.ravel()
         ids, ends = chosen_runs(*self._parts(parts.dictionary), both)
         ids, ends = chosen_runs(ids, ends[1::2], words.indices.to_numpy())
-        last = np.cumsum(pc.list_value_length(split).to_numpy(), dtype=np.int64)
         return ids, np.concatenate([[0], ends])[last]
 
 
+def _strings(words: pa.Array) -> Iterator[str]:
+    """The words one by one, with few of them in memory as Python strings."""
+    for at in range(0, len(words), TOGETHER):
+        yield from words.slice(at, TOGETHER).to_numpy(zero_copy_only=False)
+
+
 def _letters(words: pa.Array) -> pa.Array:
     """Whether a word has letters alone, in lower case too: only the dotted capital I turns into a letter and a mark."""
     return pc.and_(pc.utf8_is_alpha(words), pc.invert(pc.match_substring(words, "\u0130")))
@@ -242,7 +262,8 @@ def write_ids(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int = 2
 
     order = [F.col("doc_id").asc_nulls_first(), F.xxhash64("text")]
     ranged = docs.select("doc_id", "text").repartitionByRange(*order).sortWithinPartitions(*order)
-    return materialize(ranged.mapInArrow(write, "part long, file string, bytes long, n_ids long"))
+    with setting(docs.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", BATCH):
+        return materialize(ranged.mapInArrow(releasing(write), "part long, file string, bytes long, n_ids long"))
 
 
 def read_ids(files: DataFrame, per_document, schema: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.llm.components import components
+from farebox.llm.slices import releasing
 from farebox.llm.text_words import mixed
 from farebox.session import configure, materialize, ship_package
 
@@ -252,14 +253,14 @@ def _sorted_rows(nodes: DataFrame, places: DataFrame, *more: str) -> DataFrame:
 
 def _candidates(nodes: DataFrame, places: DataFrame, least: float) -> DataFrame:
     """Pairs of neighbours in the sorted orders, each once."""
-    pairs = _sorted_rows(nodes, places).mapInArrow(_neighbours(least, None), "a long, b long, alike float")
+    pairs = _sorted_rows(nodes, places).mapInArrow(releasing(_neighbours(least, None)), "a long, b long, alike float")
     return materialize(pairs.groupBy("a", "b").agg(F.max("alike").alias("alike")))
 
 
 def _links(nodes: DataFrame, places: DataFrame, least: float, threshold: int) -> DataFrame:
     """Links between neighbours in the sorted orders that join their components."""
     rows = _sorted_rows(nodes, places, "shingles")
-    return materialize(rows.mapInArrow(_neighbours(least, threshold), "a long, b long").distinct())
+    return materialize(rows.mapInArrow(releasing(_neighbours(least, threshold)), "a long, b long").distinct())
 
 
 def _sets(size: int):
@@ -329,7 +330,7 @@ def near_copies(
     keyed = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("body"))
     kind = docs.schema[id_col].dataType.simpleString()
     schema = f"id {kind}, text_hash long, n_shingles long, set_key binary, signature binary"
-    sketches = materialize(keyed.mapInArrow(_sketch(words), schema))
+    sketches = materialize(keyed.mapInArrow(releasing(_sketch(words)), schema))
     classes = materialize(
         sketches.where("n_shingles > 0")
         .groupBy("set_key", "signature")
@@ -354,7 +355,7 @@ def near_copies(
         left = texts.select(F.col("node").alias("a"), F.col("body").alias("x"))
         right = texts.select(F.col("node").alias("b"), F.col("body").alias("y"))
         with_texts = pairs.select("a", "b").join(left, "a").join(right, "b").select("a", "b", "x", "y")
-        return materialize(with_texts.mapInArrow(_confirm(words, threshold), "a long, b long, linked boolean"))
+        return materialize(with_texts.mapInArrow(releasing(_confirm(words, threshold)), "a long, b long, linked boolean"))
 
     nearest = candidates.groupBy("b").agg(F.max_by("a", F.struct("alike", "a")).alias("a"))
     first = confirmed(nearest)
@@ -367,7 +368,7 @@ def near_copies(
     groups = components(links)
     turn, more = 0, not crowded.isEmpty()
     if more:
-        sets = materialize(texts.join(crowded, "node").select("node", "body").mapInArrow(_sets(words), "node long, shingles binary"))
+        sets = materialize(texts.join(crowded, "node").select("node", "body").mapInArrow(releasing(_sets(words)), "node long, shingles binary"))
     while more:
         turn += 1
         unsettled = crowded.join(classes, "node").join(groups, "node", "left")

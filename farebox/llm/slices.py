@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -23,3 +24,17 @@ def bounded(batches: Iterable[pa.RecordBatch], column: int, most_bytes: int) ->
             stop = max(start + 1, int(np.searchsorted(end, before + most_bytes, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
+
+
+def releasing(task: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]):
+    """``task``, which maps batches, and then gives back the memory that Arrow keeps for later.
+
+    Python workers live on between tasks and stages, beside stages that run without them.
+    """
+
+    @wraps(task)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from task(batches)
+        pa.default_memory_pool().release_unused()
+
+    return run

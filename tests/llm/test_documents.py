@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from farebox.llm import benchmark_leaks as leaks
 from farebox.llm import exact_copies, id_files, near_copies, piece_counts, repeated_passages, source_mix
 from farebox.llm.text_words import TextWords
+from farebox.session import setting
 
 SCHEMA = "doc_id long, text string, source string, hash long, target string"
 
@@ -282,6 +284,29 @@ def test_words_are_encoded_as_the_tokenizer_does():
         assert found.tolist() == encode.tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
+def test_runs_are_copied_with_little_memory_beside_the_result():
+    ends = np.cumsum(np.arange(1000) % 7)
+    values = np.arange(ends[-1], dtype="<u4")
+    chosen = np.random.default_rng(1).integers(0, 1000, 1_000_000)
+    tracemalloc.start()
+    found, new = id_files.chosen_runs(values, ends, chosen)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    runs = np.split(values, ends[:-1])
+    assert np.array_equal(found, np.concatenate([runs[k] for k in chosen]))
+    assert np.array_equal(new, np.cumsum([len(runs[k]) for k in chosen]))
+    assert peak < 4 * found.nbytes
+
+
+def test_a_setting_holds_inside_its_block_alone(spark):
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(key)
+    with pytest.raises(ValueError), setting(spark, key, "7m"):
+        assert spark.conf.get(key) == "7m"
+        raise ValueError
+    assert spark.conf.get(key) == before
+
+
 def test_token_ids_survive_the_files(spark, docs, tmp_path, empty):
     from tokenizers import Tokenizer
 

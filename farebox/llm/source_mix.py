@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farebox.llm.columns import word_count
@@ -105,16 +105,30 @@ def mix_sources(
 
 
 def mixed_documents(docs: DataFrame, text_col: str = "text", source_col: str = "source", id_col: str = "doc_id") -> DataFrame:
-    """The mix itself: rows of ``docs``, each as often as it is taken, sized by words."""
-    sized = docs.select(
-        F.struct("*").alias("row"),
-        F.col(source_col).alias("source"),
-        F.col(id_col).alias("id"),
-        F.xxhash64(text_col).alias("text_hash"),
-        word_count(F.col(text_col)).alias("size"),
+    """The mix itself: rows of ``docs``, each as often as it is taken, sized by words.
+
+    Texts take no part in counting the copies: ordered by size, the long ones
+    would meet in a few tasks. They are dealt out once, by source, id and text
+    hash, to meet their copies. Rows that agree in all three share their copies
+    evenly.
+    """
+    parts = {"source": F.col(source_col), "id": F.col(id_col), "text_hash": F.xxhash64(text_col)}
+    columns = [part.alias(name) for name, part in parts.items()]
+    sized = materialize(docs.select(*columns, word_count(F.col(text_col)).alias("size")))
+    # As a structure, the key also matches where its source or id is NULL.
+    taken = (
+        mix_sources(sized, order=("id", "text_hash"))
+        .groupBy(F.struct(*parts).alias("key"))
+        .agg(F.sum("copies").alias("copies"), F.count(F.lit(1)).alias("alike"))
+        .where("copies > 0")
     )
-    mix = mix_sources(sized, order=("id", "text_hash")).where("copies > 0")
-    return mix.select("row", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("n")).select("row.*")
+    # Keys of one type, so that rows numbered by key need no second shuffle to be joined by it.
+    key = F.struct(*columns).cast(taken.schema["key"].dataType)
+    nth = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    rows = docs.select(F.struct("*").alias("row"), key.alias("key")).withColumn("nth", nth)
+    share = F.expr("copies div alike + if(nth <= copies % alike, 1, 0)")
+    mix = rows.join(taken, "key").select("row", share.alias("copies")).where("copies > 0")
+    return mix.select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("row.*")
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

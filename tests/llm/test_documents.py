@@ -3,6 +3,7 @@
 import collections
 import hashlib
 import os
+import pathlib
 import random
 import re
 import tracemalloc
@@ -15,8 +16,9 @@ from pyspark.sql import functions as F
 
 from farebox.llm import benchmark_leaks as leaks
 from farebox.llm import exact_copies, id_files, near_copies, piece_counts, repeated_passages, source_mix
+from farebox.llm.columns import word_count
 from farebox.llm.text_words import TextWords
-from farebox.session import setting
+from farebox.session import checkpoint_root, setting
 
 SCHEMA = "doc_id long, text string, source string, hash long, target string"
 
@@ -176,6 +178,27 @@ def test_mix_meets_targets_and_repeats_itself(spark, empty):
     assert source_mix.mixed_documents(empty).count() == 0
 
 
+def test_mix_repeats_whole_rows_as_often_as_they_are_taken(docs):
+    sized = docs.select(
+        F.struct("*").alias("row"), "source", "doc_id", F.xxhash64("text").alias("text_hash"), word_count(F.col("text")).alias("size")
+    )
+    taken = source_mix.mix_sources(sized, order=("doc_id", "text_hash")).collect()
+    want = collections.Counter()
+    for r in taken:
+        want[tuple(r.row)] += r.copies
+    assert collections.Counter(map(tuple, source_mix.mixed_documents(docs).collect())) == +want
+
+
+def test_mix_stores_no_texts_to_count_copies(spark):
+    rng = random.Random(5)
+    rows = [(k, f"s{k % 3}", " ".join(rng.randbytes(20).hex() for _ in range(k))) for k in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    stored = lambda: sum(f.stat().st_size for f in pathlib.Path(checkpoint_root(spark)).rglob("*") if f.is_file())
+    before = stored()
+    assert source_mix.mixed_documents(docs).count() > 0
+    assert stored() - before < sum(len(text) for *_, text in rows) / 10
+
+
 def test_leaks_match_direct_containment(spark, docs):
     rows = docs.collect()
     items = [(n, " ".join((rows[k].text or "").split()[2:30]).upper() + "!") for n, k in enumerate((0, 7, 9, 21))] + [(9, None), (10, "")]
